@@ -13,7 +13,11 @@ from curbwatch.sources.schemas import REPORT_COLUMNS
 
 FEED_COLUMNS = REPORT_COLUMNS + ["username", "profile_photo_url"]
 MARKER_COLUMNS = [c for c in FEED_COLUMNS if c != "description"]
-NEWEST_FIRST = (F.col("created_at").desc_nulls_first(), F.col("id").asc())
+
+
+def newest_first_order() -> tuple:
+    """Newest first, NULL times first, ties by id."""
+    return (F.col("created_at").desc_nulls_first(), F.col("id").asc())
 
 
 def authors(profiles: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def lookup_reports(reports: DataFrame, profiles: DataFrame, ids: DataFrame) -> D
 def newest_first(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Add ``position``: newest first, NULL times first, ties by id."""
     chosen = feed.select(*columns) if columns else feed
-    return number_rows(chosen, NEWEST_FIRST, "position")
+    return number_rows(chosen, newest_first_order(), "position")
 
 
 def add_to_feed(feed: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from curbwatch.functions import labels
 from curbwatch.operators.ordering import number_rows
 
-BOARD_ORDER = (F.col("total_reports").desc(), F.col("user_id").asc())
+
+
+def board_order() -> tuple:
+    """Total descending, then user_id in binary string order."""
+    return (F.col("total_reports").desc(), F.col("user_id").asc())
+
 PODIUM_SIZE = 3
 
 
@@ -48,7 +53,7 @@ def with_ranks(board: DataFrame) -> DataFrame:
 
 def with_positions(board: DataFrame) -> DataFrame:
     """Add ``position``: 1-based list index by total descending, then user_id."""
-    return number_rows(board, BOARD_ORDER, "position")
+    return number_rows(board, board_order(), "position")
 
 
 def podium(board: DataFrame, k: int = PODIUM_SIZE) -> DataFrame:
@@ -56,8 +61,8 @@ def podium(board: DataFrame, k: int = PODIUM_SIZE) -> DataFrame:
 
     Planned as a top-k (each task keeps its best k), never a full sort.
     """
-    top = board.orderBy(*BOARD_ORDER).limit(k)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*BOARD_ORDER))
+    top = board.orderBy(*board_order()).limit(k)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*board_order()))
                           .cast("bigint"))
 
 

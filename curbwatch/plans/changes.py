@@ -6,7 +6,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch.operators import changes as ch
+from curbwatch.plans.sql_parts import address_sql, coordinate_label_sql
 from curbwatch.sources.tables import read_table
+from curbwatch.streaming import changes as live
+
+
+def live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed after the whole change stream, computed by the streaming job."""
+    return live.live_feed(spark, tables_dir)
+
+
+def live_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map markers after the whole change stream, computed by the streaming job."""
+    return live.live_map(spark, tables_dir)
+
+
+def live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leaderboard after the whole change stream, computed by the streaming job."""
+    return live.live_leaderboard(spark, tables_dir)
+
+
+def live_report_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map's report count after the whole change stream."""
+    return live.live_report_count(spark, tables_dir)
+
+
+def enrich_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserted reports with authors, computed by the streaming job."""
+    return live.enrich_inserts(spark, tables_dir)
+
+
+def subscribe_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """INSERT and DELETE events delivered through the streaming subscription."""
+    return live.read_report_changes(spark, tables_dir)
 
 _COUNTED = """
 WITH ev AS (
@@ -48,11 +80,6 @@ def merge_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 MERGE_REPORT_CHANGES_SQL = latest_state_sql("'INSERT', 'UPDATE', 'DELETE'")
 
 
-def enrich_inserts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ch.enrich_inserts(read_table(spark, tables_dir, "report_changes"),
-                             read_table(spark, tables_dir, "profiles"))
-
-
 ENRICH_INSERTS_SQL = """
 SELECT c.seq, c.id, c.user_id, c.description, c.photo_url, c.license_plate, c.latitude,
        c.longitude, c.created_at, c.status, p.username, p.profile_photo_url
@@ -79,3 +106,21 @@ SELECT *, row_number() OVER (ORDER BY total_reports DESC, user_id)::BIGINT AS po
        rank() OVER (ORDER BY total_reports DESC)::BIGINT AS rank
 FROM board
 """
+
+_MAP_DIST = ("2 * 6371000.0 * asin(sqrt(least(1.0, pow(sin(radians(p.latitude - e.latitude) / 2), 2) "
+             "+ cos(radians(e.latitude)) * cos(radians(p.latitude)) "
+             "* pow(sin(radians(p.longitude - e.longitude) / 2), 2))))")
+
+LIVE_MAP_SQL = f"""
+WITH ev AS ({_COUNTED.format(ops="'INSERT'")}),
+near AS (SELECT DISTINCT ON (e.id) e.id, p.place_id
+         FROM ev e, places p WHERE e.stage = 1 AND {_MAP_DIST} <= 600
+         ORDER BY e.id, {_MAP_DIST}, p.place_id)
+SELECT e.id, e.user_id, e.photo_url, e.license_plate, e.latitude, e.longitude, e.created_at,
+       e.status, pr.username, pr.profile_photo_url,
+       coalesce(CASE WHEN e.stage = 1 THEN {address_sql('pl.')} END,
+                {coordinate_label_sql('e.latitude', 'e.longitude')}) AS display_address
+FROM ev e LEFT JOIN near n ON n.id = e.id
+LEFT JOIN places pl ON pl.place_id = n.place_id
+LEFT JOIN profiles pr ON pr.user_id = e.user_id
+"""

@@ -42,15 +42,22 @@ def read_stream(spark: SparkSession, source_dir: str, name: str,
     return reader.parquet(source_dir)
 
 
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow the stored table ``name`` of a table folder as a stream.
+def stream_location(spark: SparkSession, location: str, name: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow ``location`` as a stream of ``name`` rows.
 
-    A table stored as a folder of part files is followed as that folder; a
-    single-file table is followed inside its parent folder by file name.
+    A folder is followed as a whole (each new file is new data); a single
+    Parquet file is followed inside its parent folder by its file name.
     """
-    path = table_path(tables_dir, name)
-    if files.is_dir(spark, path):
-        return read_stream(spark, path, name, max_files_per_trigger=max_files_per_trigger)
-    return read_stream(spark, tables_dir, name, file_glob=f"{name}.parquet",
+    location = location.rstrip("/")
+    if files.is_dir(spark, location):
+        return read_stream(spark, location, name, max_files_per_trigger=max_files_per_trigger)
+    parent, file_name = location.rsplit("/", 1)
+    return read_stream(spark, parent, name, file_glob=file_name,
                        max_files_per_trigger=max_files_per_trigger)
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the stored table ``name`` of a table folder as a stream."""
+    return stream_location(spark, table_path(tables_dir, name), name, max_files_per_trigger)

@@ -37,15 +37,35 @@ def published_version(spark: SparkSession, root: str) -> int | None:
     return int(_VERSION_DIR.match(path.rsplit("/", 1)[1]).group(1))
 
 
-def latest_path(spark: SparkSession, root: str) -> str | None:
-    """Folder of the latest published version, or None when nothing is published."""
+def latest_path(spark: SparkSession, root: str, below: int | None = None) -> str | None:
+    """Folder of the latest published version (optionally below ``below``), or None."""
     root = root.rstrip("/")
     for number, attempt, name in reversed(_versions(spark, root)):
+        if below is not None and number >= below:
+            continue
         if files.exists(spark, f"{root}/{name}/_SUCCESS"):
             return f"{root}/{name}"
     return None
 
 
+def published_paths(spark: SparkSession, root: str) -> list[str]:
+    """One published folder per version number, oldest first."""
+    root = root.rstrip("/")
+    chosen: dict[int, str] = {}
+    for number, attempt, name in _versions(spark, root):
+        if number not in chosen and files.exists(spark, f"{root}/{name}/_SUCCESS"):
+            chosen[number] = f"{root}/{name}"
+    return [chosen[n] for n in sorted(chosen)]
+
+
+def read_all(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Union of every published version (for tables that grow by one version per batch)."""
+    paths = published_paths(spark, root)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def version_path(spark: SparkSession, root: str, version: int) -> str | None:
     """Folder of a published copy of ``version``, or None."""
     root = root.rstrip("/")
@@ -55,9 +75,10 @@ def version_path(spark: SparkSession, root: str, version: int) -> str | None:
     return None
 
 
-def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
-    """The latest published version with the declared schema, or None."""
-    path = latest_path(spark, root)
+def read_latest(spark: SparkSession, root: str, schema: StructType,
+                below: int | None = None) -> DataFrame | None:
+    """The latest published version (optionally below ``below``) with ``schema``, or None."""
+    path = latest_path(spark, root, below)
     if path is None:
         return None
     return spark.read.schema(schema).parquet(path)

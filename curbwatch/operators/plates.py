@@ -15,7 +15,7 @@ from curbwatch.operators.geo import Grid
 
 TOP_PLATES = 10
 # Relative standard deviation of the HyperLogLog++ distinct estimate.
-DISTINCT_RSD = 0.004
+DISTINCT_RSD = 0.007
 # Reports of the same plate at most this far apart in space and time are linked.
 DUPLICATE_DISTANCE_M = 100.0
 DUPLICATE_MINUTES = 30
@@ -36,8 +36,12 @@ def plate_report_counts(reports: DataFrame) -> DataFrame:
 
 
 def approx_distinct_plates(reports: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct plates: one pass, a few
-    hundred kilobytes of state per task, no shuffle of the plates themselves."""
+    """HyperLogLog++ estimate of the number of distinct plates.
+
+    One pass with a fixed-size sketch per task (32,768 registers at the default
+    0.7% relative standard deviation) and no shuffle of the plates themselves;
+    a 2% error bound is about three standard deviations.
+    """
     return (reports.filter(F.col("license_plate").isNotNull())
             .agg(F.approx_count_distinct("license_plate", rsd).cast("double")
                  .alias("distinct_plates")))

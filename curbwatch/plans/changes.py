@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from curbwatch.operators import changes as ch
 from curbwatch.plans.sql_parts import address_sql, coordinate_label_sql
 from curbwatch.sources.tables import read_table
+from curbwatch.plans.ingest import INGEST_SUBMISSIONS_SQL
+from curbwatch.plans.moderation import MODERATE_DELETES_SQL
+from curbwatch.plans.profiles import APPLY_PROFILE_EDITS_SQL
 from curbwatch.streaming import changes as live
+from curbwatch.streaming import ingest as stream_ingest
+from curbwatch.streaming import moderation as stream_moderation
+from curbwatch.streaming import profiles as stream_profiles
 
 
 def live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,3 +130,27 @@ FROM ev e LEFT JOIN near n ON n.id = e.id
 LEFT JOIN places pl ON pl.place_id = n.place_id
 LEFT JOIN profiles pr ON pr.user_id = e.user_id
 """
+
+
+def ingest_submissions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingestion outcomes after the whole submissions table arrived as a stream."""
+    return stream_ingest.ingest_submissions_stream(spark, tables_dir)
+
+
+INGEST_SUBMISSIONS_STREAM_SQL = INGEST_SUBMISSIONS_SQL
+
+
+def moderate_deletes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete outcomes after the whole request table arrived as a stream."""
+    return stream_moderation.moderate_deletes_stream(spark, tables_dir)
+
+
+MODERATE_DELETES_STREAM_SQL = MODERATE_DELETES_SQL
+
+
+def apply_profile_edits_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles after the whole edit table arrived as a stream."""
+    return stream_profiles.apply_profile_edits_stream(spark, tables_dir)
+
+
+APPLY_PROFILE_EDITS_STREAM_SQL = APPLY_PROFILE_EDITS_SQL

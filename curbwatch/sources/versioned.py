@@ -75,13 +75,18 @@ def version_path(spark: SparkSession, root: str, version: int) -> str | None:
     return None
 
 
-def read_latest(spark: SparkSession, root: str, schema: StructType,
+def read_latest(spark: SparkSession, root: str, schema: StructType | None,
                 below: int | None = None) -> DataFrame | None:
-    """The latest published version (optionally below ``below``) with ``schema``, or None."""
+    """The latest published version (optionally below ``below``), or None.
+
+    Without ``schema`` the version's own Parquet schema is used (for tables a
+    job wrote itself).
+    """
     path = latest_path(spark, root, below)
     if path is None:
         return None
-    return spark.read.schema(schema).parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def write_version(df: DataFrame, root: str, version: int | None = None) -> str:

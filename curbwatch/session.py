@@ -47,24 +47,23 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, registering it for checkpoint().
 
-    Reads ``spark.checkpoint.dir``.  A local session without it gets a new
-    folder; any other session without it is a configuration error.
+    Uses the context's checkpoint folder when one is set, else
+    ``spark.checkpoint.dir``.  A local session with neither gets a new folder;
+    any other session without one is a configuration error.
     """
     sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a folder all executors share")
         configured = tempfile.mkdtemp(prefix="curbwatch-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(configured)
-    return configured
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -42,6 +42,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .filter(F.col("src") != F.col("dst")))
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge runs from a node to its component's smallest node.
+
+    Edges run from a larger node to a smaller one.  They form stars around each
+    component's smallest node exactly when no node has two targets and no
+    target is itself the source of an edge.
+    """
+    roots = edges.select(F.col("dst").alias("node")).distinct()
+    two_targets = (edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+                   .filter(F.col("n") > 1).limit(1).count())
+    if two_targets:
+        return False
+    return edges.join(roots, edges.src == roots.node, "left_semi").limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node that appears in ``edges`` (``src, dst``).
 
@@ -50,20 +65,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     shared_dir(edges.sparkSession)
     current = (edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-               .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+               .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
                .distinct().checkpoint(eager=True))
     for _ in range(MAX_ROUNDS):
+        if _is_star_forest(current):
+            break
         current = _large_star(current).distinct().checkpoint(eager=True)
         current = _small_star(current).distinct().checkpoint(eager=True)
-        # Every edge now runs from a larger node to a smaller one.  The edges form
-        # stars around each component's smallest node exactly when no node has
-        # two targets and no target is itself the source of an edge.
-        roots = current.select(F.col("dst").alias("node")).distinct()
-        two_targets = (current.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-                       .filter(F.col("n") > 1).limit(1).count())
-        chained = current.join(roots, current.src == roots.node, "left_semi").limit(1).count()
-        if two_targets == 0 and chained == 0:
-            break
     else:
         raise RuntimeError("connected components did not converge")
     nodes = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))

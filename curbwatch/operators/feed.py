@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from curbwatch.functions import labels
 from curbwatch.functions.text import filled, nz
@@ -25,6 +26,20 @@ def authors(profiles: DataFrame) -> DataFrame:
     return profiles.select("user_id", "username", "profile_photo_url")
 
 
+def normalize_author(df: DataFrame, column: str = "profiles") -> DataFrame:
+    """Flatten an embedded author into ``username`` and ``profile_photo_url``.
+
+    An embedded relation can arrive as one object or as an array of objects;
+    an array is reduced to its first element (NULL when empty).
+    """
+    author = F.col(column)
+    if isinstance(df.schema[column].dataType, ArrayType):
+        author = F.get(author, 0)
+    return (df.withColumn("username", author["username"])
+              .withColumn("profile_photo_url", author["profile_photo_url"])
+              .drop(column))
+
+
 def report_feed(reports: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every report with its author's name and avatar; reports without a profile stay.
 

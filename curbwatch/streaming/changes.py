@@ -4,11 +4,13 @@ The stored reports count as INSERT events ordered before every change event;
 per report id the counted event with the largest ``seq`` wins.  The streaming
 aggregation ``max_by(event, seq)`` per id keeps exactly that in the state
 store, in update mode, so each micro-batch hands ``foreachBatch`` the ids whose
-winning event may have changed.  The handler merges those into the previous
-published version of the view and publishes the next one under the batch id.
+winning event may have changed.  The handler publishes those rows as the
+batch's delta of a ``KeyedState`` (a compacted base plus per-batch deltas), so
+a batch costs in proportion to its changes; views are merged on read.
 
 State kept: one winning event per id ever seen (a DELETE is a tombstone that
-outlives any late INSERT with a smaller ``seq``), plus the published views.
+outlives any late INSERT with a smaller ``seq``), the view's base and deltas,
+and for the leaderboard one count per reporter.
 """
 
 from __future__ import annotations
@@ -27,43 +29,36 @@ from curbwatch.sources import versioned
 from curbwatch.sources.schemas import REPORT_CHANGES, REPORT_COLUMNS, REPORTS
 from curbwatch.sources.tables import read_path, stream_location, table_path
 from curbwatch.streaming.runner import StreamLocations, finish, start_foreach_batch
+from curbwatch.streaming.state import KeyedState
 
-MARKER_STATE_COLUMNS = [c for c in REPORT_COLUMNS if c != "description"] + ["display_address"]
 COUNT_SCHEMA = StructType([StructField("reports", LongType(), False)])
 
 
 def winning_changes(changes: DataFrame, ops: Iterable[str] | str) -> DataFrame:
-    """Streaming aggregate: the winning counted change event per report id."""
+    """Streaming aggregate: the winning counted change event per report id, with its key."""
     events = ch.read_changes(changes, ops)
     payload = F.struct("op", *REPORT_COLUMNS[1:])
-    return (events.groupBy("id").agg(F.max_by(payload, F.col("seq")).alias("w"))
-            .select("id", "w.op", *[F.col(f"w.{c}").alias(c) for c in REPORT_COLUMNS[1:]]))
+    return (events.groupBy("id").agg(F.max_by(payload, F.col("seq")).alias("w"),
+                                      F.max("seq").alias("seq"))
+            .select("id", ch.event_key(False).alias("key"), "w.op",
+                    *[F.col(f"w.{c}").alias(c) for c in REPORT_COLUMNS[1:]]))
 
 
-def _merge(previous: DataFrame, winners: DataFrame) -> DataFrame:
-    """Replace every id that has a winning change; keep it only unless a DELETE."""
-    kept = previous.join(winners.select("id"), "id", "left_anti")
-    live = winners.filter(F.col("op") != "DELETE").select(*REPORT_COLUMNS)
-    return kept.select(*REPORT_COLUMNS).unionByName(live)
+def snapshot_events(spark: SparkSession, reports_path: str) -> DataFrame:
+    """The stored reports as INSERT events ordered before every change."""
+    reports = read_path(spark, reports_path, "reports")
+    return reports.select("id", ch.event_key(True).alias("key"), F.lit("INSERT").alias("op"),
+                          *REPORT_COLUMNS[1:])
 
 
-def _reports_state_handler(state_root: str, reports_path: str, after=None):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if versioned.version_path(spark, state_root, batch_id) is None:
-            previous = versioned.read_latest(spark, state_root, REPORTS, below=batch_id)
-            if previous is None:
-                previous = read_path(spark, reports_path, "reports").select(*REPORT_COLUMNS)
-            versioned.write_version(_merge(previous, batch), state_root, batch_id)
-        if after is not None:
-            after(spark, batch_id)
-    return handle
+def reports_state(locations: StreamLocations, name: str) -> KeyedState:
+    return KeyedState(locations.table(name))
 
 
-def current_state(spark: SparkSession, state_root: str, reports_path: str) -> DataFrame:
-    """The latest published reports state, or the stored reports before any batch."""
-    state = versioned.read_latest(spark, state_root, REPORTS)
-    return state if state is not None else read_path(spark, reports_path, "reports").select(*REPORT_COLUMNS)
+def current_reports(spark: SparkSession, state: KeyedState, reports_path: str) -> DataFrame:
+    """Reports as of the latest batch: the winning event per id unless a DELETE."""
+    rows = state.rows(spark, lambda: snapshot_events(spark, reports_path))
+    return rows.filter(F.col("op") != "DELETE").select(*REPORT_COLUMNS)
 
 
 # --- live feed -------------------------------------------------------------
@@ -73,16 +68,21 @@ def run_live_feed(spark: SparkSession, changes_location: str, reports_path: str,
                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the feed's reports current: inserts added, deletes removed, updates ignored."""
     changes = stream_location(spark, changes_location, "report_changes", max_files_per_trigger)
-    handler = _reports_state_handler(locations.table("feed_state"), reports_path)
-    return start_foreach_batch(winning_changes(changes, ops), handler, locations, "feed",
+    state = reports_state(locations, "feed_state")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        state.publish(session, batch, batch_id, lambda: snapshot_events(session, reports_path))
+
+    return start_foreach_batch(winning_changes(changes, ops), handle, locations, "feed",
                                output_mode="update", available_now=available_now)
 
 
 def live_feed_view(spark: SparkSession, locations: StreamLocations, reports_path: str,
                    profiles_path: str) -> DataFrame:
     """The current feed with authors from the current profiles."""
-    state = current_state(spark, locations.table("feed_state"), reports_path)
-    return feed.report_feed(state, read_path(spark, profiles_path, "profiles"))
+    reports = current_reports(spark, reports_state(locations, "feed_state"), reports_path)
+    return feed.report_feed(reports, read_path(spark, profiles_path, "profiles"))
 
 
 def live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,35 +95,79 @@ def live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- live leaderboard ------------------------------------------------------
 
-def _publish_board(spark: SparkSession, locations: StreamLocations, reports_path: str,
-                   profiles_path: str, version: int) -> None:
-    board_root = locations.table("board")
-    if versioned.version_path(spark, board_root, version) is not None:
-        return
-    state = current_state(spark, locations.table("reports_state"), reports_path)
-    board = leaderboard_of(state, read_path(spark, profiles_path, "profiles"))
-    versioned.write_version(board, board_root, version)
+COUNTS_SCHEMA = StructType([StructField("user_id", REPORTS["user_id"].dataType, True),
+                            StructField("total_reports", LongType(), True)])
 
 
 def leaderboard_of(reports: DataFrame, profiles: DataFrame) -> DataFrame:
-    board = ranking.leaderboard(reports.select("user_id"), profiles)
+    return board_from_counts(reports.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("total_reports")), profiles)
+
+
+def board_from_counts(counts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Board rows with positions and ranks from per-reporter counts."""
+    board = (counts.filter(F.col("total_reports") > 0)
+             .join(profiles.select("user_id", "username", "profile_photo_url"), "user_id")
+             .select("user_id", "username", "profile_photo_url", "total_reports"))
     ranked = ranking.with_positions(ranking.with_ranks(board))
     return ranked.select("user_id", "username", "profile_photo_url", "total_reports",
                          "position", "rank")
 
 
+def count_changes(previous: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per reporter, how a batch's winning events change their report count.
+
+    A report counts for the author of its winning event unless that event is
+    a DELETE; the batch moves each changed report from its previous state to
+    its new one.
+    """
+    before = (previous.filter(F.col("op") != "DELETE")
+              .select("user_id", F.lit(-1).cast("bigint").alias("d")))
+    after = (winners.filter(F.col("op") != "DELETE")
+             .select("user_id", F.lit(1).cast("bigint").alias("d")))
+    return before.unionByName(after).groupBy("user_id").agg(F.sum("d").alias("d"))
+
+
 def run_live_leaderboard(spark: SparkSession, changes_location: str, reports_path: str,
                          profiles_path: str, locations: StreamLocations,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Apply every change to the reports state, then recompute board and ranks."""
+    """Apply every change to per-reporter counts, then re-rank the board.
+
+    Each batch reads the previous winners of only the ids it changes, turns
+    them into count changes per reporter, and adds those to the previous
+    counts: work in proportion to the batch and the number of reporters.
+    """
     changes = stream_location(spark, changes_location, "report_changes", max_files_per_trigger)
+    state = reports_state(locations, "reports_state")
+    counts_root = locations.table("counts")
+    board_root = locations.table("board")
 
-    def after(session, batch_id):
-        _publish_board(session, locations, reports_path, profiles_path, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
 
-    handler = _reports_state_handler(locations.table("reports_state"), reports_path, after)
-    return start_foreach_batch(winning_changes(changes, ch.ALL_OPS), handler, locations,
+        def initial() -> DataFrame:
+            return snapshot_events(session, reports_path)
+
+        if versioned.version_path(session, counts_root, batch_id) is None:
+            previous = state.rows(session, initial, upto=batch_id - 1, only=batch.select("id"))
+            counts = versioned.read_latest(session, counts_root, COUNTS_SCHEMA, below=batch_id)
+            if counts is None:
+                counts = (read_path(session, reports_path, "reports").groupBy("user_id")
+                          .agg(F.count(F.lit(1)).alias("total_reports")))
+            delta = count_changes(previous, batch)
+            updated = (counts.join(delta, "user_id", "full")
+                       .select("user_id", (F.coalesce("total_reports", F.lit(0))
+                                           + F.coalesce("d", F.lit(0))).alias("total_reports"))
+                       .filter(F.col("total_reports") > 0))
+            versioned.write_version(updated, counts_root, batch_id)
+        state.publish(session, batch, batch_id, initial)
+        if versioned.version_path(session, board_root, batch_id) is None:
+            counts = session.read.parquet(versioned.version_path(session, counts_root, batch_id))
+            board = board_from_counts(counts, read_path(session, profiles_path, "profiles"))
+            versioned.write_version(board, board_root, batch_id)
+
+    return start_foreach_batch(winning_changes(changes, ch.ALL_OPS), handle, locations,
                                "leaderboard", output_mode="update", available_now=available_now)
 
 
@@ -147,9 +191,13 @@ def live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- live map --------------------------------------------------------------
 
-def snapshot_markers(reports: DataFrame) -> DataFrame:
+MARKER_COLUMNS = [c for c in REPORT_COLUMNS if c != "description"]
+
+
+def snapshot_markers(spark: SparkSession, reports_path: str) -> DataFrame:
     """Loaded markers show their coordinates, not an address."""
-    return reports.select(*[c for c in REPORT_COLUMNS if c != "description"],
+    reports = read_path(spark, reports_path, "reports")
+    return reports.select("id", ch.event_key(True).alias("key"), *MARKER_COLUMNS[1:],
                           labels.coordinate_label("latitude", "longitude").alias("display_address"))
 
 
@@ -158,42 +206,27 @@ def run_live_map(spark: SparkSession, changes_location: str, reports_path: str,
                  available_now: bool = True) -> StreamingQuery:
     """Add each inserted report as a marker with the nearest place's address."""
     changes = stream_location(spark, changes_location, "report_changes", max_files_per_trigger)
-    state_root = locations.table("markers")
+    state = KeyedState(locations.table("markers"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if versioned.version_path(session, state_root, batch_id) is not None:
-            return
-        previous = versioned.read_latest(session, state_root, _marker_schema(session), below=batch_id)
-        if previous is None:
-            previous = snapshot_markers(read_path(session, reports_path, "reports"))
-        arrived = batch.filter(F.col("op") == "INSERT").select(*REPORT_COLUMNS)
         places = read_path(session, places_path, "places")
-        located = geo.reverse_geocode(arrived.select("id", "latitude", "longitude"), places)
-        markers = (arrived.drop("description").join(located.select("id", "display_address"), "id")
-                   .select(*MARKER_STATE_COLUMNS))
-        nxt = (previous.join(arrived.select("id"), "id", "left_anti")
-               .select(*MARKER_STATE_COLUMNS).unionByName(markers))
-        versioned.write_version(nxt, state_root, batch_id)
+        located = geo.reverse_geocode(batch.select("id", "latitude", "longitude"), places)
+        markers = (batch.join(located.select("id", "display_address"), "id")
+                   .select("id", "key", *MARKER_COLUMNS[1:], "display_address"))
+        state.publish(session, markers, batch_id, lambda: snapshot_markers(session, reports_path))
 
     return start_foreach_batch(winning_changes(changes, ch.MAP_OPS), handle, locations, "map",
                                output_mode="update", available_now=available_now)
 
 
-def _marker_schema(spark: SparkSession) -> StructType:
-    fields = [f for f in REPORTS.fields if f.name != "description"]
-    return StructType(fields + [StructField("display_address", REPORTS["id"].dataType, True)])
-
-
 def live_map_view(spark: SparkSession, locations: StreamLocations, reports_path: str,
                   profiles_path: str) -> DataFrame:
-    state = versioned.read_latest(spark, locations.table("markers"), _marker_schema(spark))
-    if state is None:
-        state = snapshot_markers(read_path(spark, reports_path, "reports"))
+    state = KeyedState(locations.table("markers"))
+    markers = state.rows(spark, lambda: snapshot_markers(spark, reports_path))
     authors = feed.authors(read_path(spark, profiles_path, "profiles"))
-    return state.join(authors, "user_id", "left").select(
-        *[c for c in REPORT_COLUMNS if c != "description"], "username", "profile_photo_url",
-        "display_address")
+    return markers.join(authors, "user_id", "left").select(
+        *MARKER_COLUMNS, "username", "profile_photo_url", "display_address")
 
 
 def live_map(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,0 +1,98 @@
+"""Per-key state of a streaming view: a compacted base plus per-batch deltas.
+
+Every micro-batch publishes only the rows whose winner it changed, as a delta
+named by its batch id, so a batch costs in proportion to its changes, not to
+the size of the view.  Every ``compact_every`` batches the view is written out
+whole as a new base, which bounds how many deltas a reader merges.  Rows carry
+their ordering ``key``; the view keeps, per key column, the row with the
+largest ``key``, so merging is order-free and a replayed batch changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from curbwatch.sources import versioned
+
+COMPACT_EVERY = 16
+
+
+class KeyedState:
+    """A view kept as ``base`` versions and ``deltas`` versions under ``root``."""
+
+    def __init__(self, root: str, key_column: str = "id", order_column: str = "key",
+                 compact_every: int | None = None):
+        self.root = root.rstrip("/")
+        self.key_column = key_column
+        self.order_column = order_column
+        self._compact_every = compact_every
+
+    @property
+    def compact_every(self) -> int:
+        return self._compact_every or COMPACT_EVERY
+
+    @property
+    def base_root(self) -> str:
+        return f"{self.root}/base"
+
+    @property
+    def deltas_root(self) -> str:
+        return f"{self.root}/deltas"
+
+    def _base(self, spark: SparkSession, upto: int | None):
+        below = None if upto is None else upto + 1
+        path = versioned.latest_path(spark, self.base_root, below=below)
+        if path is None:
+            return None, -1
+        number = int(path.rsplit("/", 1)[1][1:].split(".")[0])
+        return spark.read.parquet(path), number
+
+    def _deltas(self, spark: SparkSession, after: int, upto: int | None) -> list[str]:
+        chosen = []
+        for path in versioned.published_paths(spark, self.deltas_root):
+            number = int(path.rsplit("/", 1)[1][1:].split(".")[0])
+            if number > after and (upto is None or number <= upto):
+                chosen.append(path)
+        return chosen
+
+    def rows(self, spark: SparkSession, initial: Callable[[], DataFrame],
+             upto: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Winning row per key as of batch ``upto`` (all batches by default).
+
+        Rows come from the streaming aggregation that keeps the largest ``key``
+        per id, so the newest delta row of an id always wins over the base and
+        older deltas.  The base is therefore never shuffled: it loses the ids the
+        deltas hold (an anti join against their few keys) and gains the newest
+        delta rows.  ``only`` restricts the result to the keys it lists.
+        """
+        base, number = self._base(spark, upto)
+        base = base if base is not None else initial()
+        delta_paths = self._deltas(spark, number, upto)
+        keys = None if only is None else only.select(self.key_column).distinct()
+        if keys is not None:
+            base = base.join(keys, self.key_column, "left_semi")
+        if not delta_paths:
+            return base
+        deltas = spark.read.parquet(*delta_paths)
+        if keys is not None:
+            deltas = deltas.join(keys, self.key_column, "left_semi")
+        payload = [c for c in deltas.columns if c != self.key_column]
+        newest = (deltas.groupBy(self.key_column)
+                  .agg(F.max_by(F.struct(*payload), F.col(self.order_column)).alias("__w"))
+                  .select(self.key_column, *[F.col(f"__w.{c}").alias(c) for c in payload]))
+        kept = base.join(newest.select(self.key_column), self.key_column, "left_anti")
+        return kept.select(self.key_column, *payload).unionByName(newest)
+
+    def publish(self, spark: SparkSession, changed: DataFrame, batch_id: int,
+                initial: Callable[[], DataFrame]) -> None:
+        """Publish this batch's changed rows, and a new base when it is due."""
+        if versioned.version_path(spark, self.deltas_root, batch_id) is None:
+            versioned.write_version(changed, self.deltas_root, batch_id)
+        _, base_number = self._base(spark, batch_id)
+        due = batch_id - base_number >= self.compact_every
+        if due and versioned.version_path(spark, self.base_root, batch_id) is None:
+            versioned.write_version(self.rows(spark, initial, upto=batch_id),
+                                    self.base_root, batch_id)

@@ -78,7 +78,10 @@ def _twice(run, source, rest):
     finish(run())
 
 
-def test_live_feed_and_map_and_count_and_board(spark, odd):
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_live_views_equal_batch(spark, odd, compact_every, monkeypatch):
+    from curbwatch.streaming import state
+    monkeypatch.setattr(state, "COMPACT_EVERY", compact_every)
     events = read_table(spark, odd, "report_changes")
     source, rest = _staged(spark, events, "seq", chunks=4, reverse=True)
     reports_path, profiles_path = table_path(odd, "reports"), table_path(odd, "profiles")
@@ -98,6 +101,21 @@ def test_live_feed_and_map_and_count_and_board(spark, odd):
     assert rows_of(live.live_leaderboard_view(spark, loc, reports_path, profiles_path)) == \
         rows_of(board)
 
+    source, rest = _staged(spark, events, "seq", chunks=4)
+    loc = _locations()
+    places_path = table_path(odd, "places")
+    _twice(lambda: live.run_live_map(spark, source, reports_path, places_path, loc,
+                                     max_files_per_trigger=1), source, rest)
+    got = live.live_map_view(spark, loc, reports_path, profiles_path)
+    from curbwatch.operators import geo
+    inserts = ch.current_reports(None, events, ch.MAP_OPS)
+    located = geo.reverse_geocode(inserts, read_table(spark, odd, "places"))
+    arrived = inserts.join(located.select("id", "display_address"), "id")
+    kept = live.snapshot_markers(spark, reports_path).join(inserts.select("id"), "id", "left_anti")
+    markers = kept.drop("key").unionByName(arrived.drop("description"))
+    want = markers.join(feed.authors(profs), "user_id", "left").select(*got.columns)
+    assert rows_of(got) == rows_of(want)
+
     loc = _locations()
     source, rest = _staged(spark, events, "id", chunks=3)
     _twice(lambda: live.run_live_report_count(spark, source, reports_path, loc,

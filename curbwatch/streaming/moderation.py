@@ -1,11 +1,14 @@
 """Moderator delete requests applied as they arrive.
 
-Requests are de-duplicated by request_id against all requests seen before.
-Only the report keys named by a batch's authorized requests are re-judged:
-among all authorized requests for a key the smallest request_id is the one
-that deletes, so a smaller request arriving late takes the 'deleted' outcome
-from a larger one, which becomes 'duplicate'.  Deletes themselves are
-idempotent, so the written reports and photo store equal a single batch run.
+Streaming de-duplication on request_id hands each request to ``foreachBatch``
+once.  Only the report keys named by a batch's authorized requests are
+re-judged: among all authorized requests for a key the smallest request_id is
+the one that deletes, so a smaller request arriving late takes the 'deleted'
+outcome from a larger one, which becomes 'duplicate'.  Deletes are idempotent,
+so the written reports and photo store equal a single batch run.
+
+Requests, outcomes, reports and photo store are keyed states: each batch
+publishes only the rows it changes.
 """
 
 from __future__ import annotations
@@ -16,36 +19,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbwatch.functions.keys import REPORT_PHOTOS_BUCKET, photo_path, report_key
 from curbwatch.operators import moderation
-from curbwatch.sources.schemas import PHOTO_OBJECT_COLUMNS, PHOTO_OBJECTS, REPORTS
+from curbwatch.sources.schemas import PHOTO_OBJECT_COLUMNS, PHOTO_OBJECTS, REPORT_COLUMNS, REPORTS
 from curbwatch.sources.tables import read_path, stream_location, table_path
-from curbwatch.streaming.runner import (BatchState, StreamLocations, finish, latest,
-                                        start_foreach_batch)
+from curbwatch.streaming.runner import StreamLocations, finish, start_foreach_batch
+from curbwatch.streaming.state import KeyedState
 
 OUTCOME_COLUMNS = ["request_id", "report_key", "outcome", "photo_path", "photo_removed"]
 
 
+class ModerationState:
+    def __init__(self, locations: StreamLocations):
+        self.requests = KeyedState(locations.table("requests"), "request_id")
+        self.outcomes = KeyedState(locations.table("outcomes"), "request_id")
+        self.reports = KeyedState(locations.table("reports"), "id")
+        self.photos = KeyedState(locations.table("photo_objects"), ["bucket", "path"])
+
+
+def _stored_reports(spark: SparkSession, reports_path: str) -> DataFrame:
+    return read_path(spark, reports_path, "reports").select(
+        "id", F.lit(-1).cast("bigint").alias("key"), F.lit("KEEP").alias("op"), *REPORT_COLUMNS[1:])
+
+
+def _stored_photos(spark: SparkSession, photo_objects_path: str) -> DataFrame:
+    return read_path(spark, photo_objects_path, "photo_objects").select(
+        "bucket", "path", F.lit(-1).cast("bigint").alias("key"), F.lit("KEEP").alias("op"),
+        *PHOTO_OBJECT_COLUMNS[2:])
+
+
 def run_moderation_stream(spark: SparkSession, requests_location: str, reports_path: str,
                           photo_objects_path: str, locations: StreamLocations,
                           moderator_email: str = moderation.MODERATOR_EMAIL,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     stream = stream_location(spark, requests_location, "delete_requests", max_files_per_trigger)
+    firsts = stream.dropDuplicates(["request_id"])
+    state = ModerationState(locations)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        st = BatchState(session, locations, batch_id)
-        keyed = batch.dropDuplicates(["request_id"]).select(
+        key = F.lit(batch_id).cast("bigint").alias("key")
+        new = batch.select(
             "request_id", report_key("report_id").alias("report_key"),
             moderation.is_authorized(F.col("requester_email"), moderator_email).alias("authorized"))
-        seen_before = st.previous("requests", None, keyed.filter(F.lit(False)))
-        new = keyed.join(seen_before.select("request_id"), "request_id", "left_anti")
-        if not st.published("requests"):
-            st.publish("requests", seen_before.unionByName(new))
-        seen = st.current("requests")
+        state.requests.publish(session, new.select("*", key), batch_id, None)
 
         touched = new.filter("authorized").select("report_key").distinct()
-        group = seen.filter("authorized").join(touched, "report_key", "left_semi")
-        firsts = group.groupBy("report_key").agg(F.min("request_id").alias("__first"))
+        group = (state.requests.log(session, None, upto=batch_id).filter("authorized")
+                 .join(touched, "report_key", "left_semi").select("request_id", "report_key"))
+        firsts_per_key = group.groupBy("report_key").agg(F.min("request_id").alias("__first"))
         originals = (read_path(session, reports_path, "reports")
                      .select(F.col("id").alias("report_key"), "photo_url")
                      .join(touched, "report_key", "left_semi")
@@ -57,7 +78,7 @@ def run_moderation_stream(spark: SparkSession, requests_location: str, reports_p
         outcome = (F.when(F.col("request_id") != F.col("__first"), F.lit("duplicate"))
                    .when(F.col("__hit").isNotNull(), F.lit("deleted"))
                    .otherwise(F.lit("not_found")))
-        rejudged = (group.join(firsts, "report_key").join(originals, "report_key", "left")
+        rejudged = (group.join(firsts_per_key, "report_key").join(originals, "report_key", "left")
                     .withColumn("outcome", outcome)
                     .withColumn("photo_path", F.when(F.col("outcome") == "deleted",
                                                      photo_path("photo_url"))))
@@ -70,36 +91,46 @@ def run_moderation_stream(spark: SparkSession, requests_location: str, reports_p
             F.lit(None).cast("string").alias("photo_path"),
             F.lit(None).cast("boolean").alias("photo_removed"))
         changed = rejudged.unionByName(refused)
-        before = st.previous("outcomes", None, changed.filter(F.lit(False)))
-        if not st.published("outcomes"):
-            st.publish("outcomes", before.join(changed.select("request_id"), "request_id",
-                                               "left_anti").unionByName(changed))
+        state.outcomes.publish(session, changed.select("*", key), batch_id, None)
+
         gone = rejudged.filter(F.col("outcome") == "deleted")
-        if not st.published("reports"):
-            reports = st.previous("reports", REPORTS,
-                                  lambda: read_path(session, reports_path, "reports"))
-            st.publish("reports", reports.join(gone.select(F.col("report_key").alias("id")),
-                                               "id", "left_anti"))
-        if not st.published("photo_objects"):
-            store = st.previous("photo_objects", PHOTO_OBJECTS,
-                                lambda: read_path(session, photo_objects_path, "photo_objects"))
-            removed = (gone.filter(F.col("photo_path").isNotNull())
-                       .select(F.lit(REPORT_PHOTOS_BUCKET).alias("bucket"),
-                               F.col("photo_path").alias("path")))
-            st.publish("photo_objects", store.join(removed, ["bucket", "path"], "left_anti")
-                       .select(*PHOTO_OBJECT_COLUMNS))
-
-    return start_foreach_batch(stream, handle, locations, "moderation",
+        deletions = gone.select(F.col("report_key").alias("id"), key, F.lit("DELETE").alias("op"),
+                                *[F.lit(None).cast(f.dataType).alias(f.name)
+                                  for f in REPORTS.fields[1:]])
+        state.reports.publish(session, deletions, batch_id,
+                              lambda: _stored_reports(session, reports_path))
+        removals = (gone.filter(F.col("photo_path").isNotNull())
+                    .select(F.lit(REPORT_PHOTOS_BUCKET).alias("bucket"),
+                            F.col("photo_path").alias("path"), key, F.lit("DELETE").alias("op"),
+                            *[F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in PHOTO_OBJECTS.fields[2:]]))
+        state.photos.publish(session, removals, batch_id,
+                             lambda: _stored_photos(session, photo_objects_path))
+
+    return start_foreach_batch(firsts, handle, locations, "moderation",
                                available_now=available_now)
 
 
 def moderation_view(spark: SparkSession, locations: StreamLocations) -> DataFrame:
-    outcomes = latest(spark, locations, "outcomes", None, None)
+    outcomes = ModerationState(locations).outcomes.rows(spark, None)
     if outcomes is None:
         raise RuntimeError("no delete requests have been processed yet")
     return outcomes.select(*OUTCOME_COLUMNS)
 
 
+def reports_view(spark: SparkSession, locations: StreamLocations, reports_path: str) -> DataFrame:
+    rows = ModerationState(locations).reports.rows(
+        spark, lambda: _stored_reports(spark, reports_path))
+    return rows.filter(F.col("op") != "DELETE").select(*REPORT_COLUMNS)
+
+
+def photo_store_view(spark: SparkSession, locations: StreamLocations,
+                     photo_objects_path: str) -> DataFrame:
+    rows = ModerationState(locations).photos.rows(
+        spark, lambda: _stored_photos(spark, photo_objects_path))
+    return rows.filter(F.col("op") != "DELETE").select(*PHOTO_OBJECT_COLUMNS)
+
+
 def moderate_deletes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     loc = StreamLocations.fresh(spark, "moderation-stream")
     finish(run_moderation_stream(spark, table_path(tables_dir, "delete_requests"),

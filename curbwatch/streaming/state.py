@@ -21,12 +21,17 @@ COMPACT_EVERY = 16
 
 
 class KeyedState:
-    """A view kept as ``base`` versions and ``deltas`` versions under ``root``."""
+    """A view kept as ``base`` versions and ``deltas`` versions under ``root``.
 
-    def __init__(self, root: str, key_column: str = "id", order_column: str = "key",
+    ``key`` names the column (or columns) identifying a row; ``order_column``
+    orders competing rows of one key.  Rows a batch publishes must carry the
+    largest order value their key has reached so far.
+    """
+
+    def __init__(self, root: str, key: str | list[str] = "id", order_column: str = "key",
                  compact_every: int | None = None):
         self.root = root.rstrip("/")
-        self.key_column = key_column
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.order_column = order_column
         self._compact_every = compact_every
 
@@ -58,8 +63,21 @@ class KeyedState:
                 chosen.append(path)
         return chosen
 
-    def rows(self, spark: SparkSession, initial: Callable[[], DataFrame],
-             upto: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def log(self, spark: SparkSession, initial: Callable[[], DataFrame] | None,
+            upto: int | None = None) -> DataFrame | None:
+        """Every published row as of batch ``upto``, for tables where each key is
+        published once (append-only logs); no merging needed."""
+        base, number = self._base(spark, upto)
+        if base is None and initial is not None:
+            base = initial()
+        paths = self._deltas(spark, number, upto)
+        deltas = spark.read.parquet(*paths) if paths else None
+        if base is None:
+            return deltas
+        return base if deltas is None else base.unionByName(deltas)
+
+    def rows(self, spark: SparkSession, initial: Callable[[], DataFrame] | None,
+             upto: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
         """Winning row per key as of batch ``upto`` (all batches by default).
 
         Rows come from the streaming aggregation that keeps the largest ``key``
@@ -69,27 +87,33 @@ class KeyedState:
         delta rows.  ``only`` restricts the result to the keys it lists.
         """
         base, number = self._base(spark, upto)
-        base = base if base is not None else initial()
+        if base is None and initial is not None:
+            base = initial()
         delta_paths = self._deltas(spark, number, upto)
-        keys = None if only is None else only.select(self.key_column).distinct()
-        if keys is not None:
-            base = base.join(keys, self.key_column, "left_semi")
+        wanted = None if only is None else only.select(*self.keys).distinct()
+        if base is not None and wanted is not None:
+            base = base.join(wanted, self.keys, "left_semi")
         if not delta_paths:
             return base
         deltas = spark.read.parquet(*delta_paths)
-        if keys is not None:
-            deltas = deltas.join(keys, self.key_column, "left_semi")
-        payload = [c for c in deltas.columns if c != self.key_column]
-        newest = (deltas.groupBy(self.key_column)
+        if wanted is not None:
+            deltas = deltas.join(wanted, self.keys, "left_semi")
+        payload = [c for c in deltas.columns if c not in self.keys]
+        newest = (deltas.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*payload), F.col(self.order_column)).alias("__w"))
-                  .select(self.key_column, *[F.col(f"__w.{c}").alias(c) for c in payload]))
-        kept = base.join(newest.select(self.key_column), self.key_column, "left_anti")
-        return kept.select(self.key_column, *payload).unionByName(newest)
+                  .select(*self.keys, *[F.col(f"__w.{c}").alias(c) for c in payload]))
+        if base is None:
+            return newest
+        kept = base.join(newest.select(*self.keys), self.keys, "left_anti")
+        return kept.select(*self.keys, *payload).unionByName(newest)
+
+    def published(self, spark: SparkSession, batch_id: int) -> bool:
+        return versioned.version_path(spark, self.deltas_root, batch_id) is not None
 
     def publish(self, spark: SparkSession, changed: DataFrame, batch_id: int,
-                initial: Callable[[], DataFrame]) -> None:
+                initial: Callable[[], DataFrame] | None) -> None:
         """Publish this batch's changed rows, and a new base when it is due."""
-        if versioned.version_path(spark, self.deltas_root, batch_id) is None:
+        if not self.published(spark, batch_id):
             versioned.write_version(changed, self.deltas_root, batch_id)
         _, base_number = self._base(spark, batch_id)
         due = batch_id - base_number >= self.compact_every

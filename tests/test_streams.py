@@ -124,30 +124,53 @@ def test_live_views_equal_batch(spark, odd, compact_every, monkeypatch):
         rows_of(ch.live_report_count(reports, events))
 
 
-def test_ingest_stream_equals_batch(spark, odd):
+def test_ingest_stream_equals_batch(spark, odd, monkeypatch):
+    from curbwatch.streaming import state
+    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
     subs = read_table(spark, odd, "submissions")
     source, rest = _staged(spark, subs, "id", chunks=4, reverse=True)
     loc = _locations()
     _twice(lambda: stream_ingest.run_ingest_stream(
         spark, source, table_path(odd, "reports"), table_path(odd, "photo_objects"), loc,
         max_files_per_trigger=1), source, rest)
-    want = ingest.ingest_submissions(subs, read_table(spark, odd, "photo_objects"))
+    store = read_table(spark, odd, "photo_objects")
+    want = ingest.ingest_submissions(subs, store)
     assert rows_of(stream_ingest.ingest_view(spark, loc)) == rows_of(want)
-
-
-def test_moderation_stream_equals_batch(spark, odd):
+    assert rows_of(stream_ingest.quarantine_view(spark, loc)) == \
+        rows_of(want.filter(~F.col("accepted")))
+    classified = ingest.classify_submissions(subs, store)
+    want_reports = ingest.append_reports(read_table(spark, odd, "reports"),
+                                         ingest.new_reports(want))
+    assert rows_of(stream_ingest.reports_view(spark, loc, table_path(odd, "reports"))) == \
+        rows_of(want_reports)
+    want_store = store.unionByName(ingest.new_photo_objects(classified))
+    assert rows_of(stream_ingest.photo_store_view(spark, loc, table_path(odd, "photo_objects"))) \
+        == rows_of(want_store)
+
+
+def test_moderation_stream_equals_batch(spark, odd, monkeypatch):
+    from curbwatch.streaming import state
+    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
     requests = read_table(spark, odd, "delete_requests")
     source, rest = _staged(spark, requests, "request_id", chunks=4, reverse=True)
     loc = _locations()
     _twice(lambda: stream_moderation.run_moderation_stream(
         spark, source, table_path(odd, "reports"), table_path(odd, "photo_objects"), loc,
         max_files_per_trigger=1), source, rest)
-    want = moderation.moderation_outcomes(requests, read_table(spark, odd, "reports"),
-                                          read_table(spark, odd, "photo_objects"))
+    reports, store = read_table(spark, odd, "reports"), read_table(spark, odd, "photo_objects")
+    want = moderation.moderation_outcomes(requests, reports, store)
     assert rows_of(stream_moderation.moderation_view(spark, loc)) == rows_of(want)
+    outcomes = moderation.delete_outcomes(requests, reports)
+    assert rows_of(stream_moderation.reports_view(spark, loc, table_path(odd, "reports"))) == \
+        rows_of(moderation.reports_after_delete(reports, outcomes))
+    want_store = moderation.purge_photos(store, moderation.deleted_reports(reports, outcomes))
+    assert rows_of(stream_moderation.photo_store_view(
+        spark, loc, table_path(odd, "photo_objects"))) == rows_of(want_store)
 
 
-def test_profile_stream_equals_batch(spark, odd):
+def test_profile_stream_equals_batch(spark, odd, monkeypatch):
+    from curbwatch.streaming import state
+    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
     edits = read_table(spark, odd, "profile_edits")
     source, rest = _staged(spark, edits, "seq", chunks=4, reverse=True)
     loc = _locations()
@@ -157,3 +180,6 @@ def test_profile_stream_equals_batch(spark, odd):
         max_files_per_trigger=1), source, rest)
     want = profiles.apply_profile_edits(read_table(spark, odd, "profiles"), edits)
     assert rows_of(stream_profiles.profiles_view(spark, loc, profiles_path)) == rows_of(want)
+    store = read_table(spark, odd, "photo_objects")
+    assert rows_of(stream_profiles.photo_store_view(spark, loc, table_path(odd, "photo_objects"))) \
+        == rows_of(profiles.store_avatars(store, edits))

@@ -77,7 +77,9 @@ def duplicate_report_groups(reports: DataFrame,
     * Reports of different small cells meet through an equi-join on plate,
       time slot and a grid of cells at least ``distance_m`` wide, the later
       report copied to the previous slot and the neighbouring cells, and the
-      exact distance and time tests filter the candidates.
+      exact distance and time tests filter the candidates.  A report linked to
+      any member of another cell is linked to that cell's smallest id, so each
+      report adds at most one edge per neighbouring cell, however crowded.
 
     Components of the links come from ``connected_components``.
     """
@@ -98,12 +100,13 @@ def duplicate_report_groups(reports: DataFrame,
             .withColumn("cell", Grid.cell(F.col("longitude"), F.col("cells"))))
     tile = ["license_plate", "slot", "fy", "fx"]
     heads = base.groupBy(*tile).agg(F.min("id").alias("head"))
-    clique_edges = (base.join(heads, tile).filter(F.col("id") != F.col("head"))
+    base = base.join(heads, tile)
+    clique_edges = (base.filter(F.col("id") != F.col("head"))
                     .select(F.col("head").alias("src"), F.col("id").alias("dst")))
 
     left = base.select("id", "license_plate", "latitude", "longitude", "t_us",
                        "slot", "fy", "fx", "band", "cell")
-    later = (base.select(F.col("id").alias("o_id"), "license_plate",
+    later = (base.select(F.col("id").alias("o_id"), F.col("head").alias("o_head"), "license_plate",
                          F.col("latitude").alias("o_lat"), F.col("longitude").alias("o_lon"),
                          F.col("t_us").alias("o_t"), F.col("fy").alias("o_fy"),
                          F.col("fx").alias("o_fx"), F.col("slot").alias("o_slot"),
@@ -125,7 +128,8 @@ def duplicate_report_groups(reports: DataFrame,
                    .filter(later_first & other_tile
                            & (F.col("o_t") - F.col("t_us") <= window_us)
                            & (haversine_m("latitude", "longitude", "o_lat", "o_lon") <= distance_m))
-                   .select(F.col("id").alias("src"), F.col("o_id").alias("dst")))
+                   .select(F.col("id").alias("src"), F.col("o_head").alias("dst"))
+                   .distinct())
     components = connected_components(clique_edges.unionByName(cross_edges))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (components.join(sizes, "component")

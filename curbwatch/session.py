@@ -25,12 +25,30 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes: many initial shuffle
+# partitions that adaptive execution coalesces to ~256 MB each, skew splitting,
+# a broadcast limit that still fits every executor, large scan splits, and the
+# RocksDB state store so streaming state lives off the JVM heap.
+CLUSTER_CONF = {
+    **{k: v for k, v in DEFAULT_CONF.items() if k != "spark.sql.shuffle.partitions"},
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def create_session(app_name: str = "curbwatch", master: str | None = None,
                    conf: dict[str, str] | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs assume.
 
     All timestamps are UTC instants, so the session time zone is UTC; labels in
-    other zones convert explicitly.
+    other zones convert explicitly.  Pass ``conf=CLUSTER_CONF`` (plus
+    ``spark.checkpoint.dir``) on a cluster.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -130,11 +130,11 @@ def store_report_photos(photo_objects: DataFrame, submissions: DataFrame,
     claims = candidates.groupBy("bucket", "path").agg(F.min("submission_id").alias("__first"))
     stored_paths = photo_objects.select("bucket", "path").distinct() \
         .withColumn("__stored", F.lit(True))
-    judged = (candidates.join(claims, ["bucket", "path"])
+    decided = (candidates.join(claims, ["bucket", "path"])
               .join(stored_paths, ["bucket", "path"], "left"))
     outcome = F.when(F.col("__stored").isNull() & (F.col("submission_id") == F.col("__first")),
                      F.lit("stored")).otherwise(F.lit("conflict"))
-    new = judged.select(*PHOTO_OBJECT_COLUMNS, "submission_id", outcome.alias("outcome"))
+    new = decided.select(*PHOTO_OBJECT_COLUMNS, "submission_id", outcome.alias("outcome"))
     kept = photo_objects.select(*PHOTO_OBJECT_COLUMNS,
                                 F.lit(None).cast("string").alias("submission_id"),
                                 F.lit("kept").alias("outcome"))

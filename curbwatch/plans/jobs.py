@@ -142,12 +142,12 @@ def run_store_report_photos(spark: SparkSession, submissions_path: str, photo_ob
     """Store candidate photos under new paths only; record each candidate's outcome."""
     out = Output(output_root)
     store = out.current(spark, "photo_objects", photo_objects_path, "photo_objects")
-    judged = ingest.store_report_photos(store, read_path(spark, submissions_path, "submissions"))
-    judged_path = out.publish(judged, "photo_outcomes")
-    written = spark.read.parquet(judged_path)
+    decided = ingest.store_report_photos(store, read_path(spark, submissions_path, "submissions"))
+    outcomes_path = out.publish(decided, "photo_outcomes")
+    written = spark.read.parquet(outcomes_path)
     out.publish(written.filter(F.col("outcome").isin("kept", "stored"))
                 .select(*TABLES["photo_objects"].fieldNames()), "photo_objects")
-    return judged_path
+    return outcomes_path
 
 
 def store_report_photos_job(spark: SparkSession, tables_dir: str) -> DataFrame:

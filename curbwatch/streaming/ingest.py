@@ -2,7 +2,7 @@
 
 The stream drops retried captures with streaming de-duplication on the
 submission id, so each submission reaches ``foreachBatch`` once.  Only the
-storage paths a batch's submissions claim are re-judged: among all passing
+storage paths a batch's submissions claim are decided again: among all passing
 submissions on such a path the smallest id wins, unless the path was already
 in the photo store the job started from.  A smaller id arriving late takes
 over its path; its earlier rival turns into a conflict and the rival's report
@@ -54,16 +54,16 @@ def _stored_photos(spark: SparkSession, photo_objects_path: str) -> DataFrame:
         *PHOTO_OBJECT_COLUMNS[2:])
 
 
-def _judge(rows: DataFrame, candidates_on_paths: DataFrame, original_paths: DataFrame) -> DataFrame:
+def _decide(rows: DataFrame, candidates_on_paths: DataFrame, original_paths: DataFrame) -> DataFrame:
     """Reject reasons for ``rows`` given every candidate claiming their paths."""
     firsts = candidates_on_paths.groupBy("path").agg(F.min("id").alias("__first"))
     stored = original_paths.withColumn("__stored", F.lit(True))
-    judged = rows.join(firsts, "path", "left").join(stored, "path", "left")
+    decided = rows.join(firsts, "path", "left").join(stored, "path", "left")
     reason = (F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("no_location"))
               .when(~F.col("candidate"), F.lit("upload_failed"))
               .when(F.col("__stored").isNotNull() | (F.col("id") != F.col("__first")),
                     F.lit("path_conflict")))
-    return judged.withColumn("reject_reason", reason).drop("__first", "__stored")
+    return decided.withColumn("reject_reason", reason).drop("__first", "__stored")
 
 
 def run_ingest_stream(spark: SparkSession, submissions_location: str, reports_path: str,
@@ -94,7 +94,7 @@ def run_ingest_stream(spark: SparkSession, submissions_location: str, reports_pa
                           .filter(F.col("bucket") == REPORT_PHOTOS_BUCKET).select("path"))
         rows = (rivals.join(new.select("id"), "id", "left_anti")
                 .unionByName(new.select(*RECEIVED_COLUMNS)))
-        outcome_rows = ingest.ingest_outcomes(_judge(rows, rivals, original_paths))
+        outcome_rows = ingest.ingest_outcomes(_decide(rows, rivals, original_paths))
         state.outcomes.publish(session, outcome_rows.select("*", key), batch_id, None)
         state.quarantine.publish(
             session, outcome_rows.select("*", (~F.col("accepted")).alias("quarantined"), key),

@@ -2,7 +2,7 @@
 
 Streaming de-duplication on request_id hands each request to ``foreachBatch``
 once.  Only the report keys named by a batch's authorized requests are
-re-judged: among all authorized requests for a key the smallest request_id is
+decided again: among all authorized requests for a key the smallest request_id is
 the one that deletes, so a smaller request arriving late takes the 'deleted'
 outcome from a larger one, which becomes 'duplicate'.  Deletes are idempotent,
 so the written reports and photo store equal a single batch run.
@@ -78,11 +78,11 @@ def run_moderation_stream(spark: SparkSession, requests_location: str, reports_p
         outcome = (F.when(F.col("request_id") != F.col("__first"), F.lit("duplicate"))
                    .when(F.col("__hit").isNotNull(), F.lit("deleted"))
                    .otherwise(F.lit("not_found")))
-        rejudged = (group.join(firsts_per_key, "report_key").join(originals, "report_key", "left")
+        redecided = (group.join(firsts_per_key, "report_key").join(originals, "report_key", "left")
                     .withColumn("outcome", outcome)
                     .withColumn("photo_path", F.when(F.col("outcome") == "deleted",
                                                      photo_path("photo_url"))))
-        rejudged = (rejudged.join(stored, "photo_path", "left")
+        redecided = (redecided.join(stored, "photo_path", "left")
                     .withColumn("photo_removed", F.when(F.col("outcome") == "deleted",
                                                         F.coalesce("__stored", F.lit(False))))
                     .select(*OUTCOME_COLUMNS))
@@ -90,10 +90,10 @@ def run_moderation_stream(spark: SparkSession, requests_location: str, reports_p
             "request_id", "report_key", F.lit("unauthorized").alias("outcome"),
             F.lit(None).cast("string").alias("photo_path"),
             F.lit(None).cast("boolean").alias("photo_removed"))
-        changed = rejudged.unionByName(refused)
+        changed = redecided.unionByName(refused)
         state.outcomes.publish(session, changed.select("*", key), batch_id, None)
 
-        gone = rejudged.filter(F.col("outcome") == "deleted")
+        gone = redecided.filter(F.col("outcome") == "deleted")
         deletions = gone.select(F.col("report_key").alias("id"), key, F.lit("DELETE").alias("op"),
                                 *[F.lit(None).cast(f.dataType).alias(f.name)
                                   for f in REPORTS.fields[1:]])

@@ -105,3 +105,43 @@ def test_duplicate_groups_equal_brute_force(spark):
     want = {node: (root, sizes[root]) for node, root in roots.items()}
     assert got == want
     assert len(want) > 20
+
+
+def test_hotspot_clusters_equal_brute_force(spark):
+    from curbwatch.operators.clusters import CELL_DEG, MIN_REPORTS, hotspot_clusters
+    rng = random.Random(9)
+    rows = []
+    spots = [(50.0800, 14.4300), (50.0812, 14.4311), (50.0900, 14.4500), (49.2000, 16.6000)]
+    for i in range(1500):
+        lat, lon = rng.choice(spots)
+        rows.append((f"r{i}", f"u{rng.randrange(40)}", None, "https://x/y.jpg", None,
+                     lat + rng.gauss(0, 0.0008), lon + rng.gauss(0, 0.0008), None, None))
+    reports = spark.createDataFrame(rows, schemas.REPORTS)
+    got = {(r.reports, r.cells, r.reporters) for r in hotspot_clusters(reports).collect()}
+
+    counts = {}
+    for r in rows:
+        cell = (math.floor(r[5] / CELL_DEG), math.floor(r[6] / CELL_DEG))
+        counts.setdefault(cell, []).append(r)
+    dense = {c for c, members in counts.items() if len(members) >= MIN_REPORTS}
+    edges = [(a, (a[0] + dy, a[1] + dx)) for a in dense for dy in (-1, 0, 1) for dx in (-1, 0, 1)
+             if (a[0] + dy, a[1] + dx) in dense]
+    roots = _union_find(edges)
+    clusters = {}
+    for cell, root in roots.items():
+        clusters.setdefault(root, []).append(cell)
+    want = set()
+    for cells in clusters.values():
+        members = [r for c in cells for r in counts[c]]
+        want.add((len(members), len(cells), len({m[1] for m in members})))
+    assert got == want
+    assert len(want) >= 2
+
+
+def test_distinct_plate_estimate_within_two_percent(spark, sf001):
+    from curbwatch.plans import plates as plate_queries
+    from curbwatch.sources.tables import read_table
+    estimate = plate_queries.approx_distinct_plates(spark, sf001).first().distinct_plates
+    exact = (read_table(spark, sf001, "reports").filter("license_plate IS NOT NULL")
+             .select("license_plate").distinct().count())
+    assert abs(estimate - exact) <= 0.02 * exact

@@ -47,24 +47,26 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
     Edges run from a larger node to a smaller one.  They form stars around each
     component's smallest node exactly when no node has two targets and no
-    target is itself the source of an edge.
+    target is itself the source of an edge; one aggregation checks both.
     """
-    roots = edges.select(F.col("dst").alias("node")).distinct()
-    two_targets = (edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-                   .filter(F.col("n") > 1).limit(1).count())
-    if two_targets:
-        return False
-    return edges.join(roots, edges.src == roots.node, "left_semi").limit(1).count() == 0
+    ends = (edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in"))
+            .unionByName(edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"),
+                                      F.lit(1).alias("in"))))
+    degrees = ends.groupBy("node").agg(F.sum("out").alias("out"), F.sum("in").alias("in"))
+    broken = degrees.filter((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("in") > 0)))
+    return broken.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node that appears in ``edges`` (``src, dst``).
 
     ``component`` is the smallest node of its component.  Node values must be
-    comparable (strings compare in binary order).
+    comparable (strings compare in binary order).  A self edge keeps a node
+    that has no other edge.
     """
     shared_dir(edges.sparkSession)
-    current = (edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
+    given = edges.select("src", "dst").checkpoint(eager=True)
+    current = (given.filter(F.col("src") != F.col("dst"))
                .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
                .distinct().checkpoint(eager=True))
     for _ in range(MAX_ROUNDS):
@@ -74,9 +76,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         current = _small_star(current).distinct().checkpoint(eager=True)
     else:
         raise RuntimeError("connected components did not converge")
-    nodes = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
-    roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
-    isolated = (edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-                .distinct().join(nodes.select("node").unionByName(roots.select("node")), "node", "left_anti")
-                .select("node", F.col("node").alias("component")))
-    return nodes.unionByName(roots).unionByName(isolated).distinct()
+    nodes = (given.select(F.col("src").alias("node"))
+             .unionByName(given.select(F.col("dst").alias("node"))).distinct())
+    centres = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return (nodes.join(centres, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))

@@ -51,6 +51,27 @@ def distinct_submissions(submissions: DataFrame) -> DataFrame:
     return submissions.dropDuplicates(["id"])
 
 
+# Columns a decision needs; the photo bytes stay out of every decision shuffle.
+DECISION_COLUMNS = ["id", "user_id", "description", "photo_uri", "latitude", "longitude",
+                    "submitted_at", "ocr_json"]
+
+
+def decision_rows(submissions: DataFrame) -> DataFrame:
+    """One narrow row per submission id: the bytes are replaced by whether they exist."""
+    return (submissions.select(*DECISION_COLUMNS, F.col("content").isNotNull().alias("has_content"))
+            .dropDuplicates(["id"]))
+
+
+def photo_bytes(submissions: DataFrame) -> DataFrame:
+    """``id, content`` once per submission id with bytes.
+
+    Retried copies collapse in the map-side partial aggregation, so each
+    photo's bytes cross the network once.
+    """
+    return (submissions.filter(F.col("content").isNotNull())
+            .groupBy("id").agg(F.first("content").alias("content")))
+
+
 def _stored_report_paths(photo_objects: DataFrame) -> DataFrame:
     return (photo_objects.filter(F.col("bucket") == REPORT_PHOTOS_BUCKET)
             .select("path").distinct())
@@ -63,14 +84,15 @@ def classify_submissions(submissions: DataFrame, photo_objects: DataFrame,
     Checks in order: no location, failed upload (no bytes), path conflict (the
     path is already stored, or a passing submission with a smaller id claims the
     same path).  The smallest id per path comes from an aggregation joined
-    back, so a crowded path never lands whole in one window task.
+    back, so a crowded path never lands whole in one window task.  Rows are
+    narrow: the photo bytes are attached only to accepted photos, later.
     """
     m = manifest_columns(base_url)
-    subs = distinct_submissions(submissions).select(
+    subs = decision_rows(submissions).select(
         "*", *[m[k].alias(k) for k in ("bucket", "path", "content_type", "cache_control",
                                        "public_url")])
     no_location = F.col("latitude").isNull() | F.col("longitude").isNull()
-    no_bytes = F.col("content").isNull()
+    no_bytes = ~F.col("has_content")
     subs = subs.withColumn("__candidate", ~no_location & ~no_bytes)
     claims = (subs.filter("__candidate").groupBy("path")
               .agg(F.min("id").alias("__first_claim")))
@@ -111,20 +133,24 @@ def new_reports(outcomes: DataFrame) -> DataFrame:
         "latitude", "longitude", "created_at", F.lit(None).cast("string").alias("status"))
 
 
-def new_photo_objects(classified: DataFrame) -> DataFrame:
-    return classified.filter(F.col("reject_reason").isNull()).select(*PHOTO_OBJECT_COLUMNS)
+def new_photo_objects(classified: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Photo objects of the accepted submissions, with their bytes."""
+    accepted = classified.filter(F.col("reject_reason").isNull()).select(
+        "id", "bucket", "path", "content_type", "cache_control")
+    return accepted.join(photo_bytes(submissions), "id").select(*PHOTO_OBJECT_COLUMNS)
 
 
 def store_report_photos(photo_objects: DataFrame, submissions: DataFrame,
                         base_url: str = DEFAULT_PUBLIC_BASE) -> DataFrame:
     """Every stored object ('kept'), each candidate photo stored under a new path
     ('stored'), and every other candidate ('conflict').  kept plus stored rows
-    are the next photo store: an existing path is never overwritten."""
+    are the next photo store: an existing path is never overwritten.  Outcomes
+    are decided on narrow rows; bytes join once, by submission id."""
     m = manifest_columns(base_url)
-    candidates = (distinct_submissions(submissions)
+    candidates = (decision_rows(submissions)
                   .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                          & F.col("content").isNotNull())
-                  .select(F.col("id").alias("submission_id"), "content",
+                          & F.col("has_content"))
+                  .select(F.col("id").alias("submission_id"),
                           *[m[k].alias(k) for k in ("bucket", "path", "content_type",
                                                     "cache_control")]))
     claims = candidates.groupBy("bucket", "path").agg(F.min("submission_id").alias("__first"))
@@ -134,7 +160,9 @@ def store_report_photos(photo_objects: DataFrame, submissions: DataFrame,
               .join(stored_paths, ["bucket", "path"], "left"))
     outcome = F.when(F.col("__stored").isNull() & (F.col("submission_id") == F.col("__first")),
                      F.lit("stored")).otherwise(F.lit("conflict"))
-    new = decided.select(*PHOTO_OBJECT_COLUMNS, "submission_id", outcome.alias("outcome"))
+    bytes_by_id = photo_bytes(submissions).withColumnRenamed("id", "submission_id")
+    new = (decided.withColumn("outcome", outcome).join(bytes_by_id, "submission_id")
+           .select(*PHOTO_OBJECT_COLUMNS, "submission_id", "outcome"))
     kept = photo_objects.select(*PHOTO_OBJECT_COLUMNS,
                                 F.lit(None).cast("string").alias("submission_id"),
                                 F.lit("kept").alias("outcome"))

@@ -120,7 +120,7 @@ def run_ingest_submissions(spark: SparkSession, submissions_path: str, reports_p
     outcomes_path = out.publish(outcomes, "outcomes")
     written = spark.read.parquet(outcomes_path)
     out.publish(written.filter(~F.col("accepted")), "quarantine")
-    new_photos = ingest.new_photo_objects(classified)
+    new_photos = ingest.new_photo_objects(classified, submissions)
     out.publish(store.unionByName(new_photos.join(store.select("bucket", "path"),
                                                   ["bucket", "path"], "left_anti")),
                 "photo_objects")

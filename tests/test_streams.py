@@ -143,7 +143,7 @@ def test_ingest_stream_equals_batch(spark, odd, monkeypatch):
                                          ingest.new_reports(want))
     assert rows_of(stream_ingest.reports_view(spark, loc, table_path(odd, "reports"))) == \
         rows_of(want_reports)
-    want_store = store.unionByName(ingest.new_photo_objects(classified))
+    want_store = store.unionByName(ingest.new_photo_objects(classified, subs))
     assert rows_of(stream_ingest.photo_store_view(spark, loc, table_path(odd, "photo_objects"))) \
         == rows_of(want_store)
 

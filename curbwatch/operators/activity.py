@@ -36,3 +36,52 @@ def weekly_hour_profile(reports: DataFrame, zone: str = labels.LOCAL_ZONE) -> Da
                     F.hour(local).alias("hour"), "user_id")
             .groupBy("weekday", "hour")
             .agg(F.count(F.lit(1)).alias("reports"), F.countDistinct("user_id").alias("reporters")))
+
+
+def repeat_offender_plates(reports: DataFrame, min_days: int = 2,
+                           zone: str = labels.LOCAL_ZONE) -> DataFrame:
+    """Plates reported on at least ``min_days`` distinct local days.
+
+    Per plate: days, reports, distinct reporters, distinct 0.01-degree cells and
+    first and last report time.  Reports without a plate or a time are skipped.
+    """
+    plated = (reports.filter(F.nullif(F.col("license_plate"), F.lit("")).isNotNull()
+                             & F.col("created_at").isNotNull())
+              .select("license_plate", "user_id", "created_at",
+                      F.to_date(labels.local_time("created_at", zone)).alias("day"),
+                      F.floor(F.col("latitude") * 100).cast("bigint").alias("cell_lat"),
+                      F.floor(F.col("longitude") * 100).cast("bigint").alias("cell_lon")))
+    per_plate = plated.groupBy("license_plate").agg(
+        F.countDistinct("day").alias("days"),
+        F.count(F.lit(1)).alias("reports"),
+        F.countDistinct("user_id").alias("reporters"),
+        F.countDistinct("cell_lat", "cell_lon").alias("cells"),
+        F.min("created_at").alias("first_seen"),
+        F.max("created_at").alias("last_seen"))
+    return per_plate.filter(F.col("days") >= min_days)
+
+
+# Statuses that close a report, compared after trimming and lower-casing.
+CLOSING_STATUSES = ("resolved", "rejected")
+
+
+def report_resolution_times(reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per report closed by an UPDATE event: its closing status and hours to close.
+
+    The closing event is the UPDATE with the smallest ``seq`` whose status,
+    trimmed and lower-cased, is a closing status; hours run from the report's
+    ``created_at`` (stored row, else its first INSERT event) to that event's
+    ``commit_ts``.  Repeated deliveries of an event count once.
+    """
+    status = F.lower(F.trim(F.col("status")))
+    closes = (changes.filter((F.col("op") == "UPDATE") & status.isin(*CLOSING_STATUSES))
+              .groupBy("id").agg(F.min_by(F.struct(status.alias("closed_as"), "commit_ts"),
+                                          F.col("seq")).alias("c")))
+    inserted = (changes.filter(F.col("op") == "INSERT").groupBy("id")
+                .agg(F.min_by("created_at", F.col("seq")).alias("inserted_at")))
+    stored = reports.select("id", F.col("created_at").alias("stored_at"))
+    opened = (closes.join(stored, "id", "left").join(inserted, "id", "left")
+              .withColumn("opened_at", F.coalesce("stored_at", "inserted_at")))
+    hours = (F.unix_micros(F.col("c.commit_ts")) - F.unix_micros(F.col("opened_at"))) / 3.6e9
+    return opened.select("id", F.col("c.closed_as").alias("closed_as"), "opened_at",
+                         F.col("c.commit_ts").alias("closed_at"), hours.alias("hours_to_close"))

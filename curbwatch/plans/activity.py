@@ -37,3 +37,39 @@ SELECT isodow(timezone('Europe/Prague', created_at))::INTEGER AS weekday,
        count(*)::BIGINT AS reports, count(DISTINCT user_id)::BIGINT AS reporters
 FROM reports WHERE created_at IS NOT NULL GROUP BY 1, 2
 """
+
+
+def repeat_offender_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates reported on at least two distinct local days."""
+    return activity.repeat_offender_plates(read_table(spark, tables_dir, "reports"))
+
+
+REPEAT_OFFENDER_PLATES_SQL = """
+SELECT license_plate, count(DISTINCT timezone('Europe/Prague', created_at)::DATE)::BIGINT AS days,
+       count(*)::BIGINT AS reports, count(DISTINCT user_id)::BIGINT AS reporters,
+       count(DISTINCT (floor(latitude * 100)::BIGINT, floor(longitude * 100)::BIGINT))::BIGINT AS cells,
+       min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM reports WHERE NULLIF(license_plate, '') IS NOT NULL AND created_at IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT timezone('Europe/Prague', created_at)::DATE) >= 2
+"""
+
+
+def report_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from report creation to the update that resolved or rejected it."""
+    return activity.report_resolution_times(read_table(spark, tables_dir, "reports"),
+                                            read_table(spark, tables_dir, "report_changes"))
+
+
+REPORT_RESOLUTION_TIMES_SQL = """
+WITH closes AS (
+  SELECT DISTINCT ON (id) id, lower(trim(status)) AS closed_as, commit_ts
+  FROM report_changes WHERE op = 'UPDATE' AND lower(trim(status)) IN ('resolved', 'rejected')
+  ORDER BY id, seq),
+ins AS (SELECT DISTINCT ON (id) id, created_at AS inserted_at
+        FROM report_changes WHERE op = 'INSERT' ORDER BY id, seq)
+SELECT c.id, c.closed_as, coalesce(r.created_at, i.inserted_at) AS opened_at,
+       c.commit_ts AS closed_at,
+       (epoch_us(c.commit_ts) - epoch_us(coalesce(r.created_at, i.inserted_at))) / 3.6e9
+         AS hours_to_close
+FROM closes c LEFT JOIN reports r ON r.id = c.id LEFT JOIN ins i ON i.id = c.id
+"""

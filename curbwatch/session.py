@@ -14,11 +14,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-DEFAULT_CONF = {
+# Settings every job relies on: UTC instants and adaptive execution.
+ESSENTIAL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+# Local runs (one machine, tests): few shuffle partitions and no web UI.
+DEFAULT_CONF = {
+    **ESSENTIAL_CONF,
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -30,7 +36,7 @@ DEFAULT_CONF = {
 # a broadcast limit that still fits every executor, large scan splits, and the
 # RocksDB state store so streaming state lives off the JVM heap.
 CLUSTER_CONF = {
-    **{k: v for k, v in DEFAULT_CONF.items() if k != "spark.sql.shuffle.partitions"},
+    **ESSENTIAL_CONF,
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
@@ -47,13 +53,17 @@ def create_session(app_name: str = "curbwatch", master: str | None = None,
     """Build (or reuse) a session with the settings the jobs assume.
 
     All timestamps are UTC instants, so the session time zone is UTC; labels in
-    other zones convert explicitly.  Pass ``conf=CLUSTER_CONF`` (plus
-    ``spark.checkpoint.dir``) on a cluster.
+    other zones convert explicitly.  A ``local[...]`` master also gets small
+    local settings; otherwise only the essentials are set, so settings given
+    to ``spark-submit`` (for example ``CLUSTER_CONF`` and
+    ``spark.checkpoint.dir``) stay in force.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    local = master is not None and master.startswith("local")
+    base = DEFAULT_CONF if local else ESSENTIAL_CONF
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

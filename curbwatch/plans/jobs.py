@@ -116,11 +116,13 @@ def run_ingest_submissions(spark: SparkSession, submissions_path: str, reports_p
     store = out.current(spark, "photo_objects", photo_objects_path, "photo_objects")
     reports = out.current(spark, "reports", reports_path, "reports")
     classified = ingest.classify_submissions(submissions, store)
-    outcomes = ingest.ingest_outcomes(classified)
-    outcomes_path = out.publish(outcomes, "outcomes")
+    # The decisions are written once; outcomes and photos both read them back
+    # instead of recomputing the classification's shuffles.
+    decided = spark.read.parquet(out.publish(classified, "decisions"))
+    outcomes_path = out.publish(ingest.ingest_outcomes(decided), "outcomes")
     written = spark.read.parquet(outcomes_path)
     out.publish(written.filter(~F.col("accepted")), "quarantine")
-    new_photos = ingest.new_photo_objects(classified, submissions)
+    new_photos = ingest.new_photo_objects(decided, submissions)
     out.publish(store.unionByName(new_photos.join(store.select("bucket", "path"),
                                                   ["bucket", "path"], "left_anti")),
                 "photo_objects")

@@ -283,7 +283,7 @@ def run_apply_profile_edits(spark: SparkSession, edits_path: str, profiles_path:
     store = out.current(spark, "photo_objects", photo_objects_path, "photo_objects")
     checked = profiles.checked_edits(edits)
     out.publish(profiles.quarantined_edits(checked), "quarantine")
-    uploads = profiles.avatar_uploads(checked)
+    uploads = profiles.avatar_uploads(profiles.checked_rows(edits))
     kept = store.join(uploads.select("bucket", "path"), ["bucket", "path"], "left_anti")
     out.publish(kept.unionByName(uploads), "photo_objects")
     return out.publish(profiles.upsert_profiles(current, profiles.winning_edits(checked)),

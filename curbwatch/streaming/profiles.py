@@ -67,7 +67,7 @@ def run_profile_edits_stream(spark: SparkSession, edits_location: str, profiles_
             state.profiles.publish(session, better, batch_id,
                                    lambda: _stored_profiles(session, profiles_path))
 
-        uploads = profiles.avatar_uploads(checked, with_seq=True)
+        uploads = profiles.avatar_uploads(profiles.checked_rows(batch, base_url), with_seq=True)
         if not state.photos.published(session, batch_id):
             current = state.photos.rows(session, lambda: _stored_photos(session, photo_objects_path),
                                         upto=batch_id - 1, only=uploads.select("bucket", "path"))

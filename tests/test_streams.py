@@ -183,3 +183,23 @@ def test_profile_stream_equals_batch(spark, odd, monkeypatch):
     store = read_table(spark, odd, "photo_objects")
     assert rows_of(stream_profiles.photo_store_view(spark, loc, table_path(odd, "photo_objects"))) \
         == rows_of(profiles.store_avatars(store, edits))
+
+
+def test_enrichment_and_subscription_across_restart(spark, odd):
+    events = read_table(spark, odd, "report_changes")
+    profiles_path = table_path(odd, "profiles")
+    source, rest = _staged(spark, events, "seq", chunks=4)
+    loc = _locations()
+    _twice(lambda: live.run_enrich_inserts(spark, source, profiles_path, loc,
+                                           max_files_per_trigger=1), source, rest)
+    from curbwatch.sources import versioned
+    got = spark.read.parquet(*versioned.published_paths(spark, loc.table("enriched")))
+    want = ch.enrich_inserts(events, read_table(spark, odd, "profiles"))
+    assert rows_of(got) == rows_of(want)
+
+    source, rest = _staged(spark, events, "seq", chunks=3, reverse=True)
+    loc = _locations()
+    _twice(lambda: live.run_read_report_changes(spark, source, loc, ops="*",
+                                                max_files_per_trigger=1), source, rest)
+    delivered = spark.read.parquet(loc.table("events")).select(*ch.CHANGE_COLUMNS)
+    assert rows_of(delivered) == rows_of(ch.read_changes(events, "*"))

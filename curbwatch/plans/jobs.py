@@ -1,10 +1,13 @@
-"""End-to-end jobs: read input tables, compute, and publish versioned outputs.
+"""End-to-end jobs: read input tables, compute, and publish outputs.
 
 Every job takes the locations of its inputs and an ``output_root``.  Tables a
 job changes (reports, profiles, the photo store) live under ``output_root`` as
-versioned tables; the first run starts from the given input table, later runs
-from the latest published version, so a rerun on the same input changes
-nothing.  Each output version is published only when completely written.
+changing tables: the first run starts from the given input table, and each run
+publishes only its puts and deletes as the next delta (with a compacted base
+now and then), so a run never rewrites the rows it does not change.  Later
+runs start from the current table, so a rerun on the same input changes
+nothing.  Per-run results (outcomes, quarantine, published views) are
+versioned tables.  Everything is published only when completely written.
 """
 
 from __future__ import annotations
@@ -22,9 +25,12 @@ from curbwatch.plans.leaderboard import PUBLISHED_LEADERBOARD_SQL
 from curbwatch.plans.sql_parts import FEED_SQL, coordinate_label_sql, time_label_sql
 from curbwatch.session import new_work_dir
 from curbwatch.sources import versioned
-from curbwatch.sources.schemas import TABLES
+from curbwatch.sources.keyed import ChangingTable
 from curbwatch.sources.tables import read_path, table_path
 
+# Key columns of the tables jobs change.
+KEYS = {"reports": ["id"], "profiles": ["user_id"], "photo_objects": ["bucket", "path"]}
+
 
 @dataclass(frozen=True)
 class Output:
@@ -35,10 +41,9 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def current(self, spark: SparkSession, name: str, input_path: str, schema_name: str) -> DataFrame:
-        """Latest published version of ``name``, else the input table it starts from."""
-        latest = versioned.read_latest(spark, self.path(name), TABLES[schema_name])
-        return latest if latest is not None else read_path(spark, input_path, schema_name)
+    def table(self, name: str, input_path: str) -> ChangingTable:
+        """The changing table ``name`` kept here, starting from ``input_path``."""
+        return ChangingTable(self.path(name), name, KEYS[name], input_path)
 
     def publish(self, df: DataFrame, name: str) -> str:
         return versioned.write_version(df, self.path(name))
@@ -113,8 +118,9 @@ def run_ingest_submissions(spark: SparkSession, submissions_path: str, reports_p
     present are skipped), quarantine rejects with their reason, record outcomes."""
     out = Output(output_root)
     submissions = read_path(spark, submissions_path, "submissions")
-    store = out.current(spark, "photo_objects", photo_objects_path, "photo_objects")
-    reports = out.current(spark, "reports", reports_path, "reports")
+    photos = out.table("photo_objects", photo_objects_path)
+    reports = out.table("reports", reports_path)
+    store = photos.current(spark)
     classified = ingest.classify_submissions(submissions, store)
     # The decisions are written once; outcomes and photos both read them back
     # instead of recomputing the classification's shuffles.
@@ -123,10 +129,10 @@ def run_ingest_submissions(spark: SparkSession, submissions_path: str, reports_p
     written = spark.read.parquet(outcomes_path)
     out.publish(written.filter(~F.col("accepted")), "quarantine")
     new_photos = ingest.new_photo_objects(decided, submissions)
-    out.publish(store.unionByName(new_photos.join(store.select("bucket", "path"),
-                                                  ["bucket", "path"], "left_anti")),
-                "photo_objects")
-    out.publish(ingest.append_reports(reports, ingest.new_reports(written)), "reports")
+    photos.apply(spark, puts=new_photos.join(store.select("bucket", "path"),
+                                             ["bucket", "path"], "left_anti"))
+    fresh = ingest.new_reports(written).join(reports.current(spark).select("id"), "id", "left_anti")
+    reports.apply(spark, puts=fresh)
     return outcomes_path
 
 
@@ -143,12 +149,12 @@ def run_store_report_photos(spark: SparkSession, submissions_path: str, photo_ob
                             output_root: str) -> str:
     """Store candidate photos under new paths only; record each candidate's outcome."""
     out = Output(output_root)
-    store = out.current(spark, "photo_objects", photo_objects_path, "photo_objects")
-    decided = ingest.store_report_photos(store, read_path(spark, submissions_path, "submissions"))
+    photos = out.table("photo_objects", photo_objects_path)
+    decided = ingest.store_report_photos(photos.current(spark),
+                                         read_path(spark, submissions_path, "submissions"))
     outcomes_path = out.publish(decided, "photo_outcomes")
     written = spark.read.parquet(outcomes_path)
-    out.publish(written.filter(F.col("outcome").isin("kept", "stored"))
-                .select(*TABLES["photo_objects"].fieldNames()), "photo_objects")
+    photos.apply(spark, puts=written.filter(F.col("outcome") == "stored"))
     return outcomes_path
 
 
@@ -160,35 +166,38 @@ def store_report_photos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_append_reports(spark: SparkSession, changes_path: str, reports_path: str,
-                       output_root: str) -> str:
+                       output_root: str) -> int:
     """Append inserted reports whose id is not stored yet (first INSERT per id)."""
-    out = Output(output_root)
-    reports = out.current(spark, "reports", reports_path, "reports")
+    reports = Output(output_root).table("reports", reports_path)
     new_rows = ch.first_inserts(read_path(spark, changes_path, "report_changes"))
-    return out.publish(ingest.append_reports(reports, new_rows), "reports")
+    fresh = new_rows.join(reports.current(spark).select("id"), "id", "left_anti")
+    return reports.apply(spark, puts=fresh)
 
 
 def append_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _fresh(spark, "append")
     run_append_reports(spark, table_path(tables_dir, "report_changes"),
                        table_path(tables_dir, "reports"), out.root)
-    return out.read(spark, "reports")
+    return out.table("reports", table_path(tables_dir, "reports")).current(spark)
 
 
 def run_merge_report_changes(spark: SparkSession, changes_path: str, reports_path: str,
-                             output_root: str) -> str:
-    """Merge every change event into the reports and publish the next version."""
-    out = Output(output_root)
-    reports = out.current(spark, "reports", reports_path, "reports")
-    merged = ch.merge_report_changes(reports, read_path(spark, changes_path, "report_changes"))
-    return out.publish(merged, "reports")
+                             output_root: str) -> int:
+    """Merge every change event into the reports: each id whose latest event is a
+    change gets that event's row, or is deleted by it."""
+    reports = Output(output_root).table("reports", reports_path)
+    events = ch.counted_events(reports.current(spark),
+                               read_path(spark, changes_path, "report_changes"), ch.ALL_OPS)
+    changed = ch.latest_events(events).filter(F.col("key.stage") == 1)
+    return reports.apply(spark, puts=changed.filter(F.col("op") != "DELETE"),
+                         deletes=changed.filter(F.col("op") == "DELETE").select("id"))
 
 
 def merge_report_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _fresh(spark, "merge")
     run_merge_report_changes(spark, table_path(tables_dir, "report_changes"),
                              table_path(tables_dir, "reports"), out.root)
-    return out.read(spark, "reports")
+    return out.table("reports", table_path(tables_dir, "reports")).current(spark)
 
 
 # --- moderation ------------------------------------------------------------
@@ -200,21 +209,20 @@ def run_moderate_deletes(spark: SparkSession, requests_path: str, reports_path:
     photos; verify that no deleted id remains; record one outcome per request."""
     out = Output(output_root)
     requests = read_path(spark, requests_path, "delete_requests")
-    reports = out.current(spark, "reports", reports_path, "reports")
-    store = out.current(spark, "photo_objects", photo_objects_path, "photo_objects")
-    outcomes = moderation.moderation_outcomes(requests, reports, store, moderator_email)
+    reports = out.table("reports", reports_path)
+    photos = out.table("photo_objects", photo_objects_path)
+    current = reports.current(spark)
+    outcomes = moderation.moderation_outcomes(requests, current, photos.current(spark),
+                                              moderator_email)
     outcomes_path = out.publish(outcomes, "outcomes")
     written = spark.read.parquet(outcomes_path)
-    deleted = reports.join(written.filter(F.col("outcome") == "deleted")
-                           .select(F.col("report_key").alias("id")), "id", "left_semi")
-    out.publish(deleted, "deleted_reports")
-    deleted_rows = spark.read.parquet(versioned.latest_path(spark, out.path("deleted_reports")))
-    reports_path_next = out.publish(reports.join(deleted_rows.select("id"), "id", "left_anti"),
-                                    "reports")
-    out.publish(moderation.purge_photos(store, deleted_rows), "photo_objects")
-    remaining = moderation.verify_deletes(requests, spark.read.parquet(reports_path_next),
-                                          moderator_email)
-    survivors = remaining.count()
+    gone = written.filter(F.col("outcome") == "deleted")
+    out.publish(current.join(gone.select(F.col("report_key").alias("id")), "id", "left_semi"),
+                "deleted_reports")
+    reports.apply(spark, deletes=gone.select(F.col("report_key").alias("id")))
+    photos.apply(spark, deletes=gone.filter(F.col("photo_removed")).select(
+        F.lit(moderation.REPORT_PHOTOS_BUCKET).alias("bucket"), F.col("photo_path").alias("path")))
+    survivors = moderation.verify_deletes(requests, reports.current(spark), moderator_email).count()
     if survivors:
         raise RuntimeError(f"{survivors} deleted reports are still present after the delete")
     return outcomes_path
@@ -233,14 +241,15 @@ def run_delete_reports(spark: SparkSession, requests_path: str, reports_path: st
     """Apply delete requests to the reports only; deleted rows go to a side output."""
     out = Output(output_root)
     requests = read_path(spark, requests_path, "delete_requests")
-    reports = out.current(spark, "reports", reports_path, "reports")
-    outcomes = moderation.delete_outcomes(requests, reports, moderator_email).select(
+    reports = out.table("reports", reports_path)
+    current = reports.current(spark)
+    outcomes = moderation.delete_outcomes(requests, current, moderator_email).select(
         "request_id", "report_key", "outcome", "user_id")
     outcomes_path = out.publish(outcomes, "outcomes")
-    gone = spark.read.parquet(outcomes_path).filter(F.col("outcome") == "deleted") \
-        .select(F.col("report_key").alias("id"))
-    out.publish(reports.join(gone, "id", "left_semi"), "deleted_reports")
-    out.publish(reports.join(gone, "id", "left_anti"), "reports")
+    gone = (spark.read.parquet(outcomes_path).filter(F.col("outcome") == "deleted")
+            .select(F.col("report_key").alias("id")))
+    out.publish(current.join(gone, "id", "left_semi"), "deleted_reports")
+    reports.apply(spark, deletes=gone)
     return outcomes_path
 
 
@@ -253,14 +262,17 @@ def delete_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_purge_report_photos(spark: SparkSession, requests_path: str, reports_path: str,
                             photo_objects_path: str, output_root: str,
-                            moderator_email: str = moderation.MODERATOR_EMAIL) -> str:
-    out = Output(output_root)
+                            moderator_email: str = moderation.MODERATOR_EMAIL) -> int:
+    """Remove the photos of reports deleted by authorized requests from the store."""
     reports = read_path(spark, reports_path, "reports")
     outcomes = moderation.delete_outcomes(read_path(spark, requests_path, "delete_requests"),
                                           reports, moderator_email)
-    store = out.current(spark, "photo_objects", photo_objects_path, "photo_objects")
-    return out.publish(moderation.purge_photos(store, moderation.deleted_reports(reports, outcomes)),
-                       "photo_objects")
+    deleted = moderation.deleted_reports(reports, outcomes)
+    paths = (deleted.select(moderation.photo_path("photo_url").alias("path"))
+             .filter(F.col("path").isNotNull()).distinct()
+             .select(F.lit(moderation.REPORT_PHOTOS_BUCKET).alias("bucket"), "path"))
+    return Output(output_root).table("photo_objects", photo_objects_path).apply(
+        spark, deletes=paths)
 
 
 def purge_report_photos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +280,7 @@ def purge_report_photos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_purge_report_photos(spark, table_path(tables_dir, "delete_requests"),
                             table_path(tables_dir, "reports"),
                             table_path(tables_dir, "photo_objects"), out.root)
-    return out.read(spark, "photo_objects")
+    return out.table("photo_objects", table_path(tables_dir, "photo_objects")).current(spark)
 
 
 # --- profiles --------------------------------------------------------------
@@ -279,15 +291,12 @@ def run_apply_profile_edits(spark: SparkSession, edits_path: str, profiles_path:
     avatars (overwriting the same path) and upsert the latest valid edit per user."""
     out = Output(output_root)
     edits = read_path(spark, edits_path, "profile_edits")
-    current = out.current(spark, "profiles", profiles_path, "profiles")
-    store = out.current(spark, "photo_objects", photo_objects_path, "photo_objects")
     checked = profiles.checked_edits(edits)
-    out.publish(profiles.quarantined_edits(checked), "quarantine")
-    uploads = profiles.avatar_uploads(profiles.checked_rows(edits))
-    kept = store.join(uploads.select("bucket", "path"), ["bucket", "path"], "left_anti")
-    out.publish(kept.unionByName(uploads), "photo_objects")
-    return out.publish(profiles.upsert_profiles(current, profiles.winning_edits(checked)),
-                       "profiles")
+    quarantine_path = out.publish(profiles.quarantined_edits(checked), "quarantine")
+    out.table("photo_objects", photo_objects_path).apply(
+        spark, puts=profiles.avatar_uploads(profiles.checked_rows(edits)))
+    out.table("profiles", profiles_path).apply(spark, puts=profiles.winning_edits(checked))
+    return quarantine_path
 
 
 def apply_profile_edits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,22 +304,22 @@ def apply_profile_edits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_apply_profile_edits(spark, table_path(tables_dir, "profile_edits"),
                             table_path(tables_dir, "profiles"),
                             table_path(tables_dir, "photo_objects"), out.root)
-    return out.read(spark, "profiles")
+    return out.table("profiles", table_path(tables_dir, "profiles")).current(spark)
 
 
 def run_store_avatars(spark: SparkSession, edits_path: str, photo_objects_path: str,
-                      output_root: str) -> str:
-    out = Output(output_root)
-    store = out.current(spark, "photo_objects", photo_objects_path, "photo_objects")
-    return out.publish(profiles.store_avatars(store, read_path(spark, edits_path, "profile_edits")),
-                       "photo_objects")
+                      output_root: str) -> int:
+    """Write uploaded avatars into the photo store, replacing the same path."""
+    edits = read_path(spark, edits_path, "profile_edits")
+    return Output(output_root).table("photo_objects", photo_objects_path).apply(
+        spark, puts=profiles.avatar_uploads(profiles.checked_rows(edits)))
 
 
 def store_avatars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _fresh(spark, "avatars")
     run_store_avatars(spark, table_path(tables_dir, "profile_edits"),
                       table_path(tables_dir, "photo_objects"), out.root)
-    return out.read(spark, "photo_objects")
+    return out.table("photo_objects", table_path(tables_dir, "photo_objects")).current(spark)
 
 
 PUBLISH_REPORT_FEED_SQL = f"""

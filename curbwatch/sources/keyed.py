@@ -1,11 +1,12 @@
-"""Per-key state of a streaming view: a compacted base plus per-batch deltas.
-
-Every micro-batch publishes only the rows whose winner it changed, as a delta
-named by its batch id, so a batch costs in proportion to its changes, not to
-the size of the view.  Every ``compact_every`` batches the view is written out
-whole as a new base, which bounds how many deltas a reader merges.  Rows carry
-their ordering ``key``; the view keeps, per key column, the row with the
-largest ``key``, so merging is order-free and a replayed batch changes nothing.
+"""Keyed tables kept as a compacted base plus one delta per change.
+
+Every change (a streaming micro-batch or a run of a batch job) publishes only
+the rows it changes, as a delta named by its number, so a change costs in
+proportion to its size, not to the size of the table.  Every
+``compact_every`` changes the table is written out whole as a new base, which
+bounds how many deltas a reader merges.  Rows carry an order value; a reader
+keeps, per key, the row with the largest one, so merging is order-free and a
+replayed change changes nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.sources import versioned
+from curbwatch.sources.schemas import TABLES
+from curbwatch.sources.tables import read_path
 
 COMPACT_EVERY = 16
 
@@ -120,3 +123,51 @@ class KeyedState:
         if due and versioned.version_path(spark, self.base_root, batch_id) is None:
             versioned.write_version(self.rows(spark, initial, upto=batch_id),
                                     self.base_root, batch_id)
+
+
+RUN = "__run"
+OP = "__op"
+
+
+class ChangingTable:
+    """A stored table that successive job runs change by puts and deletes.
+
+    It starts as the table at ``input_path``; each run publishes its puts and
+    deletes as the next delta, numbered after every earlier one.  ``current``
+    is the table after the latest run.
+    """
+
+    def __init__(self, root: str, name: str, keys: list[str], input_path: str):
+        self.name = name
+        self.keys = keys
+        self.input_path = input_path
+        self.columns = TABLES[name].fieldNames()
+        self.state = KeyedState(root, keys, order_column=RUN)
+
+    def _initial(self, spark: SparkSession) -> DataFrame:
+        return read_path(spark, self.input_path, self.name).select(
+            *self.columns, F.lit(-1).cast("bigint").alias(RUN), F.lit("PUT").alias(OP))
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        rows = self.state.rows(spark, lambda: self._initial(spark))
+        return rows.filter(F.col(OP) != "DELETE").select(*self.columns)
+
+    def apply(self, spark: SparkSession, puts: DataFrame | None = None,
+              deletes: DataFrame | None = None) -> int:
+        """Publish ``puts`` (whole rows) and ``deletes`` (keys) as the next delta."""
+        run = versioned.next_number(spark, self.state.deltas_root)
+        schema = TABLES[self.name]
+        parts = []
+        if puts is not None:
+            parts.append(puts.select(*self.columns, F.lit(run).cast("bigint").alias(RUN),
+                                     F.lit("PUT").alias(OP)))
+        if deletes is not None:
+            parts.append(deletes.select(
+                *[F.col(c) if c in self.keys else F.lit(None).cast(schema[c].dataType).alias(c)
+                  for c in self.columns],
+                F.lit(run).cast("bigint").alias(RUN), F.lit("DELETE").alias(OP)))
+        changes = parts[0] if parts else self._initial(spark).filter(F.lit(False))
+        for part in parts[1:]:
+            changes = changes.unionByName(part)
+        self.state.publish(spark, changes, run, lambda: self._initial(spark))
+        return run

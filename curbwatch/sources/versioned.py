@@ -29,6 +29,12 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
+def next_number(spark: SparkSession, root: str) -> int:
+    """The number after every version folder under ``root`` (0 for none)."""
+    existing = _versions(spark, root.rstrip("/"))
+    return existing[-1][0] + 1 if existing else 0
+
+
 def published_version(spark: SparkSession, root: str) -> int | None:
     """Number of the latest published version of the table at ``root``, or None."""
     path = latest_path(spark, root)

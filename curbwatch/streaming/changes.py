@@ -29,7 +29,7 @@ from curbwatch.sources import versioned
 from curbwatch.sources.schemas import REPORT_CHANGES, REPORT_COLUMNS, REPORTS
 from curbwatch.sources.tables import read_path, stream_location, table_path
 from curbwatch.streaming.runner import StreamLocations, finish, start_foreach_batch
-from curbwatch.streaming.state import KeyedState
+from curbwatch.sources.keyed import KeyedState
 
 COUNT_SCHEMA = StructType([StructField("reports", LongType(), False)])
 

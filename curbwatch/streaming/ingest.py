@@ -24,7 +24,7 @@ from curbwatch.operators import ingest
 from curbwatch.sources.schemas import PHOTO_OBJECT_COLUMNS, REPORT_COLUMNS, REPORTS
 from curbwatch.sources.tables import read_path, stream_location, table_path
 from curbwatch.streaming.runner import StreamLocations, finish, start_foreach_batch
-from curbwatch.streaming.state import KeyedState
+from curbwatch.sources.keyed import KeyedState
 
 RECEIVED_COLUMNS = ["id", "user_id", "description", "photo_uri", "latitude", "longitude",
                     "submitted_at", "ocr_json", "bucket", "path", "content_type", "cache_control",

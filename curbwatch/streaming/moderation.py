@@ -22,7 +22,7 @@ from curbwatch.operators import moderation
 from curbwatch.sources.schemas import PHOTO_OBJECT_COLUMNS, PHOTO_OBJECTS, REPORT_COLUMNS, REPORTS
 from curbwatch.sources.tables import read_path, stream_location, table_path
 from curbwatch.streaming.runner import StreamLocations, finish, start_foreach_batch
-from curbwatch.streaming.state import KeyedState
+from curbwatch.sources.keyed import KeyedState
 
 OUTCOME_COLUMNS = ["request_id", "report_key", "outcome", "photo_path", "photo_removed"]
 

@@ -18,7 +18,7 @@ from curbwatch.operators import profiles
 from curbwatch.sources.schemas import PHOTO_OBJECT_COLUMNS, PROFILE_COLUMNS
 from curbwatch.sources.tables import read_path, stream_location, table_path
 from curbwatch.streaming.runner import StreamLocations, finish, start_foreach_batch
-from curbwatch.streaming.state import KeyedState
+from curbwatch.sources.keyed import KeyedState
 
 
 class ProfileState:

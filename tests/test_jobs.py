@@ -21,20 +21,25 @@ def _tables(data_root):
     return os.path.join(data_root, "odd")
 
 
+def _current(spark, root, name, src):
+    """The changing table ``name`` of a job's output folder, as of its latest run."""
+    return jobs.Output(root).table(name, table_path(src, name)).current(spark)
+
+
 def test_ingest_rerun_adds_nothing(spark, data_root, scratch):
     src = _tables(data_root)
     args = (table_path(src, "submissions"), table_path(src, "reports"),
             table_path(src, "photo_objects"), scratch)
     jobs.run_ingest_submissions(spark, *args)
-    reports = rows_of(_latest(spark, scratch, "reports"))
-    photos = _latest(spark, scratch, "photo_objects").count()
+    reports = rows_of(_current(spark, scratch, "reports", src))
+    photos = _current(spark, scratch, "photo_objects", src).count()
     outcomes = _latest(spark, scratch, "outcomes")
     accepted = outcomes.filter("accepted").count()
     assert len(reports) == spark.read.parquet(table_path(src, "reports")).count() + accepted
     assert _latest(spark, scratch, "quarantine").count() == outcomes.filter(~F.col("accepted")).count()
     jobs.run_ingest_submissions(spark, *args)
-    assert rows_of(_latest(spark, scratch, "reports")) == reports
-    assert _latest(spark, scratch, "photo_objects").count() == photos
+    assert rows_of(_current(spark, scratch, "reports", src)) == reports
+    assert _current(spark, scratch, "photo_objects", src).count() == photos
 
 
 def test_moderation_rerun_deletes_nothing_more(spark, data_root, scratch):
@@ -42,18 +47,19 @@ def test_moderation_rerun_deletes_nothing_more(spark, data_root, scratch):
     args = (table_path(src, "delete_requests"), table_path(src, "reports"),
             table_path(src, "photo_objects"), scratch)
     jobs.run_moderate_deletes(spark, *args)
-    after = rows_of(_latest(spark, scratch, "reports"))
-    store = _latest(spark, scratch, "photo_objects").count()
+    after = rows_of(_current(spark, scratch, "reports", src))
+    store = _current(spark, scratch, "photo_objects", src).count()
     first = _latest(spark, scratch, "outcomes")
     deleted = first.filter(F.col("outcome") == "deleted").count()
     original = spark.read.parquet(table_path(src, "reports")).count()
     assert len(after) == original - deleted
     requests = spark.read.parquet(table_path(src, "delete_requests"))
-    assert moderation.verify_deletes(requests, _latest(spark, scratch, "reports")).count() == 0
+    assert moderation.verify_deletes(requests, _current(spark, scratch, "reports", src)).count() == 0
     jobs.run_moderate_deletes(spark, *args)
-    assert rows_of(_latest(spark, scratch, "reports")) == after
-    assert _latest(spark, scratch, "photo_objects").count() == store
+    assert rows_of(_current(spark, scratch, "reports", src)) == after
+    assert _current(spark, scratch, "photo_objects", src).count() == store
     assert _latest(spark, scratch, "outcomes").filter(F.col("outcome") == "deleted").count() == 0
+    assert _latest(spark, scratch, "deleted_reports").count() == 0
 
 
 def test_profile_edits_rerun_changes_nothing(spark, data_root, scratch):
@@ -61,12 +67,12 @@ def test_profile_edits_rerun_changes_nothing(spark, data_root, scratch):
     args = (table_path(src, "profile_edits"), table_path(src, "profiles"),
             table_path(src, "photo_objects"), scratch)
     jobs.run_apply_profile_edits(spark, *args)
-    profiles = rows_of(_latest(spark, scratch, "profiles"))
-    store = rows_of(_latest(spark, scratch, "photo_objects"))
+    profiles = rows_of(_current(spark, scratch, "profiles", src))
+    store = rows_of(_current(spark, scratch, "photo_objects", src))
     assert _latest(spark, scratch, "quarantine").count() > 0
     jobs.run_apply_profile_edits(spark, *args)
-    assert rows_of(_latest(spark, scratch, "profiles")) == profiles
-    assert rows_of(_latest(spark, scratch, "photo_objects")) == store
+    assert rows_of(_current(spark, scratch, "profiles", src)) == profiles
+    assert rows_of(_current(spark, scratch, "photo_objects", src)) == store
 
 
 def test_merge_and_append_reruns_change_nothing(spark, data_root, scratch):
@@ -74,16 +80,16 @@ def test_merge_and_append_reruns_change_nothing(spark, data_root, scratch):
     merge_root, append_root = os.path.join(scratch, "merge"), os.path.join(scratch, "append")
     jobs.run_merge_report_changes(spark, table_path(src, "report_changes"),
                                   table_path(src, "reports"), merge_root)
-    merged = rows_of(_latest(spark, merge_root, "reports"))
+    merged = rows_of(_current(spark, merge_root, "reports", src))
     jobs.run_merge_report_changes(spark, table_path(src, "report_changes"),
                                   table_path(src, "reports"), merge_root)
-    assert rows_of(_latest(spark, merge_root, "reports")) == merged
+    assert rows_of(_current(spark, merge_root, "reports", src)) == merged
     jobs.run_append_reports(spark, table_path(src, "report_changes"),
                             table_path(src, "reports"), append_root)
-    appended = rows_of(_latest(spark, append_root, "reports"))
+    appended = rows_of(_current(spark, append_root, "reports", src))
     jobs.run_append_reports(spark, table_path(src, "report_changes"),
                             table_path(src, "reports"), append_root)
-    assert rows_of(_latest(spark, append_root, "reports")) == appended
+    assert rows_of(_current(spark, append_root, "reports", src)) == appended
 
 
 def test_publish_rerun_replaces(spark, data_root, scratch):
@@ -95,3 +101,28 @@ def test_publish_rerun_replaces(spark, data_root, scratch):
                                  scratch)
     assert rows_of(_latest(spark, scratch, "leaderboard")) == first
     assert versioned.published_version(spark, os.path.join(scratch, "leaderboard")) == 1
+
+
+def test_runs_publish_only_their_changes(spark, data_root, scratch):
+    """A delete run writes one row per deleted report, not the whole table."""
+    src = _tables(data_root)
+    jobs.run_delete_reports(spark, table_path(src, "delete_requests"), table_path(src, "reports"),
+                            scratch)
+    deltas = os.path.join(scratch, "reports", "deltas")
+    written = spark.read.parquet(versioned.latest_path(spark, deltas))
+    deleted = _latest(spark, scratch, "outcomes").filter(F.col("outcome") == "deleted").count()
+    assert written.count() == deleted
+    assert _current(spark, scratch, "reports", src).count() == \
+        spark.read.parquet(table_path(src, "reports")).count() - deleted
+
+
+def test_compaction_keeps_the_table(spark, data_root, scratch, monkeypatch):
+    from curbwatch.sources import keyed
+    monkeypatch.setattr(keyed, "COMPACT_EVERY", 1)
+    src = _tables(data_root)
+    args = (table_path(src, "report_changes"), table_path(src, "reports"), scratch)
+    jobs.run_merge_report_changes(spark, *args)
+    merged = rows_of(_current(spark, scratch, "reports", src))
+    jobs.run_merge_report_changes(spark, *args)
+    assert versioned.latest_path(spark, os.path.join(scratch, "reports", "base")) is not None
+    assert rows_of(_current(spark, scratch, "reports", src)) == merged

@@ -80,7 +80,7 @@ def _twice(run, source, rest):
 
 @pytest.mark.parametrize("compact_every", [1, 16])
 def test_live_views_equal_batch(spark, odd, compact_every, monkeypatch):
-    from curbwatch.streaming import state
+    from curbwatch.sources import keyed as state
     monkeypatch.setattr(state, "COMPACT_EVERY", compact_every)
     events = read_table(spark, odd, "report_changes")
     source, rest = _staged(spark, events, "seq", chunks=4, reverse=True)
@@ -125,7 +125,7 @@ def test_live_views_equal_batch(spark, odd, compact_every, monkeypatch):
 
 
 def test_ingest_stream_equals_batch(spark, odd, monkeypatch):
-    from curbwatch.streaming import state
+    from curbwatch.sources import keyed as state
     monkeypatch.setattr(state, "COMPACT_EVERY", 2)
     subs = read_table(spark, odd, "submissions")
     source, rest = _staged(spark, subs, "id", chunks=4, reverse=True)
@@ -149,7 +149,7 @@ def test_ingest_stream_equals_batch(spark, odd, monkeypatch):
 
 
 def test_moderation_stream_equals_batch(spark, odd, monkeypatch):
-    from curbwatch.streaming import state
+    from curbwatch.sources import keyed as state
     monkeypatch.setattr(state, "COMPACT_EVERY", 2)
     requests = read_table(spark, odd, "delete_requests")
     source, rest = _staged(spark, requests, "request_id", chunks=4, reverse=True)
@@ -169,7 +169,7 @@ def test_moderation_stream_equals_batch(spark, odd, monkeypatch):
 
 
 def test_profile_stream_equals_batch(spark, odd, monkeypatch):
-    from curbwatch.streaming import state
+    from curbwatch.sources import keyed as state
     monkeypatch.setattr(state, "COMPACT_EVERY", 2)
     edits = read_table(spark, odd, "profile_edits")
     source, rest = _staged(spark, edits, "seq", chunks=4, reverse=True)

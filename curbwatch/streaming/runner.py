@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from curbwatch.session import new_work_dir
-from curbwatch.sources import versioned
 
 
 @dataclass(frozen=True)
@@ -48,45 +47,3 @@ def finish(query: StreamingQuery) -> None:
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
 
-
-class BatchState:
-    """Versioned state tables of one streaming job, seen from one micro-batch.
-
-    ``previous`` reads the newest version published before this batch (or the
-    table the job starts from); ``publish`` writes this batch's version unless
-    a replay already published it.  Every table of a batch is computed from
-    versions below the batch id, so a batch replayed after a crash computes
-    exactly what it computed before.
-    """
-
-    def __init__(self, spark, locations: StreamLocations, batch_id: int):
-        self.spark = spark
-        self.locations = locations
-        self.batch_id = batch_id
-
-    def previous(self, name: str, schema, initial):
-        df = versioned.read_latest(self.spark, self.locations.table(name), schema,
-                                   below=self.batch_id)
-        if df is not None:
-            return df
-        return initial() if callable(initial) else initial
-
-    def published(self, name: str) -> bool:
-        return versioned.version_path(self.spark, self.locations.table(name),
-                                      self.batch_id) is not None
-
-    def publish(self, name: str, df) -> str:
-        return versioned.write_version(df, self.locations.table(name), self.batch_id)
-
-    def current(self, name: str):
-        """This batch's published version of ``name``."""
-        return self.spark.read.parquet(versioned.version_path(
-            self.spark, self.locations.table(name), self.batch_id))
-
-
-def latest(spark, locations: StreamLocations, name: str, schema, initial):
-    """Newest published version of a job's state table, or its starting table."""
-    df = versioned.read_latest(spark, locations.table(name), schema)
-    if df is not None:
-        return df
-    return initial() if callable(initial) else initial

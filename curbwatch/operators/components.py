@@ -5,8 +5,8 @@ Components in MapReduce and Beyond", SoCC 2014) turn every component into a
 star around its smallest node in O(log^2 n) rounds, whatever its diameter: a
 long chain does not need one round per link.  Each round is two aggregations
 and a join; no node's neighbours are ever collected into one row.  Rounds are
-checkpointed to the shared folder so lineage stays short and a lost executor
-recomputes one round at most.
+checkpointed to the shared folder (once per round) so lineage stays short and
+a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -68,12 +68,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     given = edges.select("src", "dst").checkpoint(eager=True)
     current = (given.filter(F.col("src") != F.col("dst"))
                .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-               .distinct().checkpoint(eager=True))
+               .distinct())
     for _ in range(MAX_ROUNDS):
         if _is_star_forest(current):
             break
-        current = _large_star(current).distinct().checkpoint(eager=True)
-        current = _small_star(current).distinct().checkpoint(eager=True)
+        current = _small_star(_large_star(current).distinct()).distinct().checkpoint(eager=True)
     else:
         raise RuntimeError("connected components did not converge")
     nodes = (given.select(F.col("src").alias("node"))

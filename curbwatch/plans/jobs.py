@@ -34,7 +34,7 @@ KEYS = {"reports": ["id"], "profiles": ["user_id"], "photo_objects": ["bucket",
 
 @dataclass(frozen=True)
 class Output:
-    """A job's output folder: one versioned table per name."""
+    """A job's output folder: versioned per-run results and changing tables, by name."""
 
     root: str
 

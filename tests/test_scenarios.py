@@ -164,3 +164,24 @@ def test_empty_inputs_keep_schema(spark):
     assert feed.report_feed(empty, profs).columns == feed.FEED_COLUMNS
     assert ranking.leaderboard(empty, profs).count() == 0
     assert ranking.with_positions(ranking.leaderboard(empty, profs)).count() == 0
+
+
+def test_streaks_and_days_follow_prague_midnight(spark):
+    from curbwatch.operators import activity, geo as geo_ops
+
+    def at(rid, user, utc):
+        return (rid, user, None, "https://x/y.jpg", None, 50.0, 14.0, utc, None)
+    rows = [at("1", "a", datetime.datetime(2025, 3, 1, 22, 30)),   # 23:30 local, 1 March
+            at("2", "a", datetime.datetime(2025, 3, 1, 23, 30)),   # 00:30 local, 2 March
+            at("3", "a", datetime.datetime(2025, 3, 3, 10, 0)),
+            at("4", "a", datetime.datetime(2025, 3, 5, 10, 0)),
+            at("5", "b", datetime.datetime(2025, 7, 1, 22, 30)),   # 00:30 local (summer), 2 July
+            at("6", "b", None)]
+    reports = spark.createDataFrame(rows, schemas.REPORTS)
+    got = {r.user_id: (r.active_days, r.longest_streak_days, r.last_active_day)
+           for r in activity.reporter_streaks(reports).collect()}
+    assert got == {"a": (4, 3, datetime.date(2025, 3, 5)), "b": (1, 1, datetime.date(2025, 7, 2))}
+    days = {r.day: r.reports for r in geo_ops.daily_report_counts(reports).collect()}
+    assert days == {datetime.date(2025, 3, 1): 1, datetime.date(2025, 3, 2): 1,
+                    datetime.date(2025, 3, 3): 1, datetime.date(2025, 3, 5): 1,
+                    datetime.date(2025, 7, 2): 1}

@@ -55,9 +55,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id",
     docs = docs.select(docs[doc_id].cast("bigint").alias("doc_id"),
                        docs[text].cast("string").alias("text"))
     frequent = frequent_words(docs)
-    ids = WordCache(tokenizer).word_ids([" " + w for w in frequent])
-    table = spark.sparkContext.broadcast((pa.array(frequent, pa.string()),
-                                          np.array([len(i) // 4 for i in ids], np.int64)))
+    words, cache = pa.array(frequent, pa.string()), WordCache(tokenizer)
+    lengths = cache.sizes[cache.lookup(words, np.ones(len(words), bool))]
+    table = spark.sparkContext.broadcast((words, lengths))
     path = ship_file(spark, tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,9 +72,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id",
                 tokens = np.zeros(len(pieces), np.int64)
                 tokens[known] = lengths[place[known]]
                 rest = np.flatnonzero(~known)
-                ids, word = cache.lookup(pieces.take(pa.array(rest)), spaced[rest])
-                sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-                tokens[rest] = sizes[word]
+                word = cache.lookup(pieces.take(pa.array(rest)), spaced[rest])
+                tokens[rest] = cache.sizes[word]
                 size = pc.fill_null(pc.binary_length(texts[a:b]), 0).cast(pa.int64())
                 yield pa.record_batch([batch.column(0)[a:b], size, pa.array(sum_runs(tokens, counts))],
                                       names=["doc_id", "n_bytes", "n_tokens"])

@@ -116,18 +116,28 @@ class WordCache:
         self.merges = merge_table(spec["model"]["vocab"], end)
         self.prepare = self._prepare_words(end)
         self.cache_words = cache_words
-        self.words: dict[str, bytes] = {}
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words that are not cached: plain ones by the merge table, others by the library."""
-        merge, found, others = self.merges.encode_ordinary, {}, []
-        for word in words:
-            if _PLAIN_WORD.fullmatch(word):
-                found[word] = array("I", merge(self.prepare(word))).tobytes()
+        self.stops = {c: array("I", self.tokenizer.encode(c, add_special_tokens=False).ids).tobytes()
+                      for c in _PUNCTUATION}
+        self._forget()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that are not cached: plain ones by the merge table, others by the library.
+
+        A full stop or comma behind a plain word is a word of its own.
+        """
+        merge, prepare, plain = self.merges.encode_ordinary, self.prepare, _PLAIN_WORD.fullmatch
+        found: list[bytes] = [b""] * len(words)
+        others = []
+        for i, word in enumerate(words):
+            if plain(word):
+                found[i] = array("I", merge(prepare(word))).tobytes()
+            elif word[-1:] in self.stops and plain(word[:-1]):
+                found[i] = array("I", merge(prepare(word[:-1]))).tobytes() + self.stops[word[-1]]
             else:
-                others.append(word)
-        ids = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        found.update(zip(others, (array("I", e.ids).tobytes() for e in ids)))
+                others.append(i)
+        ids = self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+        for i, encoding in zip(others, ids):
+            found[i] = array("I", encoding.ids).tobytes()
         return found
 
     def _prepare_words(self, end: str) -> Callable[[str], str]:
@@ -141,50 +151,51 @@ class WordCache:
             return lambda word: word.strip().lower() + _WORD_END
         return lambda word: word.strip() + _WORD_END
 
-    def _split_end(self, word: str) -> tuple[str, str]:
-        """A word and the full stop or comma behind it, which all tokenizers cut off."""
-        if len(word) > 2 and word[-1] in _PUNCTUATION and word[-2].isascii() and word[-2].isalpha():
-            return word[:-1], word[-1]
-        return word, ""
-
-    def word_ids(self, words: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each word; unknown words go to the library together."""
-        known = self.words
-        missing = [w for w in words if w not in known]
-        if missing:
-            if len(known) + len(missing) > self.cache_words:
-                known.clear()
-                missing = words
-            parts = {w: self._split_end(w) for w in missing}
-            new = list({p for pair in parts.values() for p in pair if p not in known})
-            known.update(self._encode_words(new))
-            for word, (head, tail) in parts.items():
-                if tail:
-                    known[word] = known[head] + known[tail]
-        return [known[w] for w in words]
-
-    def lookup(self, pieces: pa.Array, spaced: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-        """Ids of the distinct words among the pieces, and which word each piece is."""
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words stands in the cache; unknown ones are added."""
+        found = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().astype(np.int64)
+        missing = np.flatnonzero(found < 0)
+        if not len(missing):
+            return found
+        if len(self.words) and len(self.words) + len(missing) > self.cache_words:
+            self._forget()
+            return self.places(words)
+        new = words.take(pa.array(missing))
+        ids = self._encode_words(new.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        found[missing] = len(self.words) + np.arange(len(missing))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.uint32)])
+        self.words = pa.concat_arrays([self.words, new])
+        return found
+
+    def lookup(self, pieces: pa.Array, spaced: np.ndarray) -> np.ndarray:
+        """Where the word of each piece stands in the cache."""
         coded = pc.dictionary_encode(pieces)
-        codes = 2 * coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        distinct = coded.dictionary.to_pylist()
+        codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        distinct = coded.dictionary
         if self.keeps_blanks:
-            codes += spaced
+            codes += len(distinct) * spaced
         used = np.zeros(2 * len(distinct), bool)
         used[codes] = True
-        keys = np.flatnonzero(used)
-        words = [" " + distinct[k >> 1] if k & 1 else distinct[k >> 1] for k in keys.tolist()]
+        bare, led = (np.flatnonzero(u) for u in (used[:len(distinct)], used[len(distinct):]))
+        words = pa.concat_arrays([distinct.take(pa.array(bare)), pc.binary_join_element_wise(
+            " ", distinct.take(pa.array(led)), "")])
         place = np.zeros(2 * len(distinct), np.int64)
-        place[keys] = np.arange(len(keys))
-        return self.word_ids(words), place[codes]
+        place[np.concatenate([bare, len(distinct) + led])] = self.places(words)
+        return place[codes]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and the number of ids of each text."""
         pieces, counts, spaced = cut_words(texts)
-        ids, word = self.lookup(pieces, spaced)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        return gather_runs(flat, np.cumsum(sizes) - sizes, sizes, word, counts)
+        word = self.lookup(pieces, spaced)
+        return gather_runs(self.ids, self.starts, self.sizes, word, counts)
 
 
 def sum_runs(values: np.ndarray, counts: np.ndarray) -> np.ndarray:

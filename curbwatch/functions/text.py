@@ -44,12 +44,15 @@ OCR_RESPONSE = StructType([
 def ocr_text(c: Column | str) -> Column:
     """Text of the first parsed result, '' when the response is missing or unusable.
 
-    ``from_json`` in permissive mode turns invalid, truncated or non-object JSON
-    into NULL instead of failing the job.
+    ``from_json`` stops reading after the first complete value, so the response is
+    parsed as the only element of an array: anything behind it makes the array
+    invalid or longer.  Invalid JSON gives NULL instead of failing the job.
     """
     col = F.col(c) if isinstance(c, str) else c
-    parsed = F.from_json(col, OCR_RESPONSE)
-    return F.coalesce(F.get(parsed["ParsedResults"], 0)["ParsedText"], F.lit(""))
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), ArrayType(OCR_RESPONSE),
+                         {"allowSingleQuotes": "false"})
+    text = F.get(F.get(parsed, 0)["ParsedResults"], 0)["ParsedText"]
+    return F.when(F.size(parsed) == 1, F.coalesce(text, F.lit(""))).otherwise("")
 
 
 def license_plate(c: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions import labels
+from curbwatch.functions.text import js_trim
 
 
 def reporter_streaks(reports: DataFrame, zone: str = labels.LOCAL_ZONE) -> DataFrame:
@@ -85,3 +86,16 @@ def report_resolution_times(reports: DataFrame, changes: DataFrame) -> DataFrame
     hours = (F.unix_micros(F.col("c.commit_ts")) - F.unix_micros(F.col("opened_at"))) / 3.6e9
     return opened.select("id", F.col("c.closed_as").alias("closed_as"), "opened_at",
                          F.col("c.commit_ts").alias("closed_at"), hours.alias("hours_to_close"))
+
+
+def status_normalization(reports: DataFrame) -> DataFrame:
+    """Stored statuses with their trimmed, lower-case form, and how many reports have each.
+
+    NULL is a status of its own, and so is an empty text.
+    """
+    counts = reports.groupBy(F.col("status").alias("stored_status")).agg(
+        F.count(F.lit(1)).alias("reports"))
+    forms = counts.withColumn("normalized_status", F.lower(js_trim("stored_status")))
+    same_form = Window.partitionBy("normalized_status")
+    return forms.select("stored_status", "normalized_status", "reports",
+                        F.sum("reports").over(same_form).alias("normalized_reports"))

@@ -1,8 +1,10 @@
 """Hotspots of bad parking: density-based clustering of report locations.
 
 Reports are counted per grid cell (about 100 m by default); cells holding at
-least ``min_reports`` reports are dense, and dense cells that touch (the eight
-neighbours) form one hotspot.  This is the grid form of density clustering:
+least ``density`` times the reports of the average occupied cell are dense, and
+dense cells that touch (the eight neighbours) form one hotspot.  The threshold
+follows the volume of reports, so more reports with the same pattern give the
+same hotspots.  This is the grid form of density clustering:
 the heavy work is one aggregation, after which only the dense cells (not the
 reports) take part in the connected-components rounds, so a street corner
 holding a large share of all reports costs one counter.
@@ -16,23 +18,26 @@ from pyspark.sql import functions as F
 from curbwatch.operators.components import connected_components
 
 CELL_DEG = 0.001
-MIN_REPORTS = 5
+DENSITY = 3.0  # reports of a dense cell, in those of the average occupied cell
+_SHIFT = 10**11  # makes cell numbers positive, so that their text sorts like them
 
 
 def hotspot_clusters(reports: DataFrame, cell_deg: float = CELL_DEG,
-                     min_reports: int = MIN_REPORTS) -> DataFrame:
+                     density: float = DENSITY) -> DataFrame:
     """``cluster_id, cells, reports, reporters, centre and bounding box`` per hotspot.
 
-    ``cluster_id`` names the cluster's smallest cell as ``"<row>:<col>"``.
+    ``cluster_id`` names the cluster's smallest cell as ``"<row>:<col>"``.  Reports
+    at exactly ``0, 0`` have no real position and are left out.
     """
-    located = reports.select(
+    located = reports.filter((F.col("latitude") != 0) | (F.col("longitude") != 0)).select(
         "user_id", "latitude", "longitude",
         F.floor(F.col("latitude") / cell_deg).cast("bigint").alias("cy"),
         F.floor(F.col("longitude") / cell_deg).cast("bigint").alias("cx"))
     cells = (located.groupBy("cy", "cx")
-             .agg(F.count(F.lit(1)).alias("n"))
-             .filter(F.col("n") >= min_reports))
-    key = F.format_string("%012d:%012d", F.col("cy") + F.lit(10**11), F.col("cx") + F.lit(10**11))
+             .agg(F.count(F.lit(1)).alias("n")))
+    average = cells.agg(F.avg("n")).first()[0] or 0.0
+    cells = cells.filter(F.col("n") >= density * average)
+    key = F.format_string("%012d:%012d", F.col("cy") + F.lit(_SHIFT), F.col("cx") + F.lit(_SHIFT))
     dense = cells.select("cy", "cx", key.alias("cell"))
     offsets = [(dy, dx) for dy in (0, 1) for dx in (-1, 0, 1) if (dy, dx) > (0, 0)]
     neighbours = (dense.withColumn("o", F.explode(F.array(*[
@@ -51,8 +56,10 @@ def hotspot_clusters(reports: DataFrame, cell_deg: float = CELL_DEG,
                      F.sum("latitude").alias("sum_lat"), F.sum("longitude").alias("sum_lon"),
                      F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"),
                      F.min("longitude").alias("min_lon"), F.max("longitude").alias("max_lon")))
+    row, col = ((F.split_part("component", F.lit(":"), F.lit(i)).cast("bigint") - _SHIFT)
+                .cast("string") for i in (1, 2))
     return (per_user.join(members, ["cy", "cx"])
-            .groupBy(F.col("component").alias("cluster_id"))
+            .groupBy(F.concat_ws(":", row, col).alias("cluster_id"))
             .agg(F.countDistinct("cy", "cx").alias("cells"),
                  F.sum("n").alias("reports"),
                  F.countDistinct("user_id").alias("reporters"),

@@ -46,11 +46,6 @@ def photo_manifest(submissions: DataFrame, base_url: str = DEFAULT_PUBLIC_BASE)
                                        "public_url")])
 
 
-def distinct_submissions(submissions: DataFrame) -> DataFrame:
-    """A retried capture repeats the whole row; keep one row per id."""
-    return submissions.dropDuplicates(["id"])
-
-
 # Columns a decision needs; the photo bytes stay out of every decision shuffle.
 DECISION_COLUMNS = ["id", "user_id", "description", "photo_uri", "latitude", "longitude",
                     "submitted_at", "ocr_json"]

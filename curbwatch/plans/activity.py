@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch.operators import activity
+from curbwatch.plans.sql_parts import JS_WS_CLASS
 from curbwatch.sources.tables import read_table
 
 
@@ -73,3 +74,16 @@ SELECT c.id, c.closed_as, coalesce(r.created_at, i.inserted_at) AS opened_at,
          AS hours_to_close
 FROM closes c LEFT JOIN reports r ON r.id = c.id LEFT JOIN ins i ON i.id = c.id
 """
+
+
+def status_normalization_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports per stored status, before and after trimming and lower-casing."""
+    return activity.status_normalization(read_table(spark, tables_dir, "reports"))
+
+
+STATUS_NORMALIZATION_REPORT_SQL = f"""
+WITH forms AS (SELECT status AS stored_status, lower(regexp_replace(status,
+                          '^[{JS_WS_CLASS}]+|[{JS_WS_CLASS}]+$', '', 'g')) AS normalized_status,
+                      count(*) AS reports FROM reports GROUP BY 1, 2)
+SELECT *, sum(reports) OVER (PARTITION BY normalized_status)::BIGINT AS normalized_reports FROM forms
+"""

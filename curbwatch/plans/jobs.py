@@ -45,8 +45,16 @@ class Output:
         """The changing table ``name`` kept here, starting from ``input_path``."""
         return ChangingTable(self.path(name), name, KEYS[name], input_path)
 
-    def publish(self, df: DataFrame, name: str) -> str:
-        return versioned.write_version(df, self.path(name))
+    def publish(self, df: DataFrame, name: str, run: int | None = None) -> str:
+        """Publish a version: the next one, or that of ``run`` unless it is there already."""
+        return versioned.write_version(df, self.path(name), run)
+
+    def unfinished_run(self, spark: SparkSession, first: str, last: str) -> int | None:
+        """The latest run that published ``first`` but not ``last``, if it was interrupted."""
+        run = versioned.published_version(spark, self.path(first))
+        if run is None or versioned.version_path(spark, self.path(last), run) is not None:
+            return None
+        return run
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(versioned.latest_path(spark, self.path(name)))
@@ -115,24 +123,35 @@ def publish_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_ingest_submissions(spark: SparkSession, submissions_path: str, reports_path: str,
                            photo_objects_path: str, output_root: str) -> str:
     """Store accepted photos without overwriting, append accepted reports (ids already
-    present are skipped), quarantine rejects with their reason, record outcomes."""
+    present are skipped), quarantine rejects with their reason, record outcomes.
+
+    Each submission is decided once.  A run first publishes its decisions and
+    last its quarantine, both under the run's number.  A run that finds decisions
+    without a quarantine finishes that interrupted run; one that finds nothing
+    undecided changes nothing and returns the latest outcomes.
+    """
     out = Output(output_root)
     submissions = read_path(spark, submissions_path, "submissions")
     photos = out.table("photo_objects", photo_objects_path)
     reports = out.table("reports", reports_path)
-    store = photos.current(spark)
-    classified = ingest.classify_submissions(submissions, store)
-    # The decisions are written once; outcomes and photos both read them back
-    # instead of recomputing the classification's shuffles.
-    decided = spark.read.parquet(out.publish(classified, "decisions"))
-    outcomes_path = out.publish(ingest.ingest_outcomes(decided), "outcomes")
+    run = out.unfinished_run(spark, "decisions", "quarantine")
+    if run is None:
+        known = versioned.published_paths(spark, out.path("decisions"))
+        fresh = submissions
+        if known:
+            fresh = submissions.join(spark.read.parquet(*known).select("id"), "id", "left_anti")
+            if fresh.select("id").isEmpty():
+                return versioned.latest_path(spark, out.path("outcomes"))
+        out.publish(ingest.classify_submissions(fresh, photos.current(spark)), "decisions")
+        run = versioned.published_version(spark, out.path("decisions"))
+    decided = spark.read.parquet(versioned.version_path(spark, out.path("decisions"), run))
+    # Decided photos have new paths, so storing them again after a stop changes nothing.
+    photos.apply(spark, puts=ingest.new_photo_objects(decided, submissions))
+    outcomes_path = out.publish(ingest.ingest_outcomes(decided), "outcomes", run)
     written = spark.read.parquet(outcomes_path)
-    out.publish(written.filter(~F.col("accepted")), "quarantine")
-    new_photos = ingest.new_photo_objects(decided, submissions)
-    photos.apply(spark, puts=new_photos.join(store.select("bucket", "path"),
-                                             ["bucket", "path"], "left_anti"))
-    fresh = ingest.new_reports(written).join(reports.current(spark).select("id"), "id", "left_anti")
-    reports.apply(spark, puts=fresh)
+    reports.apply(spark, puts=ingest.new_reports(written).join(
+        reports.current(spark).select("id"), "id", "left_anti"))
+    out.publish(written.filter(~F.col("accepted")), "quarantine", run)
     return outcomes_path
 
 
@@ -186,8 +205,7 @@ def run_merge_report_changes(spark: SparkSession, changes_path: str, reports_pat
     """Merge every change event into the reports: each id whose latest event is a
     change gets that event's row, or is deleted by it."""
     reports = Output(output_root).table("reports", reports_path)
-    events = ch.counted_events(reports.current(spark),
-                               read_path(spark, changes_path, "report_changes"), ch.ALL_OPS)
+    events = ch.counted_events(None, read_path(spark, changes_path, "report_changes"), ch.ALL_OPS)
     changed = ch.latest_events(events).filter(F.col("key.stage") == 1)
     return reports.apply(spark, puts=changed.filter(F.col("op") != "DELETE"),
                          deletes=changed.filter(F.col("op") == "DELETE").select("id"))
@@ -206,26 +224,33 @@ def run_moderate_deletes(spark: SparkSession, requests_path: str, reports_path:
                          photo_objects_path: str, output_root: str,
                          moderator_email: str = moderation.MODERATOR_EMAIL) -> str:
     """Authorize, de-duplicate and apply delete requests; remove the deleted reports'
-    photos; verify that no deleted id remains; record one outcome per request."""
+    photos; verify that no deleted id remains; record one outcome per request.
+
+    The decisions are published before anything is deleted and the outcomes last,
+    both under the run's number.  A run that finds decisions without outcomes
+    finishes that interrupted run, so its photos are removed too.
+    """
     out = Output(output_root)
     requests = read_path(spark, requests_path, "delete_requests")
     reports = out.table("reports", reports_path)
     photos = out.table("photo_objects", photo_objects_path)
     current = reports.current(spark)
-    outcomes = moderation.moderation_outcomes(requests, current, photos.current(spark),
-                                              moderator_email)
-    outcomes_path = out.publish(outcomes, "outcomes")
-    written = spark.read.parquet(outcomes_path)
+    run = out.unfinished_run(spark, "decisions", "outcomes")
+    if run is None:
+        out.publish(moderation.moderation_outcomes(requests, current, photos.current(spark),
+                                                   moderator_email), "decisions")
+        run = versioned.published_version(spark, out.path("decisions"))
+    written = spark.read.parquet(versioned.version_path(spark, out.path("decisions"), run))
     gone = written.filter(F.col("outcome") == "deleted")
     out.publish(current.join(gone.select(F.col("report_key").alias("id")), "id", "left_semi"),
-                "deleted_reports")
+                "deleted_reports", run)
     reports.apply(spark, deletes=gone.select(F.col("report_key").alias("id")))
     photos.apply(spark, deletes=gone.filter(F.col("photo_removed")).select(
         F.lit(moderation.REPORT_PHOTOS_BUCKET).alias("bucket"), F.col("photo_path").alias("path")))
     survivors = moderation.verify_deletes(requests, reports.current(spark), moderator_email).count()
     if survivors:
         raise RuntimeError(f"{survivors} deleted reports are still present after the delete")
-    return outcomes_path
+    return out.publish(written, "outcomes", run)
 
 
 def moderate_deletes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,9 +55,3 @@ def stream_location(spark: SparkSession, location: str, name: str,
     parent, file_name = location.rsplit("/", 1)
     return read_stream(spark, parent, name, file_glob=file_name,
                        max_files_per_trigger=max_files_per_trigger)
-
-
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow the stored table ``name`` of a table folder as a stream."""
-    return stream_location(spark, table_path(tables_dir, name), name, max_files_per_trigger)

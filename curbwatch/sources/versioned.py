@@ -64,14 +64,6 @@ def published_paths(spark: SparkSession, root: str) -> list[str]:
     return [chosen[n] for n in sorted(chosen)]
 
 
-def read_all(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Union of every published version (for tables that grow by one version per batch)."""
-    paths = published_paths(spark, root)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def version_path(spark: SparkSession, root: str, version: int) -> str | None:
     """Folder of a published copy of ``version``, or None."""
     root = root.rstrip("/")

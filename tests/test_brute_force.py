@@ -6,6 +6,8 @@ import datetime
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from curbwatch.operators import geo, plates
 from curbwatch.operators.components import connected_components
 from curbwatch.sources import schemas
@@ -108,7 +110,7 @@ def test_duplicate_groups_equal_brute_force(spark):
 
 
 def test_hotspot_clusters_equal_brute_force(spark):
-    from curbwatch.operators.clusters import CELL_DEG, MIN_REPORTS, hotspot_clusters
+    from curbwatch.operators.clusters import CELL_DEG, DENSITY, hotspot_clusters
     rng = random.Random(9)
     rows = []
     spots = [(50.0800, 14.4300), (50.0812, 14.4311), (50.0900, 14.4500), (49.2000, 16.6000)]
@@ -123,7 +125,8 @@ def test_hotspot_clusters_equal_brute_force(spark):
     for r in rows:
         cell = (math.floor(r[5] / CELL_DEG), math.floor(r[6] / CELL_DEG))
         counts.setdefault(cell, []).append(r)
-    dense = {c for c, members in counts.items() if len(members) >= MIN_REPORTS}
+    average = len(rows) / len(counts)
+    dense = {c for c, members in counts.items() if len(members) >= DENSITY * average}
     edges = [(a, (a[0] + dy, a[1] + dx)) for a in dense for dy in (-1, 0, 1) for dx in (-1, 0, 1)
              if (a[0] + dy, a[1] + dx) in dense]
     roots = _union_find(edges)
@@ -137,6 +140,13 @@ def test_hotspot_clusters_equal_brute_force(spark):
     assert got == want
     assert len(want) >= 2
 
+    # Twenty times the reports with the same pattern, and some without a position.
+    more = reports.crossJoin(spark.range(20).select(F.col("id").alias("copy"))).drop("copy").unionByName(
+        spark.createDataFrame([("z", "u1", None, "https://x/y.jpg", None, 0.0, 0.0, None, None)] * 5000,
+                              schemas.REPORTS))
+    found = {(r.reports, r.cells, r.reporters) for r in hotspot_clusters(more).collect()}
+    assert found == {(20 * n, cells, reporters) for n, cells, reporters in want}
+
 
 def test_distinct_plate_estimate_within_two_percent(spark, sf001):
     from curbwatch.plans import plates as plate_queries

@@ -146,3 +146,13 @@ def test_time_label_follows_daylight_saving(spark):
 def test_address_label(spark, parts, expected):
     df = spark.createDataFrame([parts], "n string, s string, c string, sr string, r string, co string")
     assert df.select(labels.address_label("n", "s", "c", "sr", "r", "co")).first()[0] == expected
+
+
+def test_ocr_text_needs_one_valid_json_object(spark):
+    good = '{"ParsedResults": [{"ParsedText": "1AB 2345"}]}'
+    cases = {good: "1AB 2345", f"  {good}\n": "1AB 2345", good + " x": "", good + "}": "",
+             good + "," + good: "", good.replace('"', "'"): "", "[" + good + "]": "", "{}": "", "": ""}
+    from curbwatch.functions.text import ocr_text
+    rows = spark.createDataFrame([(k,) for k in cases] + [(None,)], "j string")
+    got = {r.j: r.t for r in rows.select("j", ocr_text("j").alias("t")).collect()}
+    assert got == {**cases, None: ""}

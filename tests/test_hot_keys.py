@@ -10,6 +10,8 @@ from curbwatch.sources import schemas
 from tests.builders import profile
 from tests.builders import profiles as profile_table
 
+from curbwatch.sources.tables import read_table
+
 
 def test_hot_reporter_is_counted_and_embedded(spark):
     rng = random.Random(1)
@@ -43,3 +45,30 @@ def test_crowded_spot_links_linearly(spark, monkeypatch):
     assert {r.group_size for r in groups} == {400}
     assert {r.group_id for r in groups} == {"r0000"}
     assert seen["edges"] <= 400 * 8
+
+
+def test_one_crowded_corner_is_spread_over_join_keys(spark):
+    from curbwatch.operators.geo import CELL_PARTS, nearest_places
+    points = spark.range(2000).selectExpr("cast(id as string) id", "50.08 latitude", "14.43 longitude")
+    places = spark.createDataFrame([(1, 50.0801, 14.4301), (2, 50.2, 14.9)],
+                                   "place_id bigint, latitude double, longitude double")
+    found = nearest_places(points, places)
+    assert {r.place_id for r in found.select("place_id").distinct().collect()} == {1}
+    assert found.count() == 2000
+    parts = points.selectExpr(f"pmod(xxhash64(id), {CELL_PARTS}) part").groupBy("part").count().collect()
+    assert len(parts) == CELL_PARTS and max(r["count"] for r in parts) < 400
+
+
+def test_merging_changes_reads_no_stored_reports(spark, data_root):
+    from curbwatch.operators import changes as ch
+    events = ch.counted_events(None, read_table(spark, f"{data_root}/odd", "report_changes"), ch.ALL_OPS)
+    plan = ch.latest_events(events)._jdf.queryExecution().executedPlan().toString()
+    assert "report_changes.parquet" in plan and "/reports.parquet" not in plan
+
+
+def test_status_forms_are_counted_together(spark):
+    rows = [("new",)] * 3 + [("NEW",)] * 2 + [(" new",), (None,), ("",)]
+    from curbwatch.operators.activity import status_normalization
+    got = {tuple(r) for r in status_normalization(spark.createDataFrame(rows, "status string")).collect()}
+    assert got == {("new", "new", 3, 6), ("NEW", "new", 2, 6), (" new", "new", 1, 6),
+                   (None, None, 1, 1), ("", "", 1, 1)}

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbwatch.operators import moderation
@@ -126,3 +128,56 @@ def test_compaction_keeps_the_table(spark, data_root, scratch, monkeypatch):
     jobs.run_merge_report_changes(spark, *args)
     assert versioned.latest_path(spark, os.path.join(scratch, "reports", "base")) is not None
     assert rows_of(_current(spark, scratch, "reports", src)) == merged
+
+
+class _Stopped(Exception):
+    pass
+
+
+def _stop_after(monkeypatch, writes):
+    """Let a job write so many versions, then fail before the next one."""
+    write, left = versioned.write_version, [writes]
+
+    def limited(*args, **kwargs):
+        if not left[0]:
+            raise _Stopped
+        left[0] -= 1
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(versioned, "write_version", limited)
+
+
+def _state(spark, root, src, results):
+    tables = [rows_of(_current(spark, root, name, src).drop("content"))
+              for name in ("reports", "photo_objects")]
+    return tables + [rows_of(_latest(spark, root, name)) for name in results]
+
+
+@pytest.mark.parametrize("job, source, results", [
+    (jobs.run_ingest_submissions, "submissions", ("outcomes", "quarantine")),
+    (jobs.run_moderate_deletes, "delete_requests", ("outcomes", "deleted_reports")),
+])
+def test_interrupted_job_is_finished_by_the_next_run(spark, data_root, monkeypatch, job, source,
+                                                     results):
+    src = _tables(data_root)
+    inputs = [table_path(src, t) for t in (source, "reports", "photo_objects")]
+    whole = tempfile.mkdtemp(prefix="curbwatch-test-")
+    job(spark, *inputs, whole)
+    want = _state(spark, whole, src, results)
+    for writes in range(1, 5):
+        root = tempfile.mkdtemp(prefix="curbwatch-test-")
+        with monkeypatch.context() as patch:
+            _stop_after(patch, writes)
+            with pytest.raises(_Stopped):
+                job(spark, *inputs, root)
+        job(spark, *inputs, root)
+        assert _state(spark, root, src, results) == want
+
+
+def test_ingest_rerun_leaves_outcomes_and_quarantine(spark, data_root, scratch):
+    src = _tables(data_root)
+    inputs = [table_path(src, t) for t in ("submissions", "reports", "photo_objects")]
+    first = jobs.run_ingest_submissions(spark, *inputs, scratch)
+    want = _state(spark, scratch, src, ("outcomes", "quarantine"))
+    assert jobs.run_ingest_submissions(spark, *inputs, scratch) == first
+    assert _state(spark, scratch, src, ("outcomes", "quarantine")) == want

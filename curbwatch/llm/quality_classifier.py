@@ -66,6 +66,8 @@ class QualityModel:
     @staticmethod
     def _axes(terms: np.ndarray) -> np.ndarray:
         """Leading right singular vectors, by randomized subspace iteration."""
+        if not len(terms):
+            return np.zeros((TERMS, DIMENSIONS), np.float32)
         width = min(DIMENSIONS + 16, TERMS)
         basis = np.random.default_rng(0).standard_normal((TERMS, width)).astype(np.float32)
         for _ in range(4):

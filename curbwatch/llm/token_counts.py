@@ -34,6 +34,9 @@ def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
     words = docs.select(F.spark_partition_id().alias("part"), F.col(text).alias("text")).select(
         F.pmod("part", F.lit(SKETCH_GROUPS)).alias("part"),
         F.explode(F.split("text", "[ \n]")).alias("word"))
+    # One empty word more, since sketches of no rows at all cannot be merged.
+    words = words.unionByName(docs.sparkSession.range(1).select(F.lit(0).alias("part"),
+                                                                F.lit("").alias("word")))
     sketches = words.groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch"))
     top = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, "
@@ -56,7 +59,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id",
                        docs[text].cast("string").alias("text"))
     frequent = frequent_words(docs)
     words, cache = pa.array(frequent, pa.string()), WordCache(tokenizer)
-    lengths = cache.sizes[cache.lookup(words, np.ones(len(words), bool))]
+    places = cache.lookup(words, np.ones(len(words), bool))
+    lengths = cache.sizes[places]
     table = spark.sparkContext.broadcast((words, lengths))
     path = ship_file(spark, tokenizer)
 

@@ -23,6 +23,7 @@ from curbwatch.llm import range_coder
 from curbwatch.llm.word_cache import ship_file, shipped_path, text_slices, word_cache
 
 SEGMENT_IDS = 8_000_000
+NO_ID = -(1 << 63)  # stands for a NULL document id in the files
 SEGMENT = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()),
                      *((name, pa.binary()) for name in (
                          "doc_ids", "lengths", "names", "shares", "words", "checksums", "payload"))])
@@ -44,8 +45,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str,
     """Write every row's ids to new token files at ``path``, in ascending order of ``doc_id``.
 
     A document is its text's ids followed by ``end_id``; a NULL text counts as
-    empty.  Rows with equal ids follow each other, ordered by text.  Rows with a
-    NULL id cannot be placed and raise an error.
+    empty.  Rows with equal ids follow each other, ordered by text; rows with a
+    NULL id come first.  No rows give files without segments.
     """
     shipped = ship_file(docs.sparkSession, tokenizer)
 
@@ -53,12 +54,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str,
         cache, part = word_cache(shipped_path(shipped)), TaskContext.get().partitionId()
         number, size, docs, counts, ids = 0, 0, [], [], []
         for batch in batches:
-            if batch.column(0).null_count:
-                raise ValueError("documents without an id have no place in token files")
             for a, b in text_slices(batch.column(1)):
                 found, n = cache.encode(batch.column(1)[a:b])
                 ids.append(np.insert(found, np.cumsum(n), end_id).astype(np.uint32))
-                docs.append(batch.column(0)[a:b].to_numpy())
+                docs.append(batch.column(0)[a:b].fill_null(NO_ID).to_numpy())
                 counts.append(n + 1)
                 size += len(ids[-1])
                 if size >= SEGMENT_IDS:
@@ -98,9 +97,9 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
                 ids = range_coder.decode(row["payload"], names, shares, words, checksums, row["n_ids"])
                 ends = np.cumsum(lengths)
                 cuts = list(zip((ends - lengths).tolist(), ends.tolist()))
-                columns = [docs, row["start"] + ends - lengths, lengths,
+                columns = [row["start"] + ends - lengths, lengths,
                            np.array([zlib.crc32(ids[a:b]) for a, b in cuts], np.int64)]
-                found = pa.record_batch([pa.array(c) for c in columns],
+                found = pa.record_batch([pa.array(docs, mask=docs == NO_ID), *map(pa.array, columns)],
                                         names=["doc_id", "start", "n_tokens", "ids_crc32"])
                 if with_ids:
                     found = found.append_column("ids", pa.array([ids[a:b].tobytes() for a, b in cuts],

@@ -34,15 +34,13 @@ def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
     words = docs.select(F.spark_partition_id().alias("part"), F.col(text).alias("text")).select(
         F.pmod("part", F.lit(SKETCH_GROUPS)).alias("part"),
         F.explode(F.split("text", "[ \n]")).alias("word"))
-    # One empty word more, since sketches of no rows at all cannot be merged.
-    words = words.unionByName(docs.sparkSession.range(1).select(F.lit(0).alias("part"),
-                                                                F.lit("").alias("word")))
     sketches = words.groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch"))
-    top = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, "
+    # Grouped, since a partition without any sketch would fail to merge in a plain aggregate.
+    top = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, "
                               f"{TRACKED_WORDS}), {FREQUENT_WORDS})").alias("top"))
     found = top.select("top.item").first()
-    return sorted(w for w in (found[0] or []) if w and not w[0].isspace() and not w[-1].isspace())
+    return sorted(w for w in (found[0] if found else []) if w and not w[0].isspace() and not w[-1].isspace())
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id",

@@ -37,10 +37,12 @@ def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
     sketches = words.groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch"))
     # Grouped, since a partition without any sketch would fail to merge in a plain aggregate.
-    top = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, "
-                              f"{TRACKED_WORDS}), {FREQUENT_WORDS})").alias("top"))
+    merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS})")
+    top = sketches.groupBy(F.lit("all").alias("part")).agg(merged.alias("sketch")).select(
+        F.expr(f"approx_top_k_estimate(sketch, {FREQUENT_WORDS})").alias("top"))
     found = top.select("top.item").first()
-    return sorted(w for w in (found[0] if found else []) if w and not w[0].isspace() and not w[-1].isspace())
+    return sorted(w for w in (found[0] if found else [])
+                  if w and not w[0].isspace() and not w[-1].isspace())
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id",

@@ -1,10 +1,9 @@
 """Keyed tables kept as a compacted base plus one delta per change.
 
 Every change (a streaming micro-batch or a run of a batch job) publishes only
-the rows it changes, as a delta named by its number, so a change costs in
-proportion to its size, not to the size of the table.  Every
-``compact_every`` changes the table is written out whole as a new base, which
-bounds how many deltas a reader merges.  Rows carry an order value; a reader
+the rows it changes, as a delta named by its number.  Every ``compact_every``
+changes the whole table is written out as a new base, which bounds how many
+deltas a reader merges but costs in proportion to the table.  Rows carry an order value; a reader
 keeps, per key, the row with the largest one, so merging is order-free and a
 replayed change changes nothing.
 """

@@ -3,8 +3,8 @@
 Every job takes the locations of its inputs and an ``output_root``.  Tables a
 job changes (reports, profiles, the photo store) live under ``output_root`` as
 changing tables: the first run starts from the given input table, and each run
-publishes only its puts and deletes as the next delta (with a compacted base
-now and then), so a run never rewrites the rows it does not change.  Later
+publishes only its puts and deletes as the next delta (older deltas are merged
+with each other), so a run never rewrites the rows that no run changed.  Later
 runs start from the current table, so a rerun on the same input changes
 nothing.  Per-run results (outcomes, quarantine, published views) are
 versioned tables.  Everything is published only when completely written.

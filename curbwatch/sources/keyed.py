@@ -1,11 +1,12 @@
-"""Keyed tables kept as a compacted base plus one delta per change.
+"""Keyed tables kept as the table they start from plus the changes made since.
 
 Every change (a streaming micro-batch or a run of a batch job) publishes only
-the rows it changes, as a delta named by its number.  Every ``compact_every``
-changes the whole table is written out as a new base, which bounds how many
-deltas a reader merges but costs in proportion to the table.  Rows carry an order value; a reader
-keeps, per key, the row with the largest one, so merging is order-free and a
-replayed change changes nothing.
+the rows it changes, as a delta named by its number.  Every ``MERGE_EVERY``
+deltas are merged into one version, every ``MERGE_EVERY`` of those into a larger
+one, and so on.  A reader therefore opens few versions however many changes
+there were, a changed row is rewritten once per level, and the starting table
+never.  Rows carry an order value; a reader keeps, per key, the row with the
+largest one, so merging is order-free and a replayed change changes nothing.
 """
 
 from __future__ import annotations
@@ -15,113 +16,106 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.sources import versioned
+from curbwatch.sources import files, versioned
 from curbwatch.sources.schemas import TABLES
 from curbwatch.sources.tables import read_path
 
-COMPACT_EVERY = 16
+MERGE_EVERY = 16  # at least 2
+MERGED = "merged-"  # folders of merged versions, followed by the number of changes in each
 
 
 class KeyedState:
-    """A view kept as ``base`` versions and ``deltas`` versions under ``root``.
+    """A view kept as the versions under ``root``, over the rows it starts from.
 
     ``key`` names the column (or columns) identifying a row; ``order_column``
     orders competing rows of one key.  Rows a batch publishes must carry the
     largest order value their key has reached so far.
     """
 
-    def __init__(self, root: str, key: str | list[str] = "id", order_column: str = "key",
-                 compact_every: int | None = None):
+    def __init__(self, root: str, key: str | list[str] = "id", order_column: str = "key"):
         self.root = root.rstrip("/")
         self.keys = [key] if isinstance(key, str) else list(key)
         self.order_column = order_column
-        self._compact_every = compact_every
-
-    @property
-    def compact_every(self) -> int:
-        return self._compact_every or COMPACT_EVERY
-
-    @property
-    def base_root(self) -> str:
-        return f"{self.root}/base"
 
     @property
     def deltas_root(self) -> str:
         return f"{self.root}/deltas"
 
-    def _base(self, spark: SparkSession, upto: int | None):
-        below = None if upto is None else upto + 1
-        path = versioned.latest_path(spark, self.base_root, below=below)
-        if path is None:
-            return None, -1
-        number = int(path.rsplit("/", 1)[1][1:].split(".")[0])
-        return spark.read.parquet(path), number
-
-    def _deltas(self, spark: SparkSession, after: int, upto: int | None) -> list[str]:
-        chosen = []
-        for path in versioned.published_paths(spark, self.deltas_root):
-            number = int(path.rsplit("/", 1)[1][1:].split(".")[0])
-            if number > after and (upto is None or number <= upto):
-                chosen.append(path)
-        return chosen
-
-    def log(self, spark: SparkSession, initial: Callable[[], DataFrame] | None,
-            upto: int | None = None) -> DataFrame | None:
+    def versions(self, spark: SparkSession, upto: int | None = None, first: int = 0) -> list[str]:
+        """The fewest published versions that hold the changes ``first`` to ``upto``.
+
+        A version that merges ``span`` changes is named by the last of them, and
+        ends where a multiple of ``span`` changes is complete.
+        """
+        names = files.list_dir_names(spark, self.root)
+        spans = sorted((int(n.removeprefix(MERGED)) for n in names if n.startswith(MERGED)),
+                       reverse=True)
+        chosen: dict[int, dict[int, str]] = {}
+        for span in [*spans, 1]:
+            def needed(last: int) -> bool:
+                return (last - span + 1 >= first and (upto is None or last <= upto)
+                        and not any(last // s * s + s - 1 in held for s, held in chosen.items()))
+
+            folder = self.deltas_root if span == 1 else f"{self.root}/{MERGED}{span}"
+            found = versioned.published(spark, folder, needed)
+            chosen[span] = found
+        return [path for held in chosen.values() for path in held.values()]
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """The row with the largest order value of each key."""
+        payload = [c for c in changes.columns if c not in self.keys]
+        return (changes.groupBy(*self.keys)
+                .agg(F.max_by(F.struct(*payload), F.col(self.order_column)).alias("__w"))
+                .select(*self.keys, *[F.col(f"__w.{c}").alias(c) for c in payload]))
+
+    def log(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
         """Every published row as of batch ``upto``, for tables where each key is
         published once (append-only logs); no merging needed."""
-        base, number = self._base(spark, upto)
-        if base is None and initial is not None:
-            base = initial()
-        paths = self._deltas(spark, number, upto)
-        deltas = spark.read.parquet(*paths) if paths else None
-        if base is None:
-            return deltas
-        return base if deltas is None else base.unionByName(deltas)
+        paths = self.versions(spark, upto)
+        return spark.read.parquet(*paths) if paths else None
 
     def rows(self, spark: SparkSession, initial: Callable[[], DataFrame] | None,
              upto: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
         """Winning row per key as of batch ``upto`` (all batches by default).
 
-        Rows come from the streaming aggregation that keeps the largest ``key``
-        per id, so the newest delta row of an id always wins over the base and
-        older deltas.  The base is therefore never shuffled: it loses the ids the
-        deltas hold (an anti join against their few keys) and gains the newest
-        delta rows.  ``only`` restricts the result to the keys it lists.
+        A changed row always wins over the ``initial`` one.  The initial rows are
+        therefore never shuffled: they lose the keys that were changed (an anti
+        join against those few keys) and gain the newest changed rows.  ``only``
+        restricts the result to the keys it lists.
         """
-        base, number = self._base(spark, upto)
-        if base is None and initial is not None:
-            base = initial()
-        delta_paths = self._deltas(spark, number, upto)
+        base = None if initial is None else initial()
+        paths = self.versions(spark, upto)
         wanted = None if only is None else only.select(*self.keys).distinct()
         if base is not None and wanted is not None:
             base = base.join(wanted, self.keys, "left_semi")
-        if not delta_paths:
+        if not paths:
             return base
-        deltas = spark.read.parquet(*delta_paths)
+        changes = spark.read.parquet(*paths)
         if wanted is not None:
-            deltas = deltas.join(wanted, self.keys, "left_semi")
-        payload = [c for c in deltas.columns if c not in self.keys]
-        newest = (deltas.groupBy(*self.keys)
-                  .agg(F.max_by(F.struct(*payload), F.col(self.order_column)).alias("__w"))
-                  .select(*self.keys, *[F.col(f"__w.{c}").alias(c) for c in payload]))
+            changes = changes.join(wanted, self.keys, "left_semi")
+        newest = self._newest(changes)
         if base is None:
             return newest
         kept = base.join(newest.select(*self.keys), self.keys, "left_anti")
-        return kept.select(*self.keys, *payload).unionByName(newest)
+        return kept.select(*newest.columns).unionByName(newest)
 
     def published(self, spark: SparkSession, batch_id: int) -> bool:
         return versioned.version_path(spark, self.deltas_root, batch_id) is not None
 
-    def publish(self, spark: SparkSession, changed: DataFrame, batch_id: int,
-                initial: Callable[[], DataFrame] | None) -> None:
-        """Publish this batch's changed rows, and a new base when it is due."""
+    def publish(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
+        """Publish this batch's changed rows, and the merged versions that are due."""
         if not self.published(spark, batch_id):
             versioned.write_version(changed, self.deltas_root, batch_id)
-        _, base_number = self._base(spark, batch_id)
-        due = batch_id - base_number >= self.compact_every
-        if due and versioned.version_path(spark, self.base_root, batch_id) is None:
-            versioned.write_version(self.rows(spark, initial, upto=batch_id),
-                                    self.base_root, batch_id)
+        span = MERGE_EVERY
+        while span <= batch_id + 1:
+            # The latest complete range; also one that an interrupted run left unmerged.
+            last = (batch_id + 1) // span * span - 1
+            folder = f"{self.root}/{MERGED}{span}"
+            if versioned.version_path(spark, folder, last) is None:
+                paths = self.versions(spark, last, first=last - span + 1)
+                if paths:
+                    versioned.write_version(self._newest(spark.read.parquet(*paths)), folder, last)
+            span *= MERGE_EVERY
 
 
 RUN = "__run"
@@ -168,5 +162,5 @@ class ChangingTable:
         changes = parts[0] if parts else self._initial(spark).filter(F.lit(False))
         for part in parts[1:]:
             changes = changes.unionByName(part)
-        self.state.publish(spark, changes, run, lambda: self._initial(spark))
+        self.state.publish(spark, changes, run)
         return run

@@ -11,6 +11,7 @@ read, so a failed or running job can never expose a half-written table.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -54,14 +55,20 @@ def latest_path(spark: SparkSession, root: str, below: int | None = None) -> str
     return None
 
 
-def published_paths(spark: SparkSession, root: str) -> list[str]:
-    """One published folder per version number, oldest first."""
+def published(spark: SparkSession, root: str,
+              wanted: Callable[[int], bool] = lambda number: True) -> dict[int, str]:
+    """One published folder for each wanted version number, oldest first."""
     root = root.rstrip("/")
     chosen: dict[int, str] = {}
     for number, attempt, name in _versions(spark, root):
-        if number not in chosen and files.exists(spark, f"{root}/{name}/_SUCCESS"):
+        if number not in chosen and wanted(number) and files.exists(spark, f"{root}/{name}/_SUCCESS"):
             chosen[number] = f"{root}/{name}"
-    return [chosen[n] for n in sorted(chosen)]
+    return chosen
+
+
+def published_paths(spark: SparkSession, root: str) -> list[str]:
+    """One published folder per version number, oldest first."""
+    return list(published(spark, root).values())
 
 
 def version_path(spark: SparkSession, root: str, version: int) -> str | None:

@@ -5,11 +5,11 @@ per report id the counted event with the largest ``seq`` wins.  The streaming
 aggregation ``max_by(event, seq)`` per id keeps exactly that in the state
 store, in update mode, so each micro-batch hands ``foreachBatch`` the ids whose
 winning event may have changed.  The handler publishes those rows as the
-batch's delta of a ``KeyedState`` (a compacted base plus per-batch deltas), so
+batch's delta of a ``KeyedState`` (the stored reports plus merged deltas), so
 a batch costs in proportion to its changes; views are merged on read.
 
 State kept: one winning event per id ever seen (a DELETE is a tombstone that
-outlives any late INSERT with a smaller ``seq``), the view's base and deltas,
+outlives any late INSERT with a smaller ``seq``), the view's deltas,
 and for the leaderboard one count per reporter.
 """
 
@@ -72,7 +72,7 @@ def run_live_feed(spark: SparkSession, changes_location: str, reports_path: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        state.publish(session, batch, batch_id, lambda: snapshot_events(session, reports_path))
+        state.publish(session, batch, batch_id)
 
     return start_foreach_batch(winning_changes(changes, ops), handle, locations, "feed",
                                output_mode="update", available_now=available_now)
@@ -161,7 +161,7 @@ def run_live_leaderboard(spark: SparkSession, changes_location: str, reports_pat
                                            + F.coalesce("d", F.lit(0))).alias("total_reports"))
                        .filter(F.col("total_reports") > 0))
             versioned.write_version(updated, counts_root, batch_id)
-        state.publish(session, batch, batch_id, initial)
+        state.publish(session, batch, batch_id)
         if versioned.version_path(session, board_root, batch_id) is None:
             counts = session.read.parquet(versioned.version_path(session, counts_root, batch_id))
             board = board_from_counts(counts, read_path(session, profiles_path, "profiles"))
@@ -214,7 +214,7 @@ def run_live_map(spark: SparkSession, changes_location: str, reports_path: str,
         located = geo.reverse_geocode(batch.select("id", "latitude", "longitude"), places)
         markers = (batch.join(located.select("id", "display_address"), "id")
                    .select("id", "key", *MARKER_COLUMNS[1:], "display_address"))
-        state.publish(session, markers, batch_id, lambda: snapshot_markers(session, reports_path))
+        state.publish(session, markers, batch_id)
 
     return start_foreach_batch(winning_changes(changes, ch.MAP_OPS), handle, locations, "map",
                                output_mode="update", available_now=available_now)

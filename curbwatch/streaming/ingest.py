@@ -84,10 +84,10 @@ def run_ingest_stream(spark: SparkSession, submissions_location: str, reports_pa
                                    "public_url")])
         new = new.withColumn("candidate", F.col("latitude").isNotNull()
                              & F.col("longitude").isNotNull() & F.col("content").isNotNull())
-        state.received.publish(session, new.select(*RECEIVED_COLUMNS, key), batch_id, None)
+        state.received.publish(session, new.select(*RECEIVED_COLUMNS, key), batch_id)
 
         claimed = new.filter("candidate").select("path").distinct()
-        seen = state.received.log(session, None, upto=batch_id)
+        seen = state.received.log(session, upto=batch_id)
         rivals = (seen.filter("candidate").join(claimed, "path", "left_semi")
                   .select(*RECEIVED_COLUMNS))
         original_paths = (read_path(session, photo_objects_path, "photo_objects")
@@ -95,10 +95,10 @@ def run_ingest_stream(spark: SparkSession, submissions_location: str, reports_pa
         rows = (rivals.join(new.select("id"), "id", "left_anti")
                 .unionByName(new.select(*RECEIVED_COLUMNS)))
         outcome_rows = ingest.ingest_outcomes(_decide(rows, rivals, original_paths))
-        state.outcomes.publish(session, outcome_rows.select("*", key), batch_id, None)
+        state.outcomes.publish(session, outcome_rows.select("*", key), batch_id)
         state.quarantine.publish(
             session, outcome_rows.select("*", (~F.col("accepted")).alias("quarantined"), key),
-            batch_id, None)
+            batch_id)
 
         if not state.reports.published(session, batch_id):
             before = state.outcomes.rows(session, None, upto=batch_id - 1,
@@ -114,14 +114,12 @@ def run_ingest_stream(spark: SparkSession, submissions_location: str, reports_pa
             removed = withdrawn.select(
                 F.col("submission_id").alias("id"), key, F.lit("DELETE").alias("op"),
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in REPORTS.fields[1:]])
-            state.reports.publish(session, added.unionByName(removed), batch_id,
-                                  lambda: _stored_reports(session, reports_path))
+            state.reports.publish(session, added.unionByName(removed), batch_id)
 
         winners = (new.join(outcome_rows.filter("accepted")
                             .select(F.col("submission_id").alias("id")), "id", "left_semi")
                    .select("bucket", "path", key, F.lit("PUT").alias("op"), *PHOTO_OBJECT_COLUMNS[2:]))
-        state.photos.publish(session, winners, batch_id,
-                             lambda: _stored_photos(session, photo_objects_path))
+        state.photos.publish(session, winners, batch_id)
 
     return start_foreach_batch(firsts, handle, locations, "ingest", available_now=available_now)
 

@@ -61,10 +61,10 @@ def run_moderation_stream(spark: SparkSession, requests_location: str, reports_p
         new = batch.select(
             "request_id", report_key("report_id").alias("report_key"),
             moderation.is_authorized(F.col("requester_email"), moderator_email).alias("authorized"))
-        state.requests.publish(session, new.select("*", key), batch_id, None)
+        state.requests.publish(session, new.select("*", key), batch_id)
 
         touched = new.filter("authorized").select("report_key").distinct()
-        group = (state.requests.log(session, None, upto=batch_id).filter("authorized")
+        group = (state.requests.log(session, upto=batch_id).filter("authorized")
                  .join(touched, "report_key", "left_semi").select("request_id", "report_key"))
         firsts_per_key = group.groupBy("report_key").agg(F.min("request_id").alias("__first"))
         originals = (read_path(session, reports_path, "reports")
@@ -91,21 +91,19 @@ def run_moderation_stream(spark: SparkSession, requests_location: str, reports_p
             F.lit(None).cast("string").alias("photo_path"),
             F.lit(None).cast("boolean").alias("photo_removed"))
         changed = redecided.unionByName(refused)
-        state.outcomes.publish(session, changed.select("*", key), batch_id, None)
+        state.outcomes.publish(session, changed.select("*", key), batch_id)
 
         gone = redecided.filter(F.col("outcome") == "deleted")
         deletions = gone.select(F.col("report_key").alias("id"), key, F.lit("DELETE").alias("op"),
                                 *[F.lit(None).cast(f.dataType).alias(f.name)
                                   for f in REPORTS.fields[1:]])
-        state.reports.publish(session, deletions, batch_id,
-                              lambda: _stored_reports(session, reports_path))
+        state.reports.publish(session, deletions, batch_id)
         removals = (gone.filter(F.col("photo_path").isNotNull())
                     .select(F.lit(REPORT_PHOTOS_BUCKET).alias("bucket"),
                             F.col("photo_path").alias("path"), key, F.lit("DELETE").alias("op"),
                             *[F.lit(None).cast(f.dataType).alias(f.name)
                               for f in PHOTO_OBJECTS.fields[2:]]))
-        state.photos.publish(session, removals, batch_id,
-                             lambda: _stored_photos(session, photo_objects_path))
+        state.photos.publish(session, removals, batch_id)
 
     return start_foreach_batch(firsts, handle, locations, "moderation",
                                available_now=available_now)

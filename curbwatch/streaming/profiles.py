@@ -64,20 +64,18 @@ def run_profile_edits_stream(spark: SparkSession, edits_location: str, profiles_
             current = state.profiles.rows(session, lambda: _stored_profiles(session, profiles_path),
                                           upto=batch_id - 1, only=winners.select("user_id"))
             better = _improved(winners, current, ["user_id"]).select(*PROFILE_COLUMNS, "seq")
-            state.profiles.publish(session, better, batch_id,
-                                   lambda: _stored_profiles(session, profiles_path))
+            state.profiles.publish(session, better, batch_id)
 
         uploads = profiles.avatar_uploads(profiles.checked_rows(batch, base_url), with_seq=True)
         if not state.photos.published(session, batch_id):
             current = state.photos.rows(session, lambda: _stored_photos(session, photo_objects_path),
                                         upto=batch_id - 1, only=uploads.select("bucket", "path"))
             newer = _improved(uploads, current, ["bucket", "path"]).select(*PHOTO_OBJECT_COLUMNS, "seq")
-            state.photos.publish(session, newer, batch_id,
-                                 lambda: _stored_photos(session, photo_objects_path))
+            state.photos.publish(session, newer, batch_id)
 
         refused = profiles.quarantined_edits(checked)
         state.quarantine.publish(session, refused.select(
-            "*", F.lit(batch_id).cast("bigint").alias("key")), batch_id, None)
+            "*", F.lit(batch_id).cast("bigint").alias("key")), batch_id)
 
     return start_foreach_batch(stream, handle, locations, "profile-edits",
                                available_now=available_now)

@@ -118,15 +118,15 @@ def test_runs_publish_only_their_changes(spark, data_root, scratch):
         spark.read.parquet(table_path(src, "reports")).count() - deleted
 
 
-def test_compaction_keeps_the_table(spark, data_root, scratch, monkeypatch):
+def test_merging_versions_keeps_the_table(spark, data_root, scratch, monkeypatch):
     from curbwatch.sources import keyed
-    monkeypatch.setattr(keyed, "COMPACT_EVERY", 1)
+    monkeypatch.setattr(keyed, "MERGE_EVERY", 2)
     src = _tables(data_root)
     args = (table_path(src, "report_changes"), table_path(src, "reports"), scratch)
     jobs.run_merge_report_changes(spark, *args)
     merged = rows_of(_current(spark, scratch, "reports", src))
     jobs.run_merge_report_changes(spark, *args)
-    assert versioned.latest_path(spark, os.path.join(scratch, "reports", "base")) is not None
+    assert versioned.latest_path(spark, os.path.join(scratch, "reports", "merged-2")) is not None
     assert rows_of(_current(spark, scratch, "reports", src)) == merged
 
 

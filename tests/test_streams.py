@@ -78,10 +78,10 @@ def _twice(run, source, rest):
     finish(run())
 
 
-@pytest.mark.parametrize("compact_every", [1, 16])
-def test_live_views_equal_batch(spark, odd, compact_every, monkeypatch):
+@pytest.mark.parametrize("merge_every", [2, 16])
+def test_live_views_equal_batch(spark, odd, merge_every, monkeypatch):
     from curbwatch.sources import keyed as state
-    monkeypatch.setattr(state, "COMPACT_EVERY", compact_every)
+    monkeypatch.setattr(state, "MERGE_EVERY", merge_every)
     events = read_table(spark, odd, "report_changes")
     source, rest = _staged(spark, events, "seq", chunks=4, reverse=True)
     reports_path, profiles_path = table_path(odd, "reports"), table_path(odd, "profiles")
@@ -126,7 +126,7 @@ def test_live_views_equal_batch(spark, odd, compact_every, monkeypatch):
 
 def test_ingest_stream_equals_batch(spark, odd, monkeypatch):
     from curbwatch.sources import keyed as state
-    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(state, "MERGE_EVERY", 2)
     subs = read_table(spark, odd, "submissions")
     source, rest = _staged(spark, subs, "id", chunks=4, reverse=True)
     loc = _locations()
@@ -150,7 +150,7 @@ def test_ingest_stream_equals_batch(spark, odd, monkeypatch):
 
 def test_moderation_stream_equals_batch(spark, odd, monkeypatch):
     from curbwatch.sources import keyed as state
-    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(state, "MERGE_EVERY", 2)
     requests = read_table(spark, odd, "delete_requests")
     source, rest = _staged(spark, requests, "request_id", chunks=4, reverse=True)
     loc = _locations()
@@ -170,7 +170,7 @@ def test_moderation_stream_equals_batch(spark, odd, monkeypatch):
 
 def test_profile_stream_equals_batch(spark, odd, monkeypatch):
     from curbwatch.sources import keyed as state
-    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(state, "MERGE_EVERY", 2)
     edits = read_table(spark, odd, "profile_edits")
     source, rest = _staged(spark, edits, "seq", chunks=4, reverse=True)
     loc = _locations()

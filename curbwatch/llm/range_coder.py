@@ -17,7 +17,7 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024  # shorter blocks advance more ids at once, but each starts without contexts
 SLOTS = 256  # contexts that orders 1 and 2 each remember in a block
 SHARE_BITS = 18  # precision of order 0; also the most different ids of a batch
 MIX_BITS = 10  # precision of the weights

@@ -18,18 +18,13 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 1024  # shorter blocks advance more ids at once, but each starts without contexts
-SLOTS = 256  # contexts that orders 1 and 2 each remember in a block
+SLOTS = 128  # contexts that orders 1 and 2 each remember in a block
 SHARE_BITS = 18  # precision of order 0; also the most different ids of a batch
 MIX_BITS = 10  # precision of the weights
 SURE = 7  # highest confidence of a prediction
-# Weight of a prediction in 1/1024 by its confidence.
-WEIGHT_2 = np.array([40, 200, 400, 540, 640, 700, 740, 780])
-WEIGHT_1 = np.array([8, 30, 60, 90, 120, 140, 160, 180])
-# By the confidence of both: where the part of each prediction ends, and what order 0 keeps.
-END_2 = np.repeat(WEIGHT_2, SURE + 1) << SHARE_BITS
-END_1 = END_2 + (np.tile(WEIGHT_1, SURE + 1) << SHARE_BITS)
-REST = (1 << MIX_BITS) - (END_1 >> SHARE_BITS)
-NEXT_TRUST = np.array([*(t // 2 for t in range(SURE + 1)), *range(1, SURE + 1), SURE], np.int32)
+# Weight of a prediction in 1/1024: when it is new, and what each step of confidence adds.
+NEW_2, STEP_2 = 20, 106
+NEW_1, STEP_1 = 6, 24
 WORD, LOW_WORD = np.uint64(32), np.uint64(0xFFFFFFFF)
 TOTAL_BITS = np.uint64(SHARE_BITS + MIX_BITS)
 
@@ -50,50 +45,52 @@ class _Blocks:
     """Predictions and range coder intervals of many blocks.
 
     Ids are numbered by their place in the table of shares.  A context slot holds
-    the number it predicts and, in the lowest bits, its confidence.
+    the number it predicts and, in the lowest bits, its confidence.  The first
+    row of slots belongs to order 1, the second to order 2.
     """
 
     def __init__(self, lanes: int, shares: np.ndarray):
-        self.share = shares.astype(np.int64)
-        self.start = np.cumsum(self.share) - self.share
-        self.base = np.arange(lanes) * SLOTS
-        self.slots = np.zeros((2, lanes * SLOTS), np.int32)
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        self.share = shares.astype(np.int32)
+        self.start = np.cumsum(self.share, dtype=np.int32) - self.share
+        self.base = np.arange(2 * lanes).reshape(2, lanes) * SLOTS
+        self.slots = np.zeros(2 * lanes * SLOTS, np.int32)
+        self.context = np.zeros((2, lanes), np.uint32)
         self.low = np.zeros(lanes, np.uint64)
         self.range = np.full(lanes, 0xFFFFFFFFFFFFFFFF, np.uint64)
 
     def predict(self, n: int) -> None:
         """Look up the contexts of the first ``n`` blocks and weigh their predictions."""
-        last = self.last[:n] * 40503
-        self.at = (self.base[:n] + (last >> 4 & SLOTS - 1),
-                   self.base[:n] + (last + self.before[:n] * 30011 >> 5 & SLOTS - 1))
-        self.held = [s.take(a) for s, a in zip(self.slots, self.at)]
-        self.guess = [h >> 3 for h in self.held]
-        trust = (self.held[1] & SURE) << 3 | self.held[0] & SURE
-        self.end_2, self.end_1, self.rest = END_2.take(trust), END_1.take(trust), REST.take(trust)
+        self.at = self.base[:, :n] + (self.context[:, :n] >> 16 & SLOTS - 1)
+        self.held = self.slots.take(self.at)
+        self.guess = self.held >> 3
+        self.trust = self.held & SURE
+        weight_2 = self.trust[1] * STEP_2 + NEW_2
+        weights = self.trust[0] * STEP_1 + NEW_1 + weight_2
+        # Where the part of each prediction ends, and what order 0 keeps.
+        self.end_2, self.end_1 = weight_2 << SHARE_BITS, weights << SHARE_BITS
+        self.rest = (1 << MIX_BITS) - weights
 
     def code(self, n: int, ids: np.ndarray) -> np.ndarray:
         """Narrow the intervals to ``ids`` and learn them; returns the blocks with a word to move."""
-        start = self.start.take(ids) * self.rest + self.end_1
-        size = self.share.take(ids) * self.rest
-        right = [guess == ids for guess in self.guess]
+        place = ids.astype(np.intp)
+        start = self.start.take(place) * self.rest + self.end_1
+        size = self.share.take(place) * self.rest
+        right = self.guess == ids
         by_1, by_2 = np.flatnonzero(right[0]), np.flatnonzero(right[1])
         start[by_1] = self.end_2[by_1]
         size[by_1] = self.end_1[by_1] - start[by_1]
         start[by_2], size[by_2] = 0, self.end_2[by_2]
         low, width = self.low[:n], self.range[:n]
         unit = width >> TOTAL_BITS
-        low += start.view(np.uint64) * unit
-        np.multiply(size.view(np.uint64), unit, out=width)
-        for slots, at, held, hit in zip(self.slots, self.at, self.held, right):
-            # Right: one step surer.  Wrong: half as sure, and replaced once it is not sure at all.
-            trust = held & SURE
-            kept = held - trust + NEXT_TRUST.take(trust + (SURE + 1) * hit)
-            lost = np.flatnonzero((trust == 0) & ~hit)
-            kept[lost] = ids[lost] << 3
-            slots[at] = kept
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
+        low += start.astype(np.uint64) * unit
+        np.multiply(size.astype(np.uint64), unit, out=width)
+        # Right: one step surer.  Wrong: half as sure, and replaced once it is not sure at all.
+        surer = self.held + (self.trust < SURE)
+        wrong = np.where(self.trust == 0, ids << 3, self.held - (self.trust + 1 >> 1))
+        self.slots[self.at] = np.where(right, surer, wrong)
+        number = ids.view(np.uint32)
+        self.context[1, :n] = (self.context[0, :n] + number) * np.uint32(0x9E3779B1)
+        self.context[0, :n] = number * np.uint32(0x85EBCA6B)
         full = np.flatnonzero(width <= LOW_WORD)
         at, wide = low[full], width[full]
         # An interval across two leading words is cut off at the border.
@@ -125,8 +122,8 @@ def encode(ids: np.ndarray, names: np.ndarray, shares: np.ndarray) -> tuple[
     ids = np.ascontiguousarray(ids, np.uint32)
     sizes = _sizes(len(ids))
     lanes = len(sizes)
-    table = np.zeros(lanes * BLOCK_IDS, np.int64)
-    number = np.zeros(int(names[-1]) + 1 if len(names) else 1, np.int64)
+    table = np.zeros(lanes * BLOCK_IDS, np.int32)
+    number = np.zeros(int(names[-1]) + 1 if len(names) else 1, np.int32)
     number[names] = np.arange(len(names))
     table[:len(ids)] = number[ids]
     table = np.ascontiguousarray(table.reshape(lanes, BLOCK_IDS).T)
@@ -145,6 +142,8 @@ def encode(ids: np.ndarray, names: np.ndarray, shares: np.ndarray) -> tuple[
     for _ in range(2):
         put(np.arange(lanes))
     owner = np.concatenate(owners)
+    if lanes <= 1 << 16:
+        owner = owner.astype(np.uint16)  # sorts several times faster
     payload = np.concatenate(words)[np.argsort(owner, kind="stable")].tobytes()
     used = np.bincount(owner, minlength=lanes).astype(np.uint32)
     return payload, used, _checksums(ids, sizes)
@@ -161,14 +160,14 @@ def decode(payload: bytes, names: np.ndarray, shares: np.ndarray, used: np.ndarr
         np.uint64)
     at = np.cumsum(used, dtype=np.int64) - used
     blocks = _Blocks(lanes, shares)
-    owner = np.repeat(np.arange(len(shares)), shares)
+    owner = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
     code = (words[at] << WORD) | words[at + 1]
     at += 2
-    table = np.zeros((BLOCK_IDS, lanes), np.int64)
+    table = np.zeros((BLOCK_IDS, lanes), np.int32)
     for step in range(sizes.max(initial=0)):
         n = lanes if step < sizes[-1] else lanes - 1
         blocks.predict(n)
-        place = ((code[:n] - blocks.low[:n]) // (blocks.range[:n] >> TOTAL_BITS)).view(np.int64)
+        place = ((code[:n] - blocks.low[:n]) // (blocks.range[:n] >> TOTAL_BITS)).astype(np.int32)
         share = np.clip((place - blocks.end_1) // blocks.rest, 0, (1 << SHARE_BITS) - 1)
         ids = np.where(place < blocks.end_1, blocks.guess[0], owner[share])
         ids = np.where(place < blocks.end_2, blocks.guess[1], ids)

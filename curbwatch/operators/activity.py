@@ -45,6 +45,8 @@ def repeat_offender_plates(reports: DataFrame, min_days: int = 2,
 
     Per plate: days, reports, distinct reporters, distinct 0.01-degree cells and
     first and last report time.  Reports without a plate or a time are skipped.
+    Repeated combinations are counted together first, since counting several
+    columns' distinct values copies each row once per column.
     """
     plated = (reports.filter(F.nullif(F.col("license_plate"), F.lit("")).isNotNull()
                              & F.col("created_at").isNotNull())
@@ -52,13 +54,16 @@ def repeat_offender_plates(reports: DataFrame, min_days: int = 2,
                       F.to_date(labels.local_time("created_at", zone)).alias("day"),
                       F.floor(F.col("latitude") * 100).cast("bigint").alias("cell_lat"),
                       F.floor(F.col("longitude") * 100).cast("bigint").alias("cell_lon")))
-    per_plate = plated.groupBy("license_plate").agg(
+    combinations = plated.groupBy("license_plate", "user_id", "day", "cell_lat", "cell_lon").agg(
+        F.count(F.lit(1)).alias("n"), F.min("created_at").alias("first_seen"),
+        F.max("created_at").alias("last_seen"))
+    per_plate = combinations.groupBy("license_plate").agg(
         F.countDistinct("day").alias("days"),
-        F.count(F.lit(1)).alias("reports"),
+        F.sum("n").alias("reports"),
         F.countDistinct("user_id").alias("reporters"),
         F.countDistinct("cell_lat", "cell_lon").alias("cells"),
-        F.min("created_at").alias("first_seen"),
-        F.max("created_at").alias("last_seen"))
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"))
     return per_plate.filter(F.col("days") >= min_days)
 
 

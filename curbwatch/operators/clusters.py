@@ -48,7 +48,9 @@ def hotspot_clusters(reports: DataFrame, cell_deg: float = CELL_DEG,
         .select("src", F.col("cell").alias("dst")))
     self_edges = dense.select(F.col("cell").alias("src"), F.col("cell").alias("dst"))
     components = connected_components(neighbours.unionByName(self_edges))
-    members = dense.join(components, dense.cell == components.node).select("cy", "cx", "component")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cells"))
+    members = (dense.join(components, dense.cell == components.node).join(sizes, "component")
+               .select("cy", "cx", "component", "cells"))
     # Pre-aggregate per cell and reporter before joining, so a crowded cell
     # arrives as one row per reporter rather than one row per report.
     per_user = (located.groupBy("cy", "cx", "user_id")
@@ -60,7 +62,7 @@ def hotspot_clusters(reports: DataFrame, cell_deg: float = CELL_DEG,
                 .cast("string") for i in (1, 2))
     return (per_user.join(members, ["cy", "cx"])
             .groupBy(F.concat_ws(":", row, col).alias("cluster_id"))
-            .agg(F.countDistinct("cy", "cx").alias("cells"),
+            .agg(F.max("cells").alias("cells"),
                  F.sum("n").alias("reports"),
                  F.countDistinct("user_id").alias("reporters"),
                  (F.sum("sum_lat") / F.sum("n")).alias("centre_latitude"),

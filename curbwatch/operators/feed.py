@@ -82,16 +82,6 @@ def newest_first(feed: DataFrame, columns: list[str] | None = None) -> DataFrame
     return number_rows(chosen, newest_first_order(), "position")
 
 
-def add_to_feed(feed: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Put new rows on top of the feed without removing duplicates."""
-    return feed.unionByName(new_rows.select(*feed.columns))
-
-
-def remove_from_feed(feed: DataFrame, ids: DataFrame) -> DataFrame:
-    """Drop every feed row whose id is named in ``ids``; unknown ids do nothing."""
-    return feed.join(ids.select("id").distinct(), "id", "left_anti").select(*feed.columns)
-
-
 def display_defaults(feed: DataFrame) -> DataFrame:
     """Fallback author name and visibility flags of avatar, description and plate."""
     return feed.select(
@@ -108,9 +98,13 @@ def report_count(reports: DataFrame) -> DataFrame:
 
 
 def published_feed(reports: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The home feed as shown: author defaults, labels and newest-first position."""
-    feed = report_feed(reports, profiles)
-    shown = feed.select(
+    """The home feed as shown: author defaults, labels and newest-first position.
+
+    Reports are numbered before they meet their authors, so sorting neither
+    carries nor computes what the author and the labels add.
+    """
+    feed = newest_first(reports).join(authors(profiles), "user_id", "left")
+    return feed.select(
         "id", "user_id",
         labels.display_name("username", labels.UNKNOWN_AUTHOR).alias("display_name"),
         nz("profile_photo_url").alias("profile_photo_url"),
@@ -119,8 +113,7 @@ def published_feed(reports: DataFrame, profiles: DataFrame) -> DataFrame:
         "photo_url", "status",
         labels.coordinate_label("latitude", "longitude").alias("coordinate_label"),
         labels.time_label("created_at").alias("created_label"),
-        "created_at")
-    return newest_first(shown).drop("created_at")
+        "position")
 
 
 def time_labels(reports: DataFrame) -> DataFrame:

@@ -58,12 +58,13 @@ def decision_rows(submissions: DataFrame) -> DataFrame:
 
 
 def photo_bytes(submissions: DataFrame) -> DataFrame:
-    """``id, content`` once per submission id with bytes.
+    """``id, content`` once per submission id with bytes and a location.
 
-    Retried copies collapse in the map-side partial aggregation, so each
+    Photos without a location are never stored, so their bytes stay where they are.  Retried copies collapse in the map-side partial aggregation, so each
     photo's bytes cross the network once.
     """
-    return (submissions.filter(F.col("content").isNotNull())
+    return (submissions.filter(F.col("content").isNotNull() & F.col("latitude").isNotNull()
+                               & F.col("longitude").isNotNull())
             .groupBy("id").agg(F.first("content").alias("content")))
 
 
@@ -137,10 +138,28 @@ def new_photo_objects(classified: DataFrame, submissions: DataFrame) -> DataFram
 
 def store_report_photos(photo_objects: DataFrame, submissions: DataFrame,
                         base_url: str = DEFAULT_PUBLIC_BASE) -> DataFrame:
-    """Every stored object ('kept'), each candidate photo stored under a new path
-    ('stored'), and every other candidate ('conflict').  kept plus stored rows
-    are the next photo store: an existing path is never overwritten.  Outcomes
-    are decided on narrow rows; bytes join once, by submission id."""
+    """Every stored object ('kept') and the outcome of every candidate photo.
+
+    kept plus stored rows are the next photo store.
+    """
+    return kept_photos(photo_objects).unionByName(
+        candidate_photos(photo_objects, submissions, base_url))
+
+
+def kept_photos(photo_objects: DataFrame) -> DataFrame:
+    """The objects of a photo store, which no submission replaces."""
+    return photo_objects.select(*PHOTO_OBJECT_COLUMNS,
+                                F.lit(None).cast("string").alias("submission_id"),
+                                F.lit("kept").alias("outcome"))
+
+
+def candidate_photos(photo_objects: DataFrame, submissions: DataFrame,
+                     base_url: str = DEFAULT_PUBLIC_BASE) -> DataFrame:
+    """Each candidate photo that gets a new path ('stored'), and the others ('conflict').
+
+    An existing path is never overwritten.  Outcomes are decided on narrow rows;
+    bytes join once, by submission id.
+    """
     m = manifest_columns(base_url)
     candidates = (decision_rows(submissions)
                   .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
@@ -156,12 +175,8 @@ def store_report_photos(photo_objects: DataFrame, submissions: DataFrame,
     outcome = F.when(F.col("__stored").isNull() & (F.col("submission_id") == F.col("__first")),
                      F.lit("stored")).otherwise(F.lit("conflict"))
     bytes_by_id = photo_bytes(submissions).withColumnRenamed("id", "submission_id")
-    new = (decided.withColumn("outcome", outcome).join(bytes_by_id, "submission_id")
-           .select(*PHOTO_OBJECT_COLUMNS, "submission_id", "outcome"))
-    kept = photo_objects.select(*PHOTO_OBJECT_COLUMNS,
-                                F.lit(None).cast("string").alias("submission_id"),
-                                F.lit("kept").alias("outcome"))
-    return kept.unionByName(new)
+    return (decided.withColumn("outcome", outcome).join(bytes_by_id, "submission_id")
+            .select(*PHOTO_OBJECT_COLUMNS, "submission_id", "outcome"))
 
 
 def append_reports(reports: DataFrame, new_rows: DataFrame) -> DataFrame:

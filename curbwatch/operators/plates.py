@@ -68,7 +68,8 @@ def duplicate_report_groups(reports: DataFrame,
     apart.  Returns ``id, group_id, group_size`` for reports in groups of two or
     more; ``group_id`` is the smallest id of the group.
 
-    Links are found without emitting every pair of a crowded spot:
+    Most reports are the only one of their plate at the time; they are dropped
+    first.  Links are found without emitting every pair of a crowded spot:
 
     * A small cell (about ``distance_m / 2`` square, so its diagonal is in
       range) crossed with a time slot of ``minutes`` holds reports that are all
@@ -98,6 +99,12 @@ def duplicate_report_groups(reports: DataFrame,
             .withColumn("band", grid.band(F.col("latitude")))
             .withColumn("cells", grid.cells_in_band(F.col("band")))
             .withColumn("cell", Grid.cell(F.col("longitude"), F.col("cells"))))
+    # Linked reports lie in the same or in adjacent time slots of their plate.
+    per_slot = base.groupBy("license_plate", "slot").agg(F.count(F.lit(1)).alias("n"))
+    around = F.explode(F.array(F.col("slot") - 1, F.col("slot"), F.col("slot") + 1))
+    accompanied = (per_slot.select("license_plate", around.alias("slot"), "n")
+                   .groupBy("license_plate", "slot").agg(F.sum("n").alias("n")).filter("n > 1"))
+    base = base.join(accompanied, ["license_plate", "slot"], "left_semi")
     tile = ["license_plate", "slot", "fy", "fx"]
     heads = base.groupBy(*tile).agg(F.min("id").alias("head"))
     base = base.join(heads, tile)

@@ -166,11 +166,14 @@ def ingest_submissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_store_report_photos(spark: SparkSession, submissions_path: str, photo_objects_path: str,
                             output_root: str) -> str:
-    """Store candidate photos under new paths only; record each candidate's outcome."""
+    """Store candidate photos under new paths only; record each candidate's outcome.
+
+    Photos that are stored already are neither read for their bytes nor written.
+    """
     out = Output(output_root)
     photos = out.table("photo_objects", photo_objects_path)
-    decided = ingest.store_report_photos(photos.current(spark),
-                                         read_path(spark, submissions_path, "submissions"))
+    decided = ingest.candidate_photos(photos.current(spark),
+                                      read_path(spark, submissions_path, "submissions"))
     outcomes_path = out.publish(decided, "photo_outcomes")
     written = spark.read.parquet(outcomes_path)
     photos.apply(spark, puts=written.filter(F.col("outcome") == "stored"))
@@ -178,10 +181,12 @@ def run_store_report_photos(spark: SparkSession, submissions_path: str, photo_ob
 
 
 def store_report_photos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the job into a fresh output folder; return the photos kept and every outcome."""
     out = _fresh(spark, "store-photos")
-    run_store_report_photos(spark, table_path(tables_dir, "submissions"),
-                            table_path(tables_dir, "photo_objects"), out.root)
-    return out.read(spark, "photo_outcomes")
+    objects = table_path(tables_dir, "photo_objects")
+    kept = ingest.kept_photos(out.table("photo_objects", objects).current(spark))
+    run_store_report_photos(spark, table_path(tables_dir, "submissions"), objects, out.root)
+    return kept.unionByName(out.read(spark, "photo_outcomes"))
 
 
 def run_append_reports(spark: SparkSession, changes_path: str, reports_path: str,

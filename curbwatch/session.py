@@ -14,12 +14,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC instants and adaptive execution.
+# Settings every job relies on: UTC instants and adaptive execution.  Checkpoint
+# files are removed once no result can need them.
 ESSENTIAL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Local runs (one machine, tests): few shuffle partitions and no web UI.

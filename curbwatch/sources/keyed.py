@@ -102,10 +102,13 @@ class KeyedState:
     def published(self, spark: SparkSession, batch_id: int) -> bool:
         return versioned.version_path(spark, self.deltas_root, batch_id) is not None
 
-    def publish(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
-        """Publish this batch's changed rows, and the merged versions that are due."""
-        if not self.published(spark, batch_id):
-            versioned.write_version(changed, self.deltas_root, batch_id)
+    def publish(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Publish this batch's changed rows, and the merged versions that are due.
+
+        Returns the published rows as stored, so that further steps do not compute
+        them again.
+        """
+        stored = versioned.write_version(changed, self.deltas_root, batch_id)
         span = MERGE_EVERY
         while span <= batch_id + 1:
             # The latest complete range; also one that an interrupted run left unmerged.
@@ -116,6 +119,7 @@ class KeyedState:
                 if paths:
                     versioned.write_version(self._newest(spark.read.parquet(*paths)), folder, last)
             span *= MERGE_EVERY
+        return spark.read.parquet(stored)
 
 
 RUN = "__run"

@@ -149,19 +149,19 @@ def run_live_leaderboard(spark: SparkSession, changes_location: str, reports_pat
         def initial() -> DataFrame:
             return snapshot_events(session, reports_path)
 
+        winners = state.publish(session, batch, batch_id)
         if versioned.version_path(session, counts_root, batch_id) is None:
-            previous = state.rows(session, initial, upto=batch_id - 1, only=batch.select("id"))
+            previous = state.rows(session, initial, upto=batch_id - 1, only=winners.select("id"))
             counts = versioned.read_latest(session, counts_root, COUNTS_SCHEMA, below=batch_id)
             if counts is None:
                 counts = (read_path(session, reports_path, "reports").groupBy("user_id")
                           .agg(F.count(F.lit(1)).alias("total_reports")))
-            delta = count_changes(previous, batch)
+            delta = count_changes(previous, winners)
             updated = (counts.join(delta, "user_id", "full")
                        .select("user_id", (F.coalesce("total_reports", F.lit(0))
                                            + F.coalesce("d", F.lit(0))).alias("total_reports"))
                        .filter(F.col("total_reports") > 0))
             versioned.write_version(updated, counts_root, batch_id)
-        state.publish(session, batch, batch_id)
         if versioned.version_path(session, board_root, batch_id) is None:
             counts = session.read.parquet(versioned.version_path(session, counts_root, batch_id))
             board = board_from_counts(counts, read_path(session, profiles_path, "profiles"))

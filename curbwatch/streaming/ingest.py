@@ -79,12 +79,13 @@ def run_ingest_stream(spark: SparkSession, submissions_location: str, reports_pa
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         key = F.lit(batch_id).cast("bigint").alias("key")
-        new = batch.select("*", *[manifest[k].alias(k) for k in
+        arrived = batch.select("*", *[manifest[k].alias(k) for k in
                                   ("bucket", "path", "content_type", "cache_control",
                                    "public_url")])
-        new = new.withColumn("candidate", F.col("latitude").isNotNull()
+        arrived = arrived.withColumn("candidate", F.col("latitude").isNotNull()
                              & F.col("longitude").isNotNull() & F.col("content").isNotNull())
-        state.received.publish(session, new.select(*RECEIVED_COLUMNS, key), batch_id)
+        # Decisions read what was just stored; only accepted photos go back to the batch.
+        new = state.received.publish(session, arrived.select(*RECEIVED_COLUMNS, key), batch_id)
 
         claimed = new.filter("candidate").select("path").distinct()
         seen = state.received.log(session, upto=batch_id)
@@ -94,8 +95,9 @@ def run_ingest_stream(spark: SparkSession, submissions_location: str, reports_pa
                           .filter(F.col("bucket") == REPORT_PHOTOS_BUCKET).select("path"))
         rows = (rivals.join(new.select("id"), "id", "left_anti")
                 .unionByName(new.select(*RECEIVED_COLUMNS)))
-        outcome_rows = ingest.ingest_outcomes(_decide(rows, rivals, original_paths))
-        state.outcomes.publish(session, outcome_rows.select("*", key), batch_id)
+        decided = ingest.ingest_outcomes(_decide(rows, rivals, original_paths))
+        outcome_rows = state.outcomes.publish(
+            session, decided.select("*", key), batch_id).drop("key")
         state.quarantine.publish(
             session, outcome_rows.select("*", (~F.col("accepted")).alias("quarantined"), key),
             batch_id)
@@ -116,7 +118,7 @@ def run_ingest_stream(spark: SparkSession, submissions_location: str, reports_pa
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in REPORTS.fields[1:]])
             state.reports.publish(session, added.unionByName(removed), batch_id)
 
-        winners = (new.join(outcome_rows.filter("accepted")
+        winners = (arrived.filter("candidate").join(outcome_rows.filter("accepted")
                             .select(F.col("submission_id").alias("id")), "id", "left_semi")
                    .select("bucket", "path", key, F.lit("PUT").alias("op"), *PHOTO_OBJECT_COLUMNS[2:]))
         state.photos.publish(session, winners, batch_id)

@@ -58,10 +58,10 @@ def run_moderation_stream(spark: SparkSession, requests_location: str, reports_p
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         key = F.lit(batch_id).cast("bigint").alias("key")
-        new = batch.select(
+        arrived = batch.select(
             "request_id", report_key("report_id").alias("report_key"),
             moderation.is_authorized(F.col("requester_email"), moderator_email).alias("authorized"))
-        state.requests.publish(session, new.select("*", key), batch_id)
+        new = state.requests.publish(session, arrived.select("*", key), batch_id)
 
         touched = new.filter("authorized").select("report_key").distinct()
         group = (state.requests.log(session, upto=batch_id).filter("authorized")
@@ -90,10 +90,10 @@ def run_moderation_stream(spark: SparkSession, requests_location: str, reports_p
             "request_id", "report_key", F.lit("unauthorized").alias("outcome"),
             F.lit(None).cast("string").alias("photo_path"),
             F.lit(None).cast("boolean").alias("photo_removed"))
-        changed = redecided.unionByName(refused)
-        state.outcomes.publish(session, changed.select("*", key), batch_id)
+        changed = state.outcomes.publish(
+            session, redecided.unionByName(refused).select("*", key), batch_id).drop("key")
 
-        gone = redecided.filter(F.col("outcome") == "deleted")
+        gone = changed.filter(F.col("outcome") == "deleted")
         deletions = gone.select(F.col("report_key").alias("id"), key, F.lit("DELETE").alias("op"),
                                 *[F.lit(None).cast(f.dataType).alias(f.name)
                                   for f in REPORTS.fields[1:]])

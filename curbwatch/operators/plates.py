@@ -12,6 +12,7 @@ from curbwatch.functions.geo import EARTH_RADIUS_M, haversine_m
 from curbwatch.functions.text import nz
 from curbwatch.operators.components import connected_components
 from curbwatch.operators.geo import Grid
+from curbwatch.session import shared_dir
 
 TOP_PLATES = 10
 # Relative standard deviation of the HyperLogLog++ distinct estimate.
@@ -104,7 +105,9 @@ def duplicate_report_groups(reports: DataFrame,
     around = F.explode(F.array(F.col("slot") - 1, F.col("slot"), F.col("slot") + 1))
     accompanied = (per_slot.select("license_plate", around.alias("slot"), "n")
                    .groupBy("license_plate", "slot").agg(F.sum("n").alias("n")).filter("n > 1"))
-    base = base.join(accompanied, ["license_plate", "slot"], "left_semi")
+    # The few reports left are read several times below.
+    shared_dir(reports.sparkSession)
+    base = base.join(accompanied, ["license_plate", "slot"], "left_semi").checkpoint()
     tile = ["license_plate", "slot", "fy", "fx"]
     heads = base.groupBy(*tile).agg(F.min("id").alias("head"))
     base = base.join(heads, tile)

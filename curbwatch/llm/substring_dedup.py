@@ -1,14 +1,17 @@
 """Remove passages that other documents already hold.
 
-A gear rolling hash over the last 16 bytes cuts every text into chunks wherever
-the hash falls below a threshold.  Cuts depend on nearby text only, so a passage
-is cut alike wherever it stands, and text inserted before it moves no cut inside
-it.  Chunks with equal digests are copies; the one in the smallest document id
-stays, the others are removed where they form a run of at least ``MIN_RUN``
-bytes.  Short phrases and boilerplate lines that recur by chance stay.
-
-Within a batch, only the first document with a digest is sent to be compared;
-later ones are known copies.  A chunk that a third of all documents share
+Windows of ``MIN_RUN`` bytes are compared as wholes: bytes are removed only where
+such a window stands, byte for byte, in a document with a smaller id.  Phrases and
+boilerplate lines shorter than that stay, however many of them follow each other.
+
+Windows begin where a rolling hash over 16 bytes is lowest among ``SPACING``
+neighbouring places, and at both ends of a text.  These places depend on nearby
+text only, so a passage has the same windows wherever it stands, and every shared
+passage of ``MIN_RUN + SPACING - 1`` bytes or more has at least one.  Up to
+``SPACING - 1`` bytes and a part of a word can stay at each end of a passage.
+
+Within a batch, only the first document with a window is sent to be compared;
+later ones are known copies.  A window that a third of all documents share
 therefore costs one row per batch.
 """
 
@@ -20,68 +23,65 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
-GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256).astype(np.uint16)
-MEAN_CHUNK = 20  # bytes between cuts on average, before close cuts are dropped
-MIN_CHUNK = 8  # a cut this close behind another is dropped
-MAX_CHUNK = 4096
-MIN_RUN = 150  # bytes of consecutive copied chunks worth removing
+GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256).astype(np.uint32)
+HASHED = 16  # bytes under the rolling hash
+SPACING = 32  # windows begin at most this many bytes apart
+MIN_RUN = 150  # bytes in a row that another document must hold
+_PLACES_AT_ONCE = 1 << 20
 
 
-def _char_start(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """True where a position begins a UTF-8 character."""
-    return (data[at] & 0xC0) != 0x80
-
-
-def chunk_starts(text: bytes) -> np.ndarray:
-    """Byte offsets where the chunks of a UTF-8 text begin; none for an empty text."""
-    data = np.frombuffer(text, np.uint8)
-    if not len(data):
+def window_starts(text: bytes, size: int = MIN_RUN) -> np.ndarray:
+    """Byte offsets where the compared windows of a UTF-8 text begin; none if it is shorter."""
+    places = len(text) - size + 1
+    if places <= 0:
         return np.empty(0, np.int64)
-    rolled = GEAR[data]
-    # Sum of the last 16 gear values, each doubled once per later byte, by doubling the width.
-    for width in (1, 2, 4, 8):
-        longer = rolled.copy()
-        longer[width:] += rolled[:-width] << width
-        rolled = longer
-    cuts = np.flatnonzero(rolled[:-1] < (1 << 16) // MEAN_CHUNK) + 1
-    cuts = cuts[_char_start(data, cuts)]
-    if len(cuts):
-        cuts = cuts[np.diff(cuts, prepend=-MIN_CHUNK) >= MIN_CHUNK]
-    starts = np.concatenate([[0], cuts])
-    sizes = np.diff(np.append(starts, len(data)))
-    if sizes.max() > MAX_CHUNK:
-        starts = np.concatenate([np.arange(a, a + n, MAX_CHUNK) for a, n in
-                                 zip(starts.tolist(), sizes.tolist())])
-        starts = starts[(starts == 0) | _char_start(data, starts)]
-    return starts
-
-
-def copied_spans(text: bytes, copied: np.ndarray, min_run: int = MIN_RUN) -> list[tuple[int, int]]:
-    """Byte spans covered by long runs of copied chunks, shrunk to whole words.
-
-    ``copied`` holds the starts of chunks that are copies; equal chunks elsewhere
-    in the text are copies too.
+    data = np.frombuffer(text + bytes(HASHED), np.uint8)[:places + HASHED - 1]
+    chosen = np.zeros(places, bool)
+    chosen[[0, -1]] = True
+    for at in range(0, places, _PLACES_AT_ONCE):
+        rolled = GEAR[data[at:at + _PLACES_AT_ONCE + SPACING + HASHED - 2]]
+        for width in (1, 2, 4, 8):
+            rolled = (rolled[:-width] << width) + rolled[width:]
+        # The place in the lower half tells equal hashes apart and names the lowest one.
+        lowest = rolled.astype(np.uint64) << 32 | np.arange(at, at + len(rolled), dtype=np.uint64)
+        for width in (1, 2, 4, 8, 16):
+            lowest = (np.minimum(lowest[:-width], lowest[width:]) if len(lowest) > width
+                      else lowest.min(keepdims=True))
+        chosen[lowest.astype(np.uint32)] = True
+    return np.flatnonzero(chosen)
+
+
+def _digests(text: bytes, starts: np.ndarray, size: int) -> np.ndarray:
+    return np.frombuffer(b"".join([xxh3_64_digest(text[a:a + size]) for a in starts.tolist()]), np.int64)
+
+
+def copied_spans(text: bytes, copied: np.ndarray, size: int = MIN_RUN) -> list[tuple[int, int]]:
+    """Byte spans covered by copied windows, shrunk to whole words.
+
+    ``copied`` holds the digests of windows that are copies.
     """
-    starts = chunk_starts(text)
-    ends = np.append(starts[1:], len(text))
-    chunks = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-    known = {chunks[i] for i in np.flatnonzero(np.isin(starts, copied)).tolist()}
-    flag = np.array([False, *[c in known for c in chunks], False])
-    edges = np.flatnonzero(flag[1:] != flag[:-1]).reshape(-1, 2)
+    starts = window_starts(text, size)
+    starts = starts[np.isin(_digests(text, starts, size), copied)]
+    if not len(starts):
+        return []
+    apart = np.flatnonzero(np.diff(starts) > size) + 1
     spans = []
-    for first, last in edges.tolist():
-        a, b = int(starts[first]), int(ends[last - 1])
-        if b - a < min_run:
-            continue
+    for run in np.split(starts, apart):
+        a, b = int(run[0]), int(run[-1]) + size
         if a and not text[a - 1:a].isspace():
             inner = min((p for p in (text.find(c, a, b) for c in (b" ", b"\n")) if p >= 0), default=-1)
-            a = inner + 1 if 0 <= inner - a < MIN_RUN // 3 else a
+            a = inner + 1 if 0 <= inner - a < size // 3 else a
         if b < len(text) and not text[b:b + 1].isspace():
             inner = max(text.rfind(b" ", a, b), text.rfind(b"\n", a, b))
-            b = inner if 0 <= b - inner < MIN_RUN // 3 and inner > a else b
-        spans.append((a, b))
+            b = inner if 0 <= b - inner < size // 3 and inner > a else b
+        while a < b and text[a] & 0xC0 == 0x80:
+            a += 1
+        while a < b < len(text) and text[b] & 0xC0 == 0x80:
+            b -= 1
+        if a < b:
+            spans.append((a, b))
     return spans
 
 
@@ -89,41 +89,32 @@ def _bytes(texts: pa.Array) -> list[bytes]:
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
 
 
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        names = batch.column(0).to_numpy(zero_copy_only=False)
-        owners, starts, digests = [], [], []
-        for name, text in zip(names.tolist(), _bytes(batch.column(1))):
-            at = chunk_starts(text)
-            edges = [*at.tolist(), len(text)]
-            digests += [xxh3_64_intdigest(text[a:b]) for a, b in zip(edges, edges[1:])]
-            owners.append(np.full(len(at), name))
-            starts.append(at)
-        if not digests:
-            continue
-        owner, start = np.concatenate(owners), np.concatenate(starts)
-        digest = np.array(digests, np.uint64).view(np.int64)
-        order = np.lexsort((start, owner, digest))
-        owner, start, digest = owner[order], start[order], digest[order]
-        new = np.append(True, digest[1:] != digest[:-1])
-        holder = owner[np.flatnonzero(new)][np.cumsum(new) - 1]
-        again = owner != holder
-        # One row for each document with the chunk is enough.
-        once = new | np.append(True, owner[1:] != owner[:-1])
-        owner, start, digest, again = owner[once], start[once], digest[once], again[once]
-        # Known copies need no comparison; a key of their own spreads them out.
-        key = np.where(again, owner * 1_000_003 + start, digest)
-        yield pa.record_batch([pa.array(key), pa.array(owner), pa.array(start.astype(np.int32)),
-                               pa.array(again)], names=["key", "doc_id", "start", "again"])
-
-
-def copied_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, starts``: where chunks begin that a document with a smaller id holds."""
-    chunks = docs.mapInArrow(_chunk_rows, "key bigint, doc_id bigint, start int, again boolean")
-    order = Window.partitionBy("key", "again").orderBy("doc_id")
-    later = chunks.withColumn("place", F.rank().over(order)).filter(
-        F.col("again") | (F.col("place") > 1))
-    return later.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+def copied_windows(docs: DataFrame, size: int = MIN_RUN) -> DataFrame:
+    """``doc_id, digests``: the windows of each document that one with a smaller id holds."""
+    def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = _bytes(batch.column(1))
+            starts = [window_starts(text, size) for text in texts]
+            owner = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(s) for s in starts])
+            if not len(owner):
+                continue
+            digest = np.concatenate([_digests(t, s, size) for t, s in zip(texts, starts)])
+            order = np.lexsort((owner, digest))
+            owner, digest = owner[order], digest[order]
+            new = np.append(True, digest[1:] != digest[:-1])
+            holder = owner[np.flatnonzero(new)][np.cumsum(new) - 1]
+            # One row for each document with the window is enough.
+            once = new | np.append(True, owner[1:] != owner[:-1])
+            owner, digest, again = owner[once], digest[once], (owner != holder)[once]
+            # Known copies need no comparison; their own document as a second key spreads them out.
+            yield pa.record_batch([pa.array(digest), pa.array(owner), pa.array(owner, mask=~again)],
+                                  names=["digest", "doc_id", "again_in"])
+
+    windows = docs.mapInArrow(window_rows, "digest bigint, doc_id bigint, again_in bigint")
+    order = Window.partitionBy("digest", "again_in").orderBy("doc_id")
+    later = windows.withColumn("place", F.rank().over(order)).filter(
+        F.col("again_in").isNotNull() | (F.col("place") > 1))
+    return later.groupBy("doc_id").agg(F.collect_list("digest").alias("digests"))
 
 
 def remove_copied_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -133,33 +124,33 @@ def remove_copied_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     Adds ``removed_spans`` (byte offsets ``start, end`` in the old text) and
     ``removed_bytes``; columns of these names are replaced.  The document with the
     smallest id keeps a passage, and what repeats within one document only is
-    left alone.  All rows stay, even when nothing is left of their text; NULL and
-    empty texts and rows with a NULL id are returned unchanged.  Rows that share
-    an id count as one document.
+    left alone.  Only passages of at least ``min_run`` bytes count.  All rows stay,
+    even when nothing is left of their text; NULL and empty texts and rows with a
+    NULL id are returned unchanged.  Rows that share an id count as one document.
     """
     known = docs.filter(docs[doc_id].isNotNull()).select(
         docs[doc_id].cast("bigint").alias("doc_id"), docs[text].cast("string").alias("text"))
-    copies = copied_chunks(known).select(F.col("doc_id").alias("__copy_of"),
-                                         F.col("starts").alias("__starts"))
+    copies = copied_windows(known, min_run).select(F.col("doc_id").alias("__copy_of"),
+                                                  F.col("digests").alias("__digests"))
     others = [c for c in docs.columns if c not in ("removed_spans", "removed_bytes")]
     marked = docs.select(*[docs[c] for c in others]).join(
         copies, F.col(doc_id).cast("bigint") == F.col("__copy_of"), "left").drop("__copy_of")
 
     @F.pandas_udf("struct<text: string, spans: array<struct<start: int, end: int>>>")
-    def cut(texts, starts):
+    def cut(texts, digests):
         import pandas as pd
         kept, spans = [], []
-        for old, at in zip(texts, starts):
+        for old, copied in zip(texts, digests):
             data = (old or "").encode()
-            found = copied_spans(data, np.asarray(at), min_run) if at is not None else []
+            found = copied_spans(data, np.asarray(copied), min_run) if copied is not None else []
             edges = [0, *[p for span in found for p in span], len(data)]
             parts = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
             kept.append(old if not found else b"".join(parts).decode())
             spans.append([{"start": a, "end": b} for a, b in found])
         return pd.DataFrame({"text": kept, "spans": spans})
 
-    done = marked.withColumn("__cut", F.when(F.col("__starts").isNotNull(),
-                                             cut(F.col(text).cast("string"), "__starts")))
+    done = marked.withColumn("__cut", F.when(F.col("__digests").isNotNull(),
+                                             cut(F.col(text).cast("string"), "__digests")))
     spans = F.coalesce(F.col("__cut.spans"), F.array().cast("array<struct<start: int, end: int>>"))
     columns = [F.coalesce(F.col("__cut.text"), F.col(c)).alias(c) if c == text else F.col(c)
                for c in others]

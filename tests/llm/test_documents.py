@@ -122,6 +122,18 @@ def test_copied_passages_go_from_later_documents(spark):
     assert substring_dedup.remove_copied_passages(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_phrases_of_several_documents_in_a_row_stay(spark):
+    rng = random.Random(17)
+    words = prose(rng, 70).split()
+    # Made-up phrases that overlap, each in a document of its own, and a text that holds them all.
+    phrases = [" ".join(words[i:i + 16]) for i in range(0, 60, 6)]
+    assert max(map(len, phrases)) < substring_dedup.MIN_RUN
+    texts = [f"{prose(rng, 40)} {p} {prose(rng, 40)}" for p in phrases] + [
+        f"{prose(rng, 40)} {' '.join(words)} {prose(rng, 40)}"]
+    rows = substring_dedup.remove_copied_passages(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts))
+
+
 def test_classifier_learns_and_handles_missing_labels(spark):
     rng = random.Random(8)
     good = [prose(rng, 80) for _ in range(150)]

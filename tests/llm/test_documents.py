@@ -134,6 +134,20 @@ def test_phrases_of_several_documents_in_a_row_stay(spark):
     assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts))
 
 
+def test_every_copied_passage_of_51_short_words_goes(spark):
+    rng = random.Random(27)
+    # Made-up words of two to five letters.
+    passages = [" ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 5))) for _ in range(51))
+                for _ in range(400)]
+    texts = [f"{prose(rng, 30)} {p} {prose(rng, 30)}" for p in passages * 2]
+    rows = {r.doc_id: r for r in substring_dedup.remove_copied_passages(documents(spark, texts)).collect()}
+    for i, passage in enumerate(passages):
+        assert rows[i].text == texts[i]
+        (start, end), = rows[400 + i].removed_spans
+        assert texts[400 + i][start:end].strip() in passage
+        assert end - start >= len(passage) - 2 * (substring_dedup.SPACING + 5)
+
+
 def test_classifier_learns_and_handles_missing_labels(spark):
     rng = random.Random(8)
     good = [prose(rng, 80) for _ in range(150)]

@@ -11,8 +11,8 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from curbwatch.llm import (quality_classifier, quality_rules, simhash, substring_dedup, url_filter,
-                           vector_search)
+from curbwatch.llm import (quality_classifier, quality_rules, queries, simhash, substring_dedup,
+                           url_filter, vector_search)
 from tests.llm.builders import ODD_TEXTS, documents, odd_documents, prose
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -181,6 +181,23 @@ def test_url_rules_and_terms(spark):
     assert [(r.host, r.path, r.rule, r.verdict) for r in sorted(found)] == list(cases.values())
 
 
+def test_vocabulary_blocks_unwanted_hosts_and_spares_others(spark, data_root):
+    pages = queries.page_verdicts(spark, f"{data_root}/sf0.1").filter("rule IS NULL").collect()
+    unwanted = [r for r in pages if any(h in r.host for h in ("casino-win", "free-bets", "cheap-pills"))]
+    assert len(unwanted) > 50 and {r.verdict for r in unwanted} == {"block"}
+    ordinary = [r.verdict for r in pages if "-" not in r.host]
+    assert len(ordinary) > 500 and set(ordinary) == {"allow"}
+    # Made-up URLs.
+    blocked = ["http://best-betting.example/", "https://top-casinos.example/de", "http://a.example/payday-loan",
+               "http://a.example/lotto_jackpots", "http://hot.dating.example/", "http://cheapest-pill.example"]
+    allowed = ["http://a.example/free-online-courses", "http://a.example/loans/loan-rates?tracking=1",
+               "http://a.example/win-free-tickets", "http://a.example/pharmacies/free-parking",
+               "http://a.example/adults/adult-reading", "http://alphabets.example/freebie", "http://a.example/best-farm"]
+    table = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id bigint, url string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(table, [], []).collect()}
+    assert [found[i] for i in sorted(found)] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
 def test_nearest_vectors_find_nearly_all_and_rank_exactly(spark):
     rng = np.random.default_rng(9)
     vectors = rng.standard_normal((3000, 16)).astype(np.float32)

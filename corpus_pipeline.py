@@ -30,16 +30,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id.
+    """One row of each group of near copies: the one with the smallest id, NULL ids last.
 
-    Rows that repeat a document's id are copies too.  Documents without an id
-    stay, since nothing tells them apart.
+    Rows are told apart by id and text together, so different texts under one id stay.
     """
-    groups = simhash.near_duplicates(docs, shingle=4, radius=4)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.select(COLUMNS).filter("doc_id IS NOT NULL")
-    return named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(
-        docs.select(COLUMNS).filter("doc_id IS NULL"))
+    rows = docs.select(COLUMNS).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(rows, shingle=4, radius=4, doc_id="row_key").groupBy(
+        F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component_id"))
+    ids = rows.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"))
+    first = ids.join(groups, "row_key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    return rows.dropDuplicates(["row_key"]).join(
+        first.select("first.row_key"), "row_key", "left_semi").select(COLUMNS)
 
 
 def cut_copied_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -225,6 +225,16 @@ def test_nearest_vectors_find_nearly_all_and_rank_exactly(spark):
     assert vector_search.nearest_vectors(table.limit(0), lambda i: i % 50 == 0).count() == 0
 
 
+def test_one_row_of_each_near_copy_stays_whatever_its_id(spark):
+    rng = random.Random(37)
+    a, b, c, d = (prose(rng, 300) for _ in range(4))
+    rows = [(7, a), (7, b), (7, a), (9, b), (3, c), (None, c), (None, d), (None, d), (None, d.upper())]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = [(r.doc_id, r.text.lower()) for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()]
+    assert Counter(kept) == Counter([(7, a), (7, b), (3, c), (None, d)])
+
+
 def test_pipeline_keeps_clean_documents_once(spark, data_root, scratch):
     tables = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{tables}/documents.parquet")

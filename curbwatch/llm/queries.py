@@ -11,14 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.llm import (packing, piece_encoding, quality_classifier, quality_rules, simhash,
-                           substring_dedup, token_counts, token_files, url_filter, vector_search)
+from curbwatch.llm import (packing, phrases, piece_encoding, quality_classifier, quality_rules, simhash,
+                           substring_dedup, token_counts, token_files, toxicity, url_filter, vector_search)
 from curbwatch.session import new_work_dir
 from curbwatch.sources.tables import table_path
 
 BLOCKED_PAGES = [("net", "/"), ("example.com", "/de/")]
 ALLOWED_PAGES = [("example.net", "/en/"), ("org", "/fr/")]
 GOOD_SCORE = 0.7  # documents scored at least this are predicted to be good
+TOXIC_SCORE = 0.3  # documents scored at least this are predicted to be toxic
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -115,3 +116,17 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = token_counts.count_tokens(_table(spark, tables_dir, "documents"),
                                        model_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of every language."""
+    return phrases.mine_collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score and prediction for every document, and its likely toxic words."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, _table(spark, tables_dir, "labels").filter(~held_out()))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "spans")

@@ -6,76 +6,74 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_TRIES = 16  # places tried together for the children of a state
+_ROOT, _DEAD = 0, 1
+
 
 class PhraseTrie:
     """Phrases of ``size`` words each, every one behind its language.
 
     A state's children stand at ``base[state] + symbol``, and ``parent`` names the
-    state that a place belongs to.  Place 0 is the root; dead positions stay at -1.
+    state that a place belongs to.  A word is written as two symbols, the digits
+    of its number, so that children never lie far apart.  Texts that leave the
+    trie go to a dead state without children.
     """
 
     def __init__(self, languages: pa.Array, phrases: pa.Array, size: int):
-        words = pc.split_pattern(phrases, " ").flatten()
-        coded = pc.dictionary_encode(words)
-        self.size, self.words = size, coded.dictionary
-        self.languages = pc.unique(languages)
-        path = coded.indices.to_numpy(zero_copy_only=False).reshape(-1, size).astype(np.int64)
-        first = pc.index_in(languages, value_set=self.languages).to_numpy(zero_copy_only=False)
-        symbols = np.column_stack([first, path]) if len(path) else np.empty((0, size + 1), np.int64)
-        width = max(len(self.words), len(self.languages), 1)
-        self.parent = np.full(4 * width + 1024, -1, np.int32)
-        self.parent[0] = 0
+        coded = pc.dictionary_encode(pc.split_pattern(phrases, " ").flatten())
+        self.size, self.words, self.languages = size, coded.dictionary, pc.unique(languages)
+        self.digit = max(int(np.ceil(np.sqrt(len(self.words)))), len(self.languages), 1)
+        # The last symbol stands for unknown words and languages.
+        self.symbols = self.digit + 1
+        self.parent = np.full(2 * self.symbols, -1, np.int32)
         self.base = np.zeros(len(self.parent), np.int32)
-        self.free = 1
-        state = np.zeros(len(symbols), np.int64)
-        for level in range(size + 1):
-            state = self._grow(state, symbols[:, level], width)
+        self.parent[[_ROOT, _DEAD]] = _DEAD
+        self.base[_DEAD] = 2
+        self.random = np.random.default_rng(0)
+        word = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, size)
+        state = self._grow(np.zeros(len(phrases), np.int64), pc.index_in(
+            languages, value_set=self.languages).to_numpy(zero_copy_only=False))
+        for place in range(size if len(phrases) else 0):
+            state = self._grow(state, word[:, place] // self.digit)
+            state = self._grow(state, word[:, place] % self.digit)
+        # The dead state must own no place, and every state's symbols must lie inside.
+        self.parent[[_ROOT, _DEAD]] = -1
+        self._extend(len(self.parent) + self.symbols)
 
-    def _reserve(self, places: int) -> None:
-        if places > len(self.parent):
-            more = max(places, 2 * len(self.parent)) - len(self.parent)
-            self.parent = np.append(self.parent, np.full(more, -1, np.int32))
-            self.base = np.append(self.base, np.zeros(more, np.int32))
+    def _extend(self, places: int) -> None:
+        more = places - len(self.parent)
+        self.parent = np.append(self.parent, np.full(more, -1, np.int32))
+        self.base = np.append(self.base, np.zeros(more, np.int32))
 
-    def _grow(self, state: np.ndarray, symbol: np.ndarray, width: int) -> np.ndarray:
+    def _grow(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """Add a child for every different pair of state and symbol; returns each row's child."""
-        edges, row = np.unique(state * width + symbol, return_inverse=True)
-        if not len(edges):
-            return state
-        owner, code = edges // width, edges % width
-        start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+        edges, row = np.unique(state * self.symbols + symbol, return_inverse=True)
+        owner, code = edges // self.symbols, edges % self.symbols
+        start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))[:len(edges)]
         count = np.diff(np.append(start, len(owner)))
         place = np.empty(len(edges), np.int64)
-        for i in np.flatnonzero(count > 1)[np.argsort(-count[count > 1], kind="stable")].tolist():
+        # Room for all children, half of it left open so that small families soon find a place.
+        self._extend(len(self.parent) + 2 * len(edges) + self.symbols)
+        for i in np.argsort(-count, kind="stable")[:(count > 1).sum()].tolist():
             own = slice(start[i], start[i] + count[i])
             place[own] = self._settle(int(owner[start[i]]), code[own])
-        single = start[count == 1]
-        # A lone child fits wherever its place does not make the base negative.
-        self._reserve(self.free + width + 2 * len(single))
-        open_places = np.flatnonzero(self.parent[width:] < 0)[:len(single)] + width
-        while len(open_places) < len(single):
-            self._reserve(2 * len(self.parent))
-            open_places = np.flatnonzero(self.parent[width:] < 0)[:len(single)] + width
-        place[single] = open_places
-        self.base[owner[single]] = open_places - code[single]
-        self.parent[open_places] = owner[single]
+        # A lone child can stand anywhere.
+        lone = start[count == 1]
+        found = np.flatnonzero(self.parent[self.symbols:] < 0)[:len(lone)] + self.symbols
+        place[lone], self.parent[found], self.base[owner[lone]] = found, owner[lone], found - code[lone]
         return place[row]
 
     def _settle(self, state: int, codes: np.ndarray) -> np.ndarray:
         """Find a base at which all children of a state fall on open places."""
-        base = max(1, self.free - int(codes[0]))
-        tries = 0
-        while True:
-            self._reserve(base + int(codes[-1]) + 1)
-            if (self.parent[base + codes] < 0).all():
-                break
-            tries += 1
-            # Small steps first, then longer ones, so that crowded stretches are left soon.
-            base += 1 + tries // 8
+        bases = self.random.integers(2, len(self.parent) - self.symbols, _TRIES)
+        fits = (self.parent[bases[:, None] + codes] < 0).all(axis=1)
+        if fits.any():
+            base = int(bases[fits.argmax()])
+        else:
+            base = len(self.parent)
+            self._extend(base + 64 * self.symbols)
         self.base[state] = base
         self.parent[base + codes] = state
-        while self.free < len(self.parent) and self.parent[self.free] >= 0:
-            self.free += 1
         return base + codes
 
     def accepts(self, languages: pa.Array, language: np.ndarray, words: pa.Array,
@@ -84,19 +82,21 @@ class PhraseTrie:
 
         Positions hold numbers into ``languages`` and ``words``.
         """
-        symbol = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy(
-            zero_copy_only=False)[word]
-        first = pc.fill_null(pc.index_in(languages, value_set=self.languages), -1).to_numpy(
-            zero_copy_only=False)[language]
-        state = self._step(np.zeros(len(word), np.int64), first)
+        number = pc.index_in(words, value_set=self.words)
+        known = number.is_valid().to_numpy(zero_copy_only=False)
+        number = pc.fill_null(number, 0).to_numpy(zero_copy_only=False)
+        high, low = (np.append(np.where(known, part, self.digit), self.digit).astype(np.int32)
+                     for part in (number // self.digit, number % self.digit))
+        first = pc.fill_null(pc.index_in(languages, value_set=self.languages), self.digit).to_numpy(
+            zero_copy_only=False).astype(np.int32)
+        state = self._step(np.full(len(first), _ROOT, np.int32), first)[language]
+        # Behind the last word stand words that no phrase holds.
+        ahead = np.append(word, np.full(self.size, len(words)))
         for place in range(self.size):
-            ahead = np.full(len(word), -1, np.int64)
-            ahead[:len(word) - place] = symbol[place:]
-            state = self._step(state, ahead)
-        return state >= 0
+            own = ahead[place:place + len(word)]
+            state = self._step(self._step(state, high[own]), low[own])
+        return state != _DEAD
 
     def _step(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         place = self.base[state] + symbol
-        known = (state >= 0) & (symbol >= 0) & (place < len(self.parent))
-        place = np.where(known, place, 0)
-        return np.where(known & (place > 0) & (self.parent[place] == state), place, -1)
+        return np.where(self.parent[place] == state, place, np.int32(_DEAD))

@@ -29,7 +29,7 @@ from curbwatch.llm.words import WordCutter
 from curbwatch.session import shared_dir
 
 TRIE_PHRASES = 2_000_000  # most phrases broadcast at once, about 100 MB
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 3_000_000
 UNKNOWN = "und"  # stands for a missing language
 ALL_WORDS = ""  # the key under which all words of a language are counted
 

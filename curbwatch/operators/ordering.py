@@ -47,3 +47,29 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     return (tagged.join(F.broadcast(offsets), _PART)
                   .withColumn(name, (F.col(_OFFSET) + local + 1).cast("bigint"))
                   .drop(_ROW_ID, _PART, _OFFSET))
+
+
+def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                  columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the ``order`` and ``columns`` values of the row before in the same group.
+
+    It is NULL for a group's first row.  ``order`` must tell the rows of a group
+    apart.  A large group is spread over many partitions: rows are range-partitioned
+    by group and order, compared within their partition, and a partition's first
+    row continues from the last row of the same group in the partitions before.
+    """
+    shared_dir(df.sparkSession)
+    content = F.struct(*order, *columns)
+    placed = (df.repartitionByRange(*group, *order)
+                .withColumn(_PART, F.spark_partition_id())
+                .checkpoint(eager=True))
+    ends = placed.groupBy(*group, _PART).agg(F.max(content).alias("last"))
+    # A group that reaches over partitions begins each later one, so this table holds at
+    # most one row per partition and is safe to broadcast.
+    carried = ends.withColumn("carried", F.lag("last").over(
+        Window.partitionBy(*group).orderBy(_PART))).filter(F.col("carried").isNotNull()).drop("last")
+    within = Window.partitionBy(*group, _PART).orderBy(*order)
+    return (placed.withColumn("previous", F.lag(content).over(within))
+                  .join(F.broadcast(carried), [*group, _PART], "left")
+                  .withColumn("previous", F.coalesce("previous", "carried"))
+                  .drop("carried", _PART))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbwatch.operators import activity
+from curbwatch.operators import activity, travel
 from curbwatch.plans.sql_parts import JS_WS_CLASS
 from curbwatch.sources.tables import read_table
 
@@ -87,3 +87,22 @@ WITH forms AS (SELECT status AS stored_status, lower(regexp_replace(status,
                       count(*) AS reports FROM reports GROUP BY 1, 2)
 SELECT *, sum(reports) OVER (PARTITION BY normalized_status)::BIGINT AS normalized_reports FROM forms
 """
+
+
+def impossible_travel_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports too far from the same reporter's previous one for the time between."""
+    return travel.impossible_travel_reports(read_table(spark, tables_dir, "reports"))
+
+
+IMPOSSIBLE_TRAVEL_REPORTS_SQL = """
+WITH usable AS (SELECT id, user_id, created_at, radians(latitude) AS y, radians(longitude) AS x FROM reports
+                WHERE created_at IS NOT NULL AND latitude BETWEEN 48.5 AND 51.1
+                  AND longitude BETWEEN 12.0 AND 18.9),
+pairs AS (SELECT *, lag(id) OVER w AS previous_id, lag(y) OVER w AS y0, lag(x) OVER w AS x0,
+                 (epoch_us(created_at) - epoch_us(lag(created_at) OVER w)) / 3.6e9 AS hours
+          FROM usable WINDOW w AS (PARTITION BY user_id ORDER BY created_at, id)),
+ways AS (SELECT *, 12742 * asin(sqrt(least(1, pow(sin((y - y0) / 2), 2)
+                     + cos(y0) * cos(y) * pow(sin((x - x0) / 2), 2)))) AS distance_km FROM pairs)
+SELECT id, user_id, previous_id, distance_km, hours FROM ways
+WHERE distance_km > 1 AND distance_km > 200 * hours
+"""

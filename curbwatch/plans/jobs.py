@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.operators import changes as ch
-from curbwatch.operators import feed, ingest, moderation, profiles, ranking
+from curbwatch.operators import audit, feed, history, ingest, moderation, profiles, ranking
 from curbwatch.operators.geo import in_viewport
 from curbwatch.functions import labels
 from curbwatch.plans.leaderboard import PUBLISHED_LEADERBOARD_SQL
-from curbwatch.plans.sql_parts import FEED_SQL, coordinate_label_sql, time_label_sql
+from curbwatch.plans.sql_parts import FEED_SQL, coordinate_label_sql, photo_path_sql, time_label_sql
 from curbwatch.session import new_work_dir
 from curbwatch.sources import versioned
 from curbwatch.sources.keyed import ChangingTable
@@ -352,6 +352,83 @@ def store_avatars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.table("photo_objects", table_path(tables_dir, "photo_objects")).current(spark)
 
 
+# --- history and audit -----------------------------------------------------
+
+def run_report_history(spark: SparkSession, changes_path: str, reports_path: str,
+                       output_root: str) -> str:
+    """Write every version of every report; a rerun publishes the same table again."""
+    versions = history.report_history(read_path(spark, reports_path, "reports"),
+                                      read_path(spark, changes_path, "report_changes"))
+    return Output(output_root).publish(versions, "report_history")
+
+
+def report_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _fresh(spark, "history")
+    run_report_history(spark, table_path(tables_dir, "report_changes"),
+                       table_path(tables_dir, "reports"), out.root)
+    return out.read(spark, "report_history")
+
+
+def run_audit_reports(spark: SparkSession, reports_path: str, accounts_path: str,
+                      photo_objects_path: str, output_root: str) -> str:
+    """Split the reports into ``sound_reports`` and ``quarantined_reports`` with their defects.
+
+    The defects found are published first and both tables are split by them, so
+    every report is in exactly one table.  All three carry the run's number; a run
+    that finds defects without a quarantine finishes that interrupted run.
+    """
+    out = Output(output_root)
+    reports = read_path(spark, reports_path, "reports")
+    run = out.unfinished_run(spark, "report_defects", "quarantined_reports")
+    if run is None:
+        out.publish(audit.report_defects(reports, read_path(spark, accounts_path, "accounts"),
+                                         read_path(spark, photo_objects_path, "photo_objects")), "report_defects")
+        run = versioned.published_version(spark, out.path("report_defects"))
+    defects = spark.read.parquet(versioned.version_path(spark, out.path("report_defects"), run))
+    out.publish(audit.sound_reports(reports, defects), "sound_reports", run)
+    return out.publish(audit.quarantined_reports(reports, defects), "quarantined_reports", run)
+
+
+def audit_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the audit into a fresh output folder; return one row per report and defect."""
+    out = _fresh(spark, "audit")
+    run_audit_reports(spark, table_path(tables_dir, "reports"), table_path(tables_dir, "accounts"),
+                      table_path(tables_dir, "photo_objects"), out.root)
+    return out.read(spark, "quarantined_reports").select("id", F.explode("defects").alias("defect"))
+
+
+REPORT_HISTORY_SQL = """
+WITH events AS (
+  SELECT id, -1 AS seq, 'INSERT' AS op, created_at AS since,
+         {'u': user_id, 'd': description, 'p': photo_url, 'l': license_plate, 'a': latitude, 'o': longitude,
+          'c': created_at, 's': status} AS content FROM reports
+  UNION ALL
+  SELECT id, seq, op, commit_ts,
+         {'u': user_id, 'd': description, 'p': photo_url, 'l': license_plate, 'a': latitude, 'o': longitude,
+          'c': created_at, 's': status} FROM report_changes),
+steps AS (SELECT *, lag(op) OVER w AS last_op, lag(content) OVER w AS last_content
+          FROM events WINDOW w AS (PARTITION BY id ORDER BY seq)),
+turns AS (SELECT * FROM steps WHERE CASE WHEN op = 'DELETE' THEN last_op <> 'DELETE'
+            ELSE last_op IS NULL OR last_op = 'DELETE' OR content IS DISTINCT FROM last_content END)
+SELECT id, count(*) FILTER (op <> 'DELETE') OVER w AS version, content.u AS user_id, content.d AS description,
+       content.p AS photo_url, content.l AS license_plate, content.a AS latitude, content.o AS longitude,
+       content.c AS created_at, content.s AS status, since AS valid_from, lead(since) OVER w AS valid_to
+FROM turns WINDOW w AS (PARTITION BY id ORDER BY seq) QUALIFY op <> 'DELETE'
+"""
+
+AUDIT_REPORTS_SQL = f"""
+WITH r AS (SELECT *, {photo_path_sql()} AS path,
+                  latitude BETWEEN 48.5 AND 51.1 AND longitude BETWEEN 12.0 AND 18.9 AS inside,
+                  longitude BETWEEN 48.5 AND 51.1 AND latitude BETWEEN 12.0 AND 18.9 AS swapped FROM reports)
+SELECT id, CASE WHEN latitude = 0 AND longitude = 0 THEN 'no_position' WHEN swapped THEN 'swapped_position'
+                ELSE 'outside_area' END AS defect FROM r WHERE NOT inside
+UNION ALL SELECT id, 'no_time' FROM r WHERE created_at IS NULL
+UNION ALL SELECT id, 'unknown_reporter' FROM r WHERE user_id NOT IN (
+  SELECT user_id FROM accounts WHERE user_id IS NOT NULL)
+UNION ALL SELECT id, 'no_photo' FROM r WHERE path IS NULL OR path NOT IN (
+  SELECT path FROM photo_objects WHERE bucket = 'report-photos')
+"""
+
 PUBLISH_REPORT_FEED_SQL = f"""
 SELECT id, user_id, coalesce(NULLIF(username, ''), 'Neznámý uživatel') AS display_name,
        NULLIF(profile_photo_url, '') AS profile_photo_url, NULLIF(description, '') AS description,

@@ -47,6 +47,8 @@ BATCH = {
         s, _t(a, "report_changes"), _t(a, "reports"), a.out),
     "audit": lambda s, a: jobs.run_audit_reports(
         s, _t(a, "reports"), _t(a, "accounts"), _t(a, "photo_objects"), a.out),
+    "write-tables": lambda s, a: jobs.run_write_tables(
+        s, _t(a, "reports"), _t(a, "profiles"), _t(a, "photo_objects"), a.out),
     "moderate": lambda s, a: jobs.run_moderate_deletes(
         s, _t(a, "delete_requests"), _t(a, "reports"), _t(a, "photo_objects"), a.out),
     "delete-reports": lambda s, a: jobs.run_delete_reports(

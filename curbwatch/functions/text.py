@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # The characters JavaScript's \s and String.prototype.trim treat as whitespace,
 # written as the body of a Java regex character class (Java's \s lacks most).
@@ -35,23 +34,19 @@ def utf16_length(c: Column | str) -> Column:
     return (F.octet_length(F.encode(col, "UTF-16BE")) / 2).cast("bigint")
 
 
-# The part of an OCR service response the app reads: ParsedResults[].ParsedText.
-OCR_RESPONSE = StructType([
-    StructField("ParsedResults", ArrayType(StructType([
-        StructField("ParsedText", StringType(), True)])), True)])
-
-
 def ocr_text(c: Column | str) -> Column:
     """Text of the first parsed result, '' when the response is missing or unusable.
 
     ``from_json`` stops reading after the first complete value, so the response is
     parsed as the only element of an array: anything behind it makes the array
-    invalid or longer.  Invalid JSON gives NULL instead of failing the job.
+    invalid or longer.  Invalid JSON gives NULL instead of failing the job.  The
+    results are read as variants, so later ones may have any form.
     """
     col = F.col(c) if isinstance(c, str) else c
-    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), ArrayType(OCR_RESPONSE),
-                         {"allowSingleQuotes": "false"})
-    text = F.get(F.get(parsed, 0)["ParsedResults"], 0)["ParsedText"]
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<struct<ParsedResults: array<variant>>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    first = F.get(F.get(parsed, 0)["ParsedResults"], 0)
+    text = F.try_variant_get(first, "$.ParsedText", "string")
     return F.when(F.size(parsed) == 1, F.coalesce(text, F.lit(""))).otherwise("")
 
 

@@ -223,6 +223,19 @@ def merge_report_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.table("reports", table_path(tables_dir, "reports")).current(spark)
 
 
+def run_write_tables(spark: SparkSession, reports_path: str, profiles_path: str,
+                     photo_objects_path: str, output_root: str) -> dict[str, str]:
+    """Write each table that jobs have changed under ``output_root`` as a whole new version.
+
+    Run it now and then: readers open fewer versions afterwards, and the older ones
+    can be removed.  A table without changes since its last version is left alone.
+    """
+    out = Output(output_root)
+    inputs = {"reports": reports_path, "profiles": profiles_path, "photo_objects": photo_objects_path}
+    written = {name: out.table(name, path).write_table(spark) for name, path in inputs.items()}
+    return {name: path for name, path in written.items() if path is not None}
+
+
 # --- moderation ------------------------------------------------------------
 
 def run_moderate_deletes(spark: SparkSession, requests_path: str, reports_path: str,

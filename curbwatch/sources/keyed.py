@@ -1,11 +1,11 @@
 """Keyed tables kept as the table they start from plus the changes made since.
 
 Every change (a streaming micro-batch or a run of a batch job) publishes only
-the rows it changes, as a delta named by its number.  Every ``MERGE_EVERY``
-deltas are merged into one version, every ``MERGE_EVERY`` of those into a larger
-one, and so on.  A reader therefore opens few versions however many changes
-there were, a changed row is rewritten once per level, and the starting table
-never.  Rows carry an order value; a reader keeps, per key, the row with the
+the rows it changes, as a delta named by its number.  ``MERGE_EVERY`` deltas are
+merged into one version, so that readers open few files.  Now and then a separate
+job writes the whole current table as a plain version (``write_table``); readers
+then start from it, and everything with its number or a smaller one is no longer
+needed.  Rows carry an order value; a reader keeps, per key, the row with the
 largest one, so merging is order-free and a replayed change changes nothing.
 """
 
@@ -16,12 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.sources import files, versioned
+from curbwatch.sources import versioned
 from curbwatch.sources.schemas import TABLES
 from curbwatch.sources.tables import read_path
 
 MERGE_EVERY = 16  # at least 2
-MERGED = "merged-"  # folders of merged versions, followed by the number of changes in each
 
 
 class KeyedState:
@@ -41,25 +40,31 @@ class KeyedState:
     def deltas_root(self) -> str:
         return f"{self.root}/deltas"
 
-    def versions(self, spark: SparkSession, upto: int | None = None, first: int = 0) -> list[str]:
-        """The fewest published versions that hold the changes ``first`` to ``upto``.
+    @property
+    def merged_root(self) -> str:
+        """Merged deltas, named by the last one in each."""
+        return f"{self.root}/merged"
 
-        A version that merges ``span`` changes is named by the last of them, and
-        ends where a multiple of ``span`` changes is complete.
-        """
-        names = files.list_dir_names(spark, self.root)
-        spans = sorted((int(n.removeprefix(MERGED)) for n in names if n.startswith(MERGED)),
-                       reverse=True)
-        chosen: dict[int, dict[int, str]] = {}
-        for span in [*spans, 1]:
-            def needed(last: int) -> bool:
-                return (last - span + 1 >= first and (upto is None or last <= upto)
-                        and not any(last // s * s + s - 1 in held for s, held in chosen.items()))
-
-            folder = self.deltas_root if span == 1 else f"{self.root}/{MERGED}{span}"
-            found = versioned.published(spark, folder, needed)
-            chosen[span] = found
-        return [path for held in chosen.values() for path in held.values()]
+    @property
+    def tables_root(self) -> str:
+        """Whole tables, named by the last change in each."""
+        return f"{self.root}/tables"
+
+    def table(self, spark: SparkSession, upto: int | None = None) -> tuple[int, str | None]:
+        """Number and folder of the latest whole table (-1 and None without one)."""
+        path = versioned.latest_path(spark, self.tables_root, None if upto is None else upto + 1)
+        return (-1, None) if path is None else (versioned.version_number(path), path)
+
+    def versions(self, spark: SparkSession, upto: int | None = None, after: int = -1) -> list[str]:
+        """The published versions that hold the changes behind ``after`` up to ``upto``."""
+        def wanted(first: int, last: int) -> bool:
+            return first > after and (upto is None or last <= upto)
+
+        merged = versioned.published(spark, self.merged_root, lambda n: wanted(n - MERGE_EVERY + 1, n))
+        covered = {last // MERGE_EVERY for last in merged}
+        deltas = versioned.published(spark, self.deltas_root,
+                                     lambda n: wanted(n, n) and n // MERGE_EVERY not in covered)
+        return [*merged.values(), *deltas.values()]
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         """The row with the largest order value of each key."""
@@ -71,20 +76,23 @@ class KeyedState:
     def log(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
         """Every published row as of batch ``upto``, for tables where each key is
         published once (append-only logs); no merging needed."""
-        paths = self.versions(spark, upto)
+        number, table = self.table(spark, upto)
+        paths = self.versions(spark, upto, after=number) + ([table] if table else [])
         return spark.read.parquet(*paths) if paths else None
 
     def rows(self, spark: SparkSession, initial: Callable[[], DataFrame] | None,
              upto: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
         """Winning row per key as of batch ``upto`` (all batches by default).
 
-        A changed row always wins over the ``initial`` one.  The initial rows are
-        therefore never shuffled: they lose the keys that were changed (an anti
-        join against those few keys) and gain the newest changed rows.  ``only``
-        restricts the result to the keys it lists.
+        A changed row always wins over those of the latest whole table, or of
+        ``initial`` before there is one.  Those rows are therefore never shuffled:
+        they lose the keys that were changed (an anti join against those few keys)
+        and gain the newest changed rows.  ``only`` restricts the result to the
+        keys it lists.
         """
-        base = None if initial is None else initial()
-        paths = self.versions(spark, upto)
+        number, table = self.table(spark, upto)
+        base = spark.read.parquet(table) if table else None if initial is None else initial()
+        paths = self.versions(spark, upto, after=number)
         wanted = None if only is None else only.select(*self.keys).distinct()
         if base is not None and wanted is not None:
             base = base.join(wanted, self.keys, "left_semi")
@@ -99,26 +107,39 @@ class KeyedState:
         kept = base.join(newest.select(*self.keys), self.keys, "left_anti")
         return kept.select(*newest.columns).unionByName(newest)
 
+    def next_number(self, spark: SparkSession) -> int:
+        """The number after every change, also where old deltas were removed."""
+        return max(versioned.next_number(spark, self.deltas_root), self.table(spark)[0] + 1)
+
+    def write_table(self, spark: SparkSession, initial: Callable[[], DataFrame] | None) -> str | None:
+        """Write the rows as of the latest change as a whole table; returns its folder.
+
+        Once it is published and no reader uses older versions, all deltas, merged
+        deltas and tables up to its number can be removed.
+        """
+        last = versioned.published_version(spark, self.deltas_root)
+        number, table = self.table(spark)
+        if last is None or last <= number:
+            return table
+        return versioned.write_version(self.rows(spark, initial, upto=last), self.tables_root, last)
+
     def published(self, spark: SparkSession, batch_id: int) -> bool:
-        return versioned.version_path(spark, self.deltas_root, batch_id) is not None
+        return (batch_id <= self.table(spark)[0]
+                or versioned.version_path(spark, self.deltas_root, batch_id) is not None)
 
     def publish(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Publish this batch's changed rows, and the merged versions that are due.
+        """Publish this batch's changed rows, and merge the last full range of deltas if due.
 
         Returns the published rows as stored, so that further steps do not compute
         them again.
         """
         stored = versioned.write_version(changed, self.deltas_root, batch_id)
-        span = MERGE_EVERY
-        while span <= batch_id + 1:
-            # The latest complete range; also one that an interrupted run left unmerged.
-            last = (batch_id + 1) // span * span - 1
-            folder = f"{self.root}/{MERGED}{span}"
-            if versioned.version_path(spark, folder, last) is None:
-                paths = self.versions(spark, last, first=last - span + 1)
-                if paths:
-                    versioned.write_version(self._newest(spark.read.parquet(*paths)), folder, last)
-            span *= MERGE_EVERY
+        # The latest complete range; also one that an interrupted run left unmerged.
+        last = (batch_id + 1) // MERGE_EVERY * MERGE_EVERY - 1
+        if last >= 0 and versioned.version_path(spark, self.merged_root, last) is None:
+            due = versioned.published(spark, self.deltas_root, lambda n: last - MERGE_EVERY < n <= last)
+            if due:
+                versioned.write_version(self._newest(spark.read.parquet(*due.values())), self.merged_root, last)
         return spark.read.parquet(stored)
 
 
@@ -152,7 +173,7 @@ class ChangingTable:
     def apply(self, spark: SparkSession, puts: DataFrame | None = None,
               deletes: DataFrame | None = None) -> int:
         """Publish ``puts`` (whole rows) and ``deletes`` (keys) as the next delta."""
-        run = versioned.next_number(spark, self.state.deltas_root)
+        run = self.state.next_number(spark)
         schema = TABLES[self.name]
         parts = []
         if puts is not None:
@@ -168,3 +189,7 @@ class ChangingTable:
             changes = changes.unionByName(part)
         self.state.publish(spark, changes, run)
         return run
+
+    def write_table(self, spark: SparkSession) -> str | None:
+        """Write the current table as a plain version that later runs and readers start from."""
+        return self.state.write_table(spark, lambda: self._initial(spark))

@@ -39,8 +39,11 @@ def next_number(spark: SparkSession, root: str) -> int:
 def published_version(spark: SparkSession, root: str) -> int | None:
     """Number of the latest published version of the table at ``root``, or None."""
     path = latest_path(spark, root)
-    if path is None:
-        return None
+    return None if path is None else version_number(path)
+
+
+def version_number(path: str) -> int:
+    """The number of a version folder."""
     return int(_VERSION_DIR.match(path.rsplit("/", 1)[1]).group(1))
 
 

@@ -27,6 +27,10 @@ OCR_CASES = [
     (None, ""),
     ("<html><body>502 Bad Gateway</body></html>", ""),
     ('{"ParsedResults": [{"ParsedText": "CZ\\r\\n3S9 2559", "ErrorMessage": ""}', ""),
+    ('{"ParsedResults":[{"ParsedText":"a"},5,null,"x"]}', "a"),
+    ('{"ParsedResults":[5,{"ParsedText":"a"}]}', ""),
+    ('{"ParsedResults":[{"ParsedText":"a"}],"Time":NaN}', ""),
+    ('{"ParsedResults":[{"ParsedText":"a"}],"Time":-Infinity}', ""),
     ('{"ParsedResults":[{"ParsedText":"5KL\\u00a03855"}]}', "5KL 3855"),
 ]
 
@@ -148,6 +152,12 @@ def test_address_label(spark, parts, expected):
     assert df.select(labels.address_label("n", "s", "c", "sr", "r", "co")).first()[0] == expected
 
 
+def test_plate_of_a_response_with_odd_later_results(spark):
+    rows = spark.createDataFrame([('{"ParsedResults":[{"ParsedText":"1AB 2345"},5]}',),
+                                  ('{"ParsedResults":[{"ParsedText":"1AB 2345"}],"Time":NaN}',)], "j string")
+    assert [r[0] for r in rows.select(license_plate(ocr_text("j"))).collect()] == ["1AB 2345", None]
+
+
 def test_ocr_text_needs_one_valid_json_object(spark):
     good = '{"ParsedResults": [{"ParsedText": "1AB 2345"}]}'
     cases = {good: "1AB 2345", f"  {good}\n": "1AB 2345", good + " x": "", good + "}": "",

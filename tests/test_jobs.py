@@ -126,7 +126,7 @@ def test_merging_versions_keeps_the_table(spark, data_root, scratch, monkeypatch
     jobs.run_merge_report_changes(spark, *args)
     merged = rows_of(_current(spark, scratch, "reports", src))
     jobs.run_merge_report_changes(spark, *args)
-    assert versioned.latest_path(spark, os.path.join(scratch, "reports", "merged-2")) is not None
+    assert versioned.latest_path(spark, os.path.join(scratch, "reports", "merged")) is not None
     assert rows_of(_current(spark, scratch, "reports", src)) == merged
 
 

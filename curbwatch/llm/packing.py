@@ -28,6 +28,8 @@ from curbwatch.llm.word_cache import ship_file, shipped_path, text_slices, word_
 
 CUTS = 4  # fragments are at most a quarter of a window
 BATCH_WINDOWS = 256  # windows dealt out together
+BATCH_PIECES = 1 << 17  # or fewer windows, if so many pieces fill them
+BUNDLES = 64  # short pieces are dealt out in bundles of at least this part of a window
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint, sequence_length bigint")
@@ -84,11 +86,21 @@ def deal_out(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 class _Packer:
-    """Collects fragments of one task and emits packed pieces."""
+    """Collects fragments of one task and emits packed pieces.
+
+    Pieces much shorter than a window are joined into bundles that stay together,
+    so that the number of sizes to balance follows the tokens, not the documents.
+    """
 
     def __init__(self, capacity: int, task: int):
         self.capacity, self.next_id = capacity, task << 33
+        self._empty()
+
+    def _empty(self) -> None:
         self.rest: list[tuple] = []
+        self.bundle: list[int] = []  # the bundle of each piece
+        self.sizes: list[int] = []  # of each bundle
+        self.open_bundle = -1
         self.rest_tokens = 0
 
     def add(self, doc_id, ids: np.ndarray) -> Iterator[tuple]:
@@ -101,26 +113,38 @@ class _Packer:
         step = -(-window // CUTS)
         for start in range(whole, total, step):
             part = ids[start:start + step]
-            self.rest.append((doc_id, start, len(part), part.tobytes(), total))
-            self.rest_tokens += len(part)
-        if self.rest_tokens >= BATCH_WINDOWS * window:
+            self._keep((doc_id, start, len(part), part.tobytes(), total), len(part))
+        if self.rest_tokens >= BATCH_WINDOWS * window or len(self.rest) >= BATCH_PIECES:
             yield from self.flush()
 
+    def _keep(self, piece: tuple, size: int) -> None:
+        short = size * BUNDLES < self.capacity
+        if short and self.open_bundle >= 0:
+            number = self.open_bundle
+            self.sizes[number] += size
+        else:
+            number = len(self.sizes)
+            self.sizes.append(size)
+        if short:
+            self.open_bundle = number if self.sizes[number] * BUNDLES < self.capacity else -1
+        self.rest.append(piece)
+        self.bundle.append(number)
+        self.rest_tokens += size
+
     def flush(self) -> Iterator[tuple]:
         if not self.rest:
             return
-        sizes = np.array([r[2] for r in self.rest])
-        windows = deal_out(sizes, self.capacity)
+        windows = deal_out(np.array(self.sizes), self.capacity)[self.bundle]
         order = np.argsort(windows, kind="stable")
-        filled = np.bincount(windows, weights=sizes).astype(np.int64)
+        filled = np.bincount(windows, weights=[r[2] for r in self.rest]).astype(np.int64)
         last, offset = -1, 0
         for i in order.tolist():
             window = int(windows[i])
             offset = offset if window == last else 0
             yield (*self.rest[i], self.next_id + window, offset, int(filled[window]))
-            last, offset = window, offset + int(sizes[i])
+            last, offset = window, offset + self.rest[i][2]
         self.next_id += len(filled)
-        self.rest, self.rest_tokens = [], 0
+        self._empty()
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

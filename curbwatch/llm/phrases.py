@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwatch.llm.phrase_trie import PhraseTrie
-from curbwatch.llm.word_cache import text_slices
+from curbwatch.llm.word_cache import free_word_caches, text_slices
 from curbwatch.llm.words import WordCutter
 from curbwatch.session import shared_dir
 
@@ -80,6 +80,7 @@ def count_phrases(texts: DataFrame, size: int, least: int, trie: PhraseTrie | No
     cutter = WordCutter(" \t", ".,;:!?\n\v\f\r")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_word_caches()
         for batch in batches:
             for a, b in text_slices(batch.column(1), BATCH_BYTES):
                 found = _count_batch(batch.column(0)[a:b], batch.column(1)[a:b], cutter, size,

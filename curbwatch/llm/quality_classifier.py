@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.llm.word_cache import free_word_caches
+
 TERMS = 2048  # hashed terms; the last one counts repeated words
 SAMPLE = 4096  # most labelled documents used
 DIMENSIONS = 64
@@ -126,6 +128,7 @@ def _scorer(model: QualityModel, spark):
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
+        free_word_caches()
         scores = [np.empty(0)]
         for at in range(0, len(texts), BLOCK):
             counts = [term_counts((t or "").encode()) for t in texts.iloc[at:at + BLOCK]]

@@ -40,7 +40,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    trimmed = F.regexp_replace(text, f"^[{WHITE}]+|[{WHITE}]+$", "")
+    trimmed = F.regexp_replace(text, rf"\A[{WHITE}]+|[{WHITE}]+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, f"[{WHITE}]+"))
 

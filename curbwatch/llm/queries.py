@@ -94,14 +94,15 @@ def documents_without_copied_passages(spark: SparkSession, tables_dir: str) -> D
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number and digests of every document's SentencePiece ids and of their decoding."""
+    """Every document's SentencePiece ids as number and digest, their decoding's digest, and the
+    bytes of the text that each piece stands for."""
     pieces = piece_encoding.encode_pieces(_table(spark, tables_dir, "documents"),
                                           model_file("piece_bpe_32k.model"))
     return pieces.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256)
         .alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "begins", "ends")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,11 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from curbwatch.llm.word_cache import free_word_caches
 from curbwatch.operators.components import connected_components
 from curbwatch.session import shared_dir
 
 SEED = 42
-BUCKET_VARIANTS = 4_000_000  # variants compared together in one bucket, about 100 MB
+BUCKET_VARIANTS = 4_000_000  # variants in one bucket
+PART_BITS = 3  # a bucket is worked through in 8 parts, each about 25 MB
 _HASHES_AT_ONCE = 1 << 16
 
 
@@ -58,6 +60,7 @@ def fingerprints(docs: DataFrame, shingle: int, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """``doc_id, fingerprint`` (a signed 64-bit number) of every row's whole text."""
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_word_caches()
         for batch in batches:
             found = [fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle)
                      for t in batch.column(1)]
@@ -72,14 +75,15 @@ def fingerprints(docs: DataFrame, shingle: int, doc_id: str = "doc_id",
 class _Ball:
     """The bit flips within half the radius, and the bucket every variant belongs to."""
 
-    def __init__(self, radius: int, bucket_bits: int):
+    def __init__(self, radius: int, bucket_bits: int, part_bits: int = 0):
+        """Buckets are numbered with ``bucket_bits``; leaving out the last ``part_bits`` joins them."""
         self.radius = radius
         reach = radius - radius // 2
         flips = [(), *(c for n in range(1, reach + 1) for c in combinations(range(64), n))]
         masks = np.array([sum(1 << b for b in c) for c in flips], np.uint64)
         # With an odd radius only one of two fingerprints may be a full reach away.
         near = np.array([len(c) <= radius // 2 for c in flips])
-        columns = np.random.default_rng(SEED).integers(0, 1 << bucket_bits, 64)
+        columns = np.random.default_rng(SEED).integers(0, 1 << bucket_bits, 64) >> part_bits
         byte = np.arange(256)
         self.tables = [np.bitwise_xor.reduce(
             np.where(byte[:, None] >> np.arange(8) & 1, columns[8 * i:8 * i + 8], 0), axis=1)
@@ -133,7 +137,8 @@ def linked_fingerprints(values: DataFrame, radius: int) -> DataFrame:
     reach = radius - radius // 2
     variants = sum(len(list(combinations(range(64), n))) for n in range(reach + 1))
     needed = values.count() * variants / BUCKET_VARIANTS
-    ball = _Ball(radius, max(0, int(np.ceil(np.log2(max(needed, 1))))))
+    bits = max(0, int(np.ceil(np.log2(max(needed, 1))))) + PART_BITS
+    ball, parts_ball = _Ball(radius, bits, PART_BITS), _Ball(radius, bits)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, (1 << 20) // len(ball.shifts))
@@ -151,8 +156,10 @@ def linked_fingerprints(values: DataFrame, radius: int) -> DataFrame:
                                       names=["bucket", "own"])
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
+        free_word_caches()
         own = np.frombuffer(b"".join(group["own"]), np.uint64)
-        pairs = ball.links(int(group["bucket"].iloc[0]), own).view(np.int64)
+        first = int(group["bucket"].iloc[0]) << PART_BITS
+        pairs = np.concatenate([parts_ball.links(first + part, own) for part in range(1 << PART_BITS)]).view(np.int64)
         return pd.DataFrame({"src": pairs[:, 0], "dst": pairs[:, 1]})
 
     dealt = values.mapInArrow(deal, "bucket bigint, own binary")

@@ -1,18 +1,20 @@
 """Remove passages that other documents already hold.
 
-Windows of ``MIN_RUN`` bytes are compared as wholes: bytes are removed only where
-such a window stands, byte for byte, in a document with a smaller id.  Phrases and
+Texts are cut into small chunks where a gear hash over 8 bytes is lower than at
+the places around.  The cuts depend on nearby text only, so a passage has the same
+chunks wherever it stands, whatever was inserted before it.  Runs of chunks that
+together cover at least ``MIN_RUN`` bytes are compared by their digest: bytes are
+removed only where such a run stands in a document with a smaller id.  Phrases and
 boilerplate lines shorter than that stay, however many of them follow each other.
 
-Windows begin where a rolling hash over 16 bytes is lowest among ``SPACING``
-neighbouring places, and at both ends of a text.  These places depend on nearby
-text only, so a passage has the same windows wherever it stands, and every shared
-passage of ``MIN_RUN + SPACING - 1`` bytes or more has at least one.  Up to
-``SPACING - 1`` bytes and a part of a word can stay at each end of a passage.
+Runs begin at the lowest hash among ``SPACING`` neighbouring places and end with
+the chunk that completes them.  Every shared passage of ``MIN_RUN + SPACING +
+CHUNK + HASHED`` bytes or more therefore has at least one; a part of ``SPACING``
+bytes can stay at each end of a passage.
 
-Within a batch, only the first document with a window is sent to be compared;
-later ones are known copies.  A window that a third of all documents share
-therefore costs one row per batch.
+Within a batch, only the first document with a run is sent to be compared; later
+ones are known copies.  A run that a third of all documents share therefore costs
+one row per batch.
 """
 
 from __future__ import annotations
@@ -25,51 +27,68 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
+from curbwatch.llm.word_cache import free_word_caches
+
 GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256).astype(np.uint32)
-HASHED = 16  # bytes under the rolling hash
-SPACING = 32  # windows begin at most this many bytes apart
+HASHED = 8  # bytes under the rolling hash
+CHUNK = 8  # chunks are at most this many bytes long
+SPACING = 32  # runs begin at most this many bytes apart
 MIN_RUN = 150  # bytes in a row that another document must hold
 _PLACES_AT_ONCE = 1 << 20
 
 
-def window_starts(text: bytes, size: int = MIN_RUN) -> np.ndarray:
-    """Byte offsets where the compared windows of a UTF-8 text begin; none if it is shorter."""
-    places = len(text) - size + 1
-    if places <= 0:
-        return np.empty(0, np.int64)
-    data = np.frombuffer(text + bytes(HASHED), np.uint8)[:places + HASHED - 1]
-    chosen = np.zeros(places, bool)
-    chosen[[0, -1]] = True
-    for at in range(0, places, _PLACES_AT_ONCE):
-        rolled = GEAR[data[at:at + _PLACES_AT_ONCE + SPACING + HASHED - 2]]
-        for width in (1, 2, 4, 8):
+def _lowest_places(hashes: np.ndarray, widths: tuple[int, ...]) -> np.ndarray:
+    """The smallest value of every stretch; each width doubles the stretches' length."""
+    for width in widths:
+        hashes = (np.minimum(hashes[:-width], hashes[width:]) if len(hashes) > width
+                  else hashes.min(keepdims=True))
+    return hashes
+
+
+def chunk_runs(text: bytes, size: int = MIN_RUN) -> tuple[np.ndarray, np.ndarray]:
+    """Where the compared runs of chunks begin and end in a UTF-8 text; none if it is shorter."""
+    if len(text) < size:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    data = np.frombuffer(text + bytes(HASHED), np.uint8)
+    cuts, begins = np.zeros(len(text) + 1, bool), np.zeros(len(text) + 1, bool)
+    cuts[[0, -1]], begins[0] = True, True
+    for at in range(0, len(text), _PLACES_AT_ONCE):
+        end = min(len(text), at + _PLACES_AT_ONCE + SPACING - 1)
+        rolled = GEAR[data[at:end + HASHED - 1]]
+        for width in (1, 2, 4):
             rolled = (rolled[:-width] << width) + rolled[width:]
         # The place in the lower half tells equal hashes apart and names the lowest one.
-        lowest = rolled.astype(np.uint64) << 32 | np.arange(at, at + len(rolled), dtype=np.uint64)
-        for width in (1, 2, 4, 8, 16):
-            lowest = (np.minimum(lowest[:-width], lowest[width:]) if len(lowest) > width
-                      else lowest.min(keepdims=True))
-        chosen[lowest.astype(np.uint32)] = True
-    return np.flatnonzero(chosen)
+        placed = rolled.astype(np.uint64) << 32 | np.arange(at, end, dtype=np.uint64)
+        chunks = _lowest_places(placed, (1, 2, 4))
+        cuts[chunks.astype(np.uint32)] = True
+        begins[_lowest_places(chunks, (8, 16)).astype(np.uint32)] = True
+    cuts = np.flatnonzero(cuts)
+    starts = np.flatnonzero(begins[:len(text) - size + 1])
+    ends = cuts[np.searchsorted(cuts, starts + size)]
+    # One more run reaches the end of the text.
+    last = cuts[np.searchsorted(cuts, len(text) - size, side="right") - 1]
+    return np.append(starts, last), np.append(ends, len(text))
 
 
-def _digests(text: bytes, starts: np.ndarray, size: int) -> np.ndarray:
-    return np.frombuffer(b"".join([xxh3_64_digest(text[a:a + size]) for a in starts.tolist()]), np.int64)
+def _digests(text: bytes, runs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    return np.frombuffer(b"".join([xxh3_64_digest(text[a:b]) for a, b in zip(*(r.tolist() for r in runs))]), np.int64)
 
 
 def copied_spans(text: bytes, copied: np.ndarray, size: int = MIN_RUN) -> list[tuple[int, int]]:
-    """Byte spans covered by copied windows, shrunk to whole words.
+    """Byte spans covered by copied runs, shrunk to whole words.
 
-    ``copied`` holds the digests of windows that are copies.
+    ``copied`` holds the digests of runs that are copies.
     """
-    starts = window_starts(text, size)
-    starts = starts[np.isin(_digests(text, starts, size), copied)]
-    if not len(starts):
+    runs = chunk_runs(text, size)
+    known = np.isin(_digests(text, runs), copied)
+    if not known.any():
         return []
-    apart = np.flatnonzero(np.diff(starts) > size) + 1
+    order = np.argsort(runs[0][known], kind="stable")
+    starts, ends = (r[known][order] for r in runs)
+    reached = np.maximum.accumulate(ends)
+    apart = np.flatnonzero(starts[1:] > reached[:-1]) + 1
     spans = []
-    for run in np.split(starts, apart):
-        a, b = int(run[0]), int(run[-1]) + size
+    for a, b in zip(starts[np.append(0, apart)].tolist(), reached[np.append(apart - 1, -1)].tolist()):
         if a and not text[a - 1:a].isspace():
             inner = min((p for p in (text.find(c, a, b) for c in (b" ", b"\n")) if p >= 0), default=-1)
             a = inner + 1 if 0 <= inner - a < size // 3 else a
@@ -89,30 +108,31 @@ def _bytes(texts: pa.Array) -> list[bytes]:
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
 
 
-def copied_windows(docs: DataFrame, size: int = MIN_RUN) -> DataFrame:
-    """``doc_id, digests``: the windows of each document that one with a smaller id holds."""
-    def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def copied_runs(docs: DataFrame, size: int = MIN_RUN) -> DataFrame:
+    """``doc_id, digests``: the runs of each document that one with a smaller id holds."""
+    def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_word_caches()
         for batch in batches:
             texts = _bytes(batch.column(1))
-            starts = [window_starts(text, size) for text in texts]
-            owner = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(s) for s in starts])
+            runs = [chunk_runs(text, size) for text in texts]
+            owner = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(r[0]) for r in runs])
             if not len(owner):
                 continue
-            digest = np.concatenate([_digests(t, s, size) for t, s in zip(texts, starts)])
+            digest = np.concatenate([_digests(t, r) for t, r in zip(texts, runs)])
             order = np.lexsort((owner, digest))
             owner, digest = owner[order], digest[order]
             new = np.append(True, digest[1:] != digest[:-1])
             holder = owner[np.flatnonzero(new)][np.cumsum(new) - 1]
-            # One row for each document with the window is enough.
+            # One row for each document with the run is enough.
             once = new | np.append(True, owner[1:] != owner[:-1])
             owner, digest, again = owner[once], digest[once], (owner != holder)[once]
             # Known copies need no comparison; their own document as a second key spreads them out.
             yield pa.record_batch([pa.array(digest), pa.array(owner), pa.array(owner, mask=~again)],
                                   names=["digest", "doc_id", "again_in"])
 
-    windows = docs.mapInArrow(window_rows, "digest bigint, doc_id bigint, again_in bigint")
+    runs = docs.mapInArrow(run_rows, "digest bigint, doc_id bigint, again_in bigint")
     order = Window.partitionBy("digest", "again_in").orderBy("doc_id")
-    later = windows.withColumn("place", F.rank().over(order)).filter(
+    later = runs.withColumn("place", F.rank().over(order)).filter(
         F.col("again_in").isNotNull() | (F.col("place") > 1))
     return later.groupBy("doc_id").agg(F.collect_list("digest").alias("digests"))
 
@@ -130,7 +150,7 @@ def remove_copied_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     known = docs.filter(docs[doc_id].isNotNull()).select(
         docs[doc_id].cast("bigint").alias("doc_id"), docs[text].cast("string").alias("text"))
-    copies = copied_windows(known, min_run).select(F.col("doc_id").alias("__copy_of"),
+    copies = copied_runs(known, min_run).select(F.col("doc_id").alias("__copy_of"),
                                                   F.col("digests").alias("__digests"))
     others = [c for c in docs.columns if c not in ("removed_spans", "removed_bytes")]
     marked = docs.select(*[docs[c] for c in others]).join(

@@ -23,6 +23,7 @@ from curbwatch.llm.word_cache import (WordCache, cut_words, ship_file, shipped_p
 
 FREQUENT_WORDS = 10_000  # words broadcast with their counts
 TRACKED_WORDS = 30_000  # counters in a sketch
+TRACKED_BYTES = 64  # longer words are never tracked, which bounds sketches and broadcast
 SKETCH_GROUPS = 64  # sketches left after the first merge
 
 
@@ -33,7 +34,7 @@ def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
     """
     words = docs.select(F.spark_partition_id().alias("part"), F.col(text).alias("text")).select(
         F.pmod("part", F.lit(SKETCH_GROUPS)).alias("part"),
-        F.explode(F.split("text", "[ \n]")).alias("word"))
+        F.explode(F.split("text", "[ \n]")).alias("word")).filter(F.octet_length("word") <= TRACKED_BYTES)
     sketches = words.groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch"))
     # Grouped, since a partition without any sketch would fail to merge in a plain aggregate.

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbwatch.llm.word_cache import text_slices
+from curbwatch.llm.word_cache import free_word_caches, text_slices
 from curbwatch.llm.words import WordCutter, Words
 
 SAMPLE = 1500  # most documents learned from for each label
@@ -286,6 +286,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_word_caches()
         model = shared.value
         for batch in batches:
             for a, b in text_slices(batch.column(1), BATCH_BYTES):

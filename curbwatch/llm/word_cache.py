@@ -233,6 +233,17 @@ def word_cache(path: str) -> WordCache:
     return _LOADED[path]
 
 
+def free_word_caches() -> None:
+    """Drop the words and tokenizers that earlier jobs left in this worker.
+
+    Workers outlive jobs; operators that need the memory for something else call
+    this at the start of a task.
+    """
+    if _LOADED:
+        _LOADED.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def ship_file(spark, path: str) -> str:
     """Send a local model file to every executor once; tasks find it by ``shipped_path``."""
     if path.rsplit("/", 1)[-1] not in {f.rsplit("/", 1)[-1] for f in spark.sparkContext.listFiles}:

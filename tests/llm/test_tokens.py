@@ -117,3 +117,19 @@ def test_character_map_normalises_like_the_library():
         normal, source = characters.normalize(text.encode())
         assert normal.decode() == library.normalize(text)
         assert len(source) == len(normal) + 1 and source[-1] == len(text.encode())
+
+
+def test_many_empty_texts_are_packed_in_bundles():
+    packer = packing._Packer(2048, 0)
+    pieces, most = [], 0
+    for i in range(300_000):
+        pieces += packer.add(i, np.ones(1, np.uint32))
+        most = max(most, len(packer.sizes))
+    pieces += packer.flush()
+    assert sorted(p[0] for p in pieces) == list(range(300_000)) and most <= packing.BATCH_PIECES / 32
+    assert len({p[5] for p in pieces}) <= 300_000 / 2048 + 4
+
+
+def test_long_texts_without_blanks_are_not_tracked_as_words(spark):
+    docs = documents(spark, [f"word {i:0>3000} word" for i in range(50)])
+    assert token_counts.frequent_words(docs) == ["word"]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _TRIES = 16  # places tried together for the children of a state
-_ROOT, _DEAD = 0, 1
+_ROOT, DEAD = 0, 1
 
 
 class PhraseTrie:
@@ -27,8 +27,8 @@ class PhraseTrie:
         self.symbols = self.digit + 1
         self.parent = np.full(2 * self.symbols, -1, np.int32)
         self.base = np.zeros(len(self.parent), np.int32)
-        self.parent[[_ROOT, _DEAD]] = _DEAD
-        self.base[_DEAD] = 2
+        self.parent[[_ROOT, DEAD]] = DEAD
+        self.base[DEAD] = 2
         self.random = np.random.default_rng(0)
         word = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, size)
         state = self._grow(np.zeros(len(phrases), np.int64), pc.index_in(
@@ -36,8 +36,10 @@ class PhraseTrie:
         for place in range(size if len(phrases) else 0):
             state = self._grow(state, word[:, place] // self.digit)
             state = self._grow(state, word[:, place] % self.digit)
+        self.row_language, self.phrases, self.ends = languages, phrases, state
+        self.order = np.argsort(state)
         # The dead state must own no place, and every state's symbols must lie inside.
-        self.parent[[_ROOT, _DEAD]] = -1
+        self.parent[[_ROOT, DEAD]] = -1
         self._extend(len(self.parent) + self.symbols)
 
     def _extend(self, places: int) -> None:
@@ -76,11 +78,12 @@ class PhraseTrie:
         self.parent[base + codes] = state
         return base + codes
 
-    def accepts(self, languages: pa.Array, language: np.ndarray, words: pa.Array,
-                word: np.ndarray) -> np.ndarray:
-        """Whether a phrase of the trie begins at each position of a text.
+    def states(self, languages: pa.Array, language: np.ndarray, words: pa.Array,
+               word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state that the words from each position on lead to, and each word's number.
 
-        Positions hold numbers into ``languages`` and ``words``.
+        Positions hold numbers into ``languages`` and ``words``.  The state is
+        ``DEAD`` where no phrase of the trie begins.
         """
         number = pc.index_in(words, value_set=self.words)
         known = number.is_valid().to_numpy(zero_copy_only=False)
@@ -95,8 +98,14 @@ class PhraseTrie:
         for place in range(self.size):
             own = ahead[place:place + len(word)]
             state = self._step(self._step(state, high[own]), low[own])
-        return state != _DEAD
+        return state, number
+
+    def extended(self, state: np.ndarray, number: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """Languages and texts of phrases, each given as a state and the number of one more word."""
+        row = pa.array(self.order[np.searchsorted(self.ends, state, sorter=self.order)])
+        return self.row_language.take(row), pc.binary_join_element_wise(
+            self.phrases.take(row), self.words.take(pa.array(number)), " ")
 
     def _step(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         place = self.base[state] + symbol
-        return np.where(self.parent[place] == state, place, np.int32(_DEAD))
+        return np.where(self.parent[place] == state, place, np.int32(DEAD))

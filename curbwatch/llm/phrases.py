@@ -5,7 +5,7 @@ without its last word and the one without its first word are frequent too.  The
 frequent phrases of the level before are broadcast as a double-array trie; all
 positions of a batch of texts advance through it together, and only positions
 where both shorter phrases are accepted count as candidates.  Every task counts
-its candidates, and Spark sums the counts.
+the states it reaches, and Spark sums the counts.
 
 The trie is only broadcast while its phrases stay within ``TRIE_PHRASES``.
 Beyond that a level counts every phrase of its length: more rows travel, and the
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbwatch.llm.phrase_trie import PhraseTrie
+from curbwatch.llm.phrase_trie import DEAD, PhraseTrie
 from curbwatch.llm.word_cache import free_word_caches, text_slices
 from curbwatch.llm.words import WordCutter
 from curbwatch.session import shared_dir
@@ -32,65 +32,78 @@ TRIE_PHRASES = 2_000_000  # most phrases broadcast at once, about 100 MB
 BATCH_BYTES = 3_000_000
 UNKNOWN = "und"  # stands for a missing language
 ALL_WORDS = ""  # the key under which all words of a language are counted
+_CUTTER = WordCutter(" \t", ".,;:!?\n\v\f\r")
 
 
-def _count_batch(languages: pa.Array, texts: pa.Array, cutter: WordCutter, size: int,
-                 trie: PhraseTrie | None) -> pa.RecordBatch | None:
-    words = cutter.cut(texts)
-    if not len(words.text):
-        return None
-    coded = pc.dictionary_encode(words.values)
-    spoken = pc.dictionary_encode(languages)
+def _count_texts(languages: pa.Array, texts: pa.Array, size: int) -> pa.RecordBatch:
+    """All phrases of a batch with their counts."""
+    words = _CUTTER.cut(texts)
+    coded, spoken = pc.dictionary_encode(words.values), pc.dictionary_encode(languages)
     word = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     language = spoken.indices.to_numpy(zero_copy_only=False).astype(np.int64)[words.text]
-    last = len(word) - size + 1
-    if last <= 0:
-        return None
-    fits = words.piece[:last] == words.piece[size - 1:]
-    if trie is not None:
-        accepted = trie.accepts(spoken.dictionary, language, coded.dictionary, word)
-        fits &= accepted[:last] & accepted[1:last + 1]
-    at = np.flatnonzero(fits)
-    key = language[at]
+    last = max(len(word) - size + 1, 0)
+    at = np.flatnonzero(words.piece[:last] == words.piece[size - 1:size - 1 + last])
+    key, found = language[at], at
     for place in range(size):
-        _, first, key = np.unique(key * len(coded.dictionary) + word[at + place],
+        _, first, key = np.unique(key * max(len(coded.dictionary), 1) + word[at + place],
                                   return_index=True, return_inverse=True)
-    if not len(at):
-        return None
-    counts, found = np.bincount(key), at[first]
+        found = at[first]
     parts = [coded.dictionary.take(pa.array(word[found + place])) for place in range(size)]
-    phrase = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
+    phrase, counts = pc.binary_join_element_wise(*parts, " "), np.bincount(key)
     spoken_in = spoken.dictionary.take(pa.array(language[found]))
     if size == 1:
         total = np.bincount(language, minlength=len(spoken.dictionary))
         phrase = pa.concat_arrays([phrase, pa.array([ALL_WORDS] * len(total), pa.string())])
         spoken_in = pa.concat_arrays([spoken_in, spoken.dictionary])
         counts = np.append(counts, total)
-    return pa.record_batch([spoken_in, phrase, pa.array(counts, pa.int64())],
-                           names=["lang", "phrase", "n"])
+    return pa.record_batch([spoken_in, phrase, pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
+
+
+def _count_states(languages: pa.Array, texts: pa.Array, trie: PhraseTrie) -> pa.RecordBatch:
+    """How often each phrase of the trie goes on with a word that makes another one behind it."""
+    words = _CUTTER.cut(texts)
+    coded, spoken = pc.dictionary_encode(words.values), pc.dictionary_encode(languages)
+    word = coded.indices.to_numpy(zero_copy_only=False)
+    language = spoken.indices.to_numpy(zero_copy_only=False)[words.text]
+    state, number = trie.states(spoken.dictionary, language, coded.dictionary, word)
+    last = max(len(word) - trie.size, 0)
+    alive = state != DEAD
+    at = np.flatnonzero(alive[:last] & alive[1:last + 1]
+                        & (words.piece[:last] == words.piece[trie.size:trie.size + last]))
+    key = state[at].astype(np.int64) << 32 | number[word[at + trie.size]]
+    keys, counts = np.unique(key, return_counts=True)
+    return pa.record_batch([pa.array(keys), pa.array(counts, pa.int64())], names=["key", "n"])
 
 
 def count_phrases(texts: DataFrame, size: int, least: int, trie: PhraseTrie | None) -> DataFrame:
     """``lang, phrase, n`` of all phrases of ``size`` words found at least ``least`` times.
 
     With a trie of the frequent phrases one word shorter, other phrases are not
-    even counted.  Single words also bring the number of all words of a language.
+    even counted, and states and word numbers travel instead of texts.  Single
+    words also bring the number of all words of a language.
     """
     shared = None if trie is None else texts.sparkSession.sparkContext.broadcast(trie)
-    cutter = WordCutter(" \t", ".,;:!?\n\v\f\r")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free_word_caches()
         for batch in batches:
             for a, b in text_slices(batch.column(1), BATCH_BYTES):
-                found = _count_batch(batch.column(0)[a:b], batch.column(1)[a:b], cutter, size,
-                                     shared and shared.value)
-                if found is not None:
-                    yield found
-
-    counted = texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, n bigint")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(
-        (F.col("n") >= least) | (F.col("phrase") == ALL_WORDS))
+                part = batch.column(0)[a:b], batch.column(1)[a:b]
+                yield _count_texts(*part, size) if shared is None else _count_states(*part, shared.value)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = batch.column(0).to_numpy(zero_copy_only=False)
+            found = shared.value.extended(key >> 32, key & 0xFFFFFFFF)
+            yield pa.record_batch([*found, batch.column(1)], names=["lang", "phrase", "n"])
+
+    columns = "lang string, phrase string, n bigint"
+    rows = texts.select("lang", "text")
+    if trie is None:
+        counted = rows.mapInArrow(count, columns).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        return counted.filter((F.col("n") >= least) | (F.col("phrase") == ALL_WORDS))
+    counted = rows.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return counted.filter(F.col("n") >= least).mapInArrow(name, columns)
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int, lang: str = "lang",

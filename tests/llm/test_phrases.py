@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from curbwatch.llm import phrases
-from curbwatch.llm.phrase_trie import PhraseTrie
+from curbwatch.llm.phrase_trie import DEAD, PhraseTrie
 from tests.llm.builders import ODD_TEXTS, documents
 
 
@@ -75,7 +75,13 @@ def test_trie_accepts_exactly_its_phrases():
     words = np.array([rng.randrange(300) if i % 2 else rng.randrange(9) for i in range(9000)])
     language = np.array([i % 3 for i in range(9000)])
     names = ["en", "de", "xx"]
-    accepted = trie.accepts(pa.array(names), language, pa.array(vocabulary), words)
+    state, number = trie.states(pa.array(names), language, pa.array(vocabulary), words)
     text = [vocabulary[w] for w in words]
-    assert accepted.tolist() == [(names[i % 3], *text[i:i + 2]) in held for i in range(9000)]
-    assert 500 < accepted.sum() < 8500
+    found = np.flatnonzero(state != DEAD)
+    assert found.tolist() == [i for i in range(9000) if (names[i % 3], *text[i:i + 2]) in held]
+    assert 500 < len(found) < 8500
+    found = found[found < 8998]
+    known = [i for i in found.tolist() if text[i + 2] in trie.words.to_pylist()]
+    spoken, phrase = trie.extended(state[known], number[words[[i + 2 for i in known]]])
+    assert spoken.to_pylist() == [names[i % 3] for i in known]
+    assert phrase.to_pylist() == [" ".join(text[i:i + 3]) for i in known]

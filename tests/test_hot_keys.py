@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime
 import random
 
+from pyspark.sql import functions as F
+
 from curbwatch.operators import feed, plates, ranking
 from curbwatch.sources import schemas
 from tests.builders import profile
 from tests.builders import profiles as profile_table
+from tests.helpers import rows_of
 
 from curbwatch.sources.tables import read_table
 
@@ -47,16 +50,25 @@ def test_crowded_spot_links_linearly(spark, monkeypatch):
     assert seen["edges"] <= 400 * 8
 
 
-def test_one_crowded_corner_is_spread_over_join_keys(spark):
-    from curbwatch.operators.geo import CELL_PARTS, nearest_places
-    points = spark.range(2000).selectExpr("cast(id as string) id", "50.08 latitude", "14.43 longitude")
+def test_one_crowded_corner_is_split_by_its_load(spark, monkeypatch):
+    """Half of all points lie at one corner; every join key takes about as many of them."""
+    from curbwatch.operators import geo
+    monkeypatch.setattr(geo, "CELL_POINTS", 100)
+    points = spark.range(4000).selectExpr(
+        "cast(id as string) id", "if(id % 2 = 0, 50.08, 50 + id / 20000) latitude", "14.43 longitude")
     places = spark.createDataFrame([(1, 50.0801, 14.4301), (2, 50.2, 14.9)],
                                    "place_id bigint, latitude double, longitude double")
-    found = nearest_places(points, places)
-    assert {r.place_id for r in found.select("place_id").distinct().collect()} == {1}
-    assert found.count() == 2000
-    parts = points.selectExpr(f"pmod(xxhash64(id), {CELL_PARTS}) part").groupBy("part").count().collect()
-    assert len(parts) == CELL_PARTS and max(r["count"] for r in parts) < 400
+    grid = geo.Grid(600.0)
+    located = points.select("id", grid.band(F.col("latitude")).alias("band"), F.lit(0).alias("cell"))
+    crowded = {r.band: r.parts for r in geo.crowded_cells(located).collect()}
+    assert max(crowded.values()) >= 20 and len(crowded) < 20
+    keys = located.join(geo.crowded_cells(located), ["band", "cell"], "left").selectExpr(
+        "band", "pmod(xxhash64(id), coalesce(parts, 1)) part")
+    assert keys.groupBy("band", "part").count().agg(F.max("count")).first()[0] < 2 * 100
+    found = geo.nearest_places(points, places)
+    assert found.count() == 4000
+    monkeypatch.setattr(geo, "CELL_POINTS", 10**9)
+    assert rows_of(found) == rows_of(geo.nearest_places(points, places))
 
 
 def test_merging_changes_reads_no_stored_reports(spark, data_root):

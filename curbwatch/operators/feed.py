@@ -3,6 +3,8 @@ display defaults and the list edits the live views make."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -70,6 +72,15 @@ def lookup_single(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return candidates.join(single, key, "left_semi")
 
 
+def reports_with_ids(reports: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The reports of a few ids known beforehand.
+
+    Up to ten ids reach the Parquet scan, where the Bloom filters of the published
+    search copy rule out most files.  Use ``lookup_reports`` for a table of ids.
+    """
+    return reports.filter(F.col("id").isin(*ids))
+
+
 def lookup_reports(reports: DataFrame, profiles: DataFrame, ids: DataFrame) -> DataFrame:
     """Feed rows of the wanted report ids that match exactly one stored report."""
     found = lookup_single(reports, ids.select("id"), "id")

@@ -21,6 +21,7 @@ from curbwatch.operators import changes as ch
 from curbwatch.operators import audit, feed, history, ingest, moderation, profiles, ranking
 from curbwatch.operators.geo import in_viewport
 from curbwatch.functions import labels
+from curbwatch.functions.geo import curve_place
 from curbwatch.plans.leaderboard import PUBLISHED_LEADERBOARD_SQL
 from curbwatch.plans.sql_parts import FEED_SQL, coordinate_label_sql, photo_path_sql, time_label_sql
 from curbwatch.session import new_work_dir
@@ -118,6 +119,32 @@ def publish_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.read(spark, "leaderboard")
 
 
+def run_publish_search_copy(spark: SparkSession, reports_path: str, output_root: str,
+                            rows_per_file: int = 2_000_000) -> str:
+    """Write a copy of the reports that map regions and single ids are looked up in.
+
+    Reports lie along a Z-order curve, so each file covers a small region and the
+    minima and maxima in its footer rule it out for others.  Ids get Bloom filters,
+    which rule out files that do not hold a looked-up id.
+    """
+    place = curve_place("latitude", "longitude")
+    reports = read_path(spark, reports_path, "reports")
+    placed = reports.repartitionByRange(place, F.col("id")).sortWithinPartitions(place, "id")
+    return versioned.write_version(placed, Output(output_root).path("search_copy"), options={
+        "maxRecordsPerFile": str(rows_per_file),
+        "parquet.bloom.filter.enabled#id": "true",
+        "parquet.bloom.filter.expected.ndv#id": str(rows_per_file)})
+
+
+def publish_search_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _fresh(spark, "search-copy")
+    run_publish_search_copy(spark, table_path(tables_dir, "reports"), out.root)
+    return out.read(spark, "search_copy")
+
+
+PUBLISH_SEARCH_COPY_SQL = "SELECT * FROM reports"
+
+
 # --- ingestion -------------------------------------------------------------
 
 def run_ingest_submissions(spark: SparkSession, submissions_path: str, reports_path: str,

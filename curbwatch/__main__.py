@@ -34,6 +34,8 @@ BATCH = {
     "publish-map": lambda s, a: jobs.run_publish_map_markers(
         s, _t(a, "reports"), _t(a, "profiles"), a.out),
     "publish-search-copy": lambda s, a: jobs.run_publish_search_copy(s, _t(a, "reports"), a.out),
+    "publish-map-clusters": lambda s, a: jobs.run_publish_map_clusters(s, _t(a, "reports"), a.out),
+    "export-personal-data": lambda s, a: jobs.run_export_personal_data(s, a.tables, a.out),
     "publish-leaderboard": lambda s, a: jobs.run_publish_leaderboard(
         s, _t(a, "reports"), _t(a, "profiles"), a.out),
     "ingest": lambda s, a: jobs.run_ingest_submissions(

@@ -104,3 +104,19 @@ def status_normalization(reports: DataFrame) -> DataFrame:
     same_form = Window.partitionBy("normalized_status")
     return forms.select("stored_status", "normalized_status", "reports",
                         F.sum("reports").over(same_form).alias("normalized_reports"))
+
+
+def reporter_retention(reports: DataFrame, zone: str = labels.LOCAL_ZONE) -> DataFrame:
+    """Reporters who come back, per local month of their first report and months since.
+
+    Reports without a time are left out.  Each reporter is first reduced to the
+    months they were active in, however many reports they made.
+    """
+    month = F.trunc(labels.local_time("created_at", zone), "month")
+    active = reports.filter(F.col("created_at").isNotNull()).select("user_id", month.alias("month")).distinct()
+    joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    later = F.months_between("month", "cohort_month").cast("int")
+    counts = joined.groupBy("cohort_month", later.alias("months_later")).agg(F.count(F.lit(1)).alias("reporters"))
+    in_first_month = F.max(F.when(F.col("months_later") == 0, F.col("reporters")))
+    return counts.withColumn("cohort_size", in_first_month.over(Window.partitionBy("cohort_month"))).select(
+        "cohort_month", "months_later", "cohort_size", "reporters")

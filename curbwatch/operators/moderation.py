@@ -3,11 +3,12 @@ photos and verify; plus photo-store consistency checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions.keys import REPORT_PHOTOS_BUCKET, photo_path, report_key
-from curbwatch.sources.schemas import PHOTO_OBJECT_COLUMNS
+from curbwatch.operators.changes import event_key
+from curbwatch.sources.schemas import PHOTO_OBJECT_COLUMNS, REPORT_COLUMNS
 
 # The moderator account, the only one allowed to delete reports.
 MODERATOR_EMAIL = "moderator@reports.example"
@@ -146,3 +147,28 @@ def report_photo_bytes(reports: DataFrame, photo_objects: DataFrame) -> DataFram
     objects = (photo_objects.filter(F.col("bucket") == REPORT_PHOTOS_BUCKET)
                .select("path", "content_type", "content"))
     return paths.join(objects, "path", "left").select("id", "path", "content_type", "content")
+
+
+def unauthorized_deletes(changes: DataFrame, requests: DataFrame, reports: DataFrame,
+                         moderator_email: str = MODERATOR_EMAIL) -> DataFrame:
+    """DELETE events without an earlier request of the moderator, with the report as it was before.
+
+    The content is NULL if the report was not there.  Repeated deliveries count
+    once and arrival order makes no difference.  Only events of reports that have
+    such a delete are put in order.
+    """
+    allowed = requests.filter(is_authorized(F.col("requester_email"), moderator_email)).groupBy(
+        report_key("report_id").alias("id")).agg(F.min("requested_at").alias("allowed_from"))
+    unexplained = F.coalesce(F.col("allowed_from") > F.col("commit_ts"), F.lit(True))
+    suspects = changes.filter(F.col("op") == "DELETE").select("id", "commit_ts").join(
+        allowed, "id", "left").filter(unexplained).select("id", "allowed_from").distinct()
+    content = F.struct(*REPORT_COLUMNS[1:]).alias("content")
+    events = reports.select("id", event_key(True).alias("key"), F.lit("INSERT").alias("op"),
+                            F.lit(None).cast("timestamp").alias("commit_ts"), content).unionByName(
+        changes.select("id", event_key(False).alias("key"), "op", "commit_ts", content)).join(suspects, "id")
+    before = F.lag(F.struct("key", "op", "content")).over(Window.partitionBy("id").orderBy("key"))
+    deletes = events.withColumn("before", before).filter(
+        (F.col("op") == "DELETE") & unexplained & ~F.col("before.key").eqNullSafe(F.col("key")))
+    lost = F.when(F.col("before.op") != "DELETE", F.col("before.content"))
+    return deletes.select(F.col("key.seq").alias("seq"), "id", F.col("commit_ts").alias("deleted_at"),
+                          lost.alias("lost")).select("seq", "id", "deleted_at", "lost.*")

@@ -106,3 +106,19 @@ ways AS (SELECT *, 12742 * asin(sqrt(least(1, pow(sin((y - y0) / 2), 2)
 SELECT id, user_id, previous_id, distance_km, hours FROM ways
 WHERE distance_km > 1 AND distance_km > 200 * hours
 """
+
+
+def reporter_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first report, how many reporters report again in each later month."""
+    return activity.reporter_retention(read_table(spark, tables_dir, "reports"))
+
+
+REPORTER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT user_id, date_trunc('month', timezone('Europe/Prague', created_at))::DATE AS month
+                FROM reports WHERE created_at IS NOT NULL),
+firsts AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_later, cohort_size,
+       count(*) AS reporters
+FROM active JOIN firsts USING (user_id) JOIN sizes USING (cohort_month) GROUP BY ALL
+"""

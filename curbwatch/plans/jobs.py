@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.operators import changes as ch
-from curbwatch.operators import audit, feed, history, ingest, moderation, profiles, ranking
+from curbwatch.operators import (audit, feed, history, ingest, map_tiles, moderation, personal_data, profiles,
+                                 ranking)
 from curbwatch.operators.geo import in_viewport
 from curbwatch.functions import labels
 from curbwatch.functions.geo import curve_place
@@ -145,6 +146,68 @@ def publish_search_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
 PUBLISH_SEARCH_COPY_SQL = "SELECT * FROM reports"
 
 
+def run_publish_map_clusters(spark: SparkSession, reports_path: str, output_root: str) -> str:
+    """Write the map's marker clusters, one folder per zoom level, neighbouring tiles together.
+
+    A rerun publishes a new version that replaces them.
+    """
+    tile = ["zoom", "tile_x", "tile_y"]
+    clusters = map_tiles.map_clusters(read_path(spark, reports_path, "reports"))
+    return versioned.write_version(clusters.repartitionByRange(*tile).sortWithinPartitions(*tile),
+                                   Output(output_root).path("map_clusters"), partition_by=("zoom",))
+
+
+def publish_map_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _fresh(spark, "map-clusters")
+    run_publish_map_clusters(spark, table_path(tables_dir, "reports"), out.root)
+    clusters = out.read(spark, "map_clusters")
+    return clusters.select("zoom", *[c for c in clusters.columns if c != "zoom"])
+
+
+# Means may differ from the job's in their last bits.
+MAP_CLUSTERS_SQL = """
+WITH placed AS (SELECT *, (longitude + 180) / 360 AS across,
+                       (1 - ln(tan(radians(latitude)) + 1 / cos(radians(latitude))) / pi()) / 2 AS down
+                FROM reports WHERE latitude BETWEEN -85 AND 85 AND longitude >= -180 AND longitude < 180)
+SELECT zoom::INTEGER AS zoom, floor(pow(2, zoom) * across)::BIGINT AS tile_x,
+       floor(pow(2, zoom) * down)::BIGINT AS tile_y, count(*) AS reports, avg(latitude) AS latitude,
+       avg(longitude) AS longitude, first(id ORDER BY created_at DESC NULLS FIRST, id) AS top_id,
+       first(photo_url ORDER BY created_at DESC NULLS FIRST, id) AS photo_url
+FROM placed, range(17) AS zooms(zoom) GROUP BY 1, 2, 3
+"""
+
+
+def run_export_personal_data(spark: SparkSession, tables_dir: str, output_root: str) -> str:
+    """Write every account's records, ordered by user so that one user's lie in few files.
+
+    A filter on ``user_id`` skips the other files by their footers.  A rerun
+    publishes the same export again.
+    """
+    tables = {name: read_path(spark, table_path(tables_dir, name), name) for name in personal_data.RECORDS}
+    return Output(output_root).publish(personal_data.personal_data(tables), "personal_data")
+
+
+def export_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _fresh(spark, "personal-data")
+    run_export_personal_data(spark, tables_dir, out.root)
+    return out.read(spark, "personal_data")
+
+
+# Which records the export holds; each record's JSON is left out.
+EXPORTED_RECORDS_SQL = """
+WITH records AS (
+  SELECT user_id, 'accounts' AS source, user_id AS record_id, NULL::TIMESTAMPTZ AS recorded_at FROM accounts
+  UNION SELECT user_id, 'profiles', user_id, updated_at FROM profiles
+  UNION SELECT user_id, 'profile_edits', seq::VARCHAR, edited_at FROM profile_edits
+  UNION SELECT user_id, 'submissions', id, submitted_at FROM submissions
+  UNION SELECT user_id, 'reports', id, created_at FROM reports
+  UNION SELECT user_id, 'report_changes', seq::VARCHAR, commit_ts FROM report_changes
+  UNION SELECT split_part(path, '/', 1), 'photo_objects', bucket || '/' || path, NULL FROM photo_objects
+        WHERE contains(path, '/'))
+SELECT * FROM records WHERE user_id IN (SELECT user_id FROM accounts)
+"""
+
+
 # --- ingestion -------------------------------------------------------------
 
 def run_ingest_submissions(spark: SparkSession, submissions_path: str, reports_path: str,

@@ -150,3 +150,25 @@ SELECT r.id, r.path, o.content_type, o.content
 FROM (SELECT id, {photo_path_sql()} AS path FROM reports) r
 LEFT JOIN photo_objects o ON o.bucket = 'report-photos' AND o.path = r.path
 """
+
+
+def unauthorized_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deletions that no moderator request explains, with the lost report."""
+    return mod.unauthorized_deletes(read_table(spark, tables_dir, "report_changes"),
+                                    read_table(spark, tables_dir, "delete_requests"),
+                                    read_table(spark, tables_dir, "reports"))
+
+
+UNAUTHORIZED_DELETES_SQL = f"""
+WITH events AS (SELECT -1 AS seq, 'INSERT' AS op, NULL AS commit_ts, * FROM reports
+                UNION SELECT * FROM report_changes),
+steps AS (SELECT seq, op, id, commit_ts AS deleted_at, lag(user_id) OVER w AS user_id,
+                 lag(description) OVER w AS description, lag(photo_url) OVER w AS photo_url,
+                 lag(license_plate) OVER w AS license_plate, lag(latitude) OVER w AS latitude,
+                 lag(longitude) OVER w AS longitude, lag(created_at) OVER w AS created_at,
+                 lag(status) OVER w AS status
+          FROM events WINDOW w AS (PARTITION BY id ORDER BY seq))
+SELECT * EXCLUDE (op) FROM steps WHERE op = 'DELETE' AND NOT EXISTS (
+  SELECT 1 FROM delete_requests WHERE {AUTHORIZED} AND {report_key_sql()} = steps.id
+                                  AND requested_at <= deleted_at)
+"""

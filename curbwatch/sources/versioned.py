@@ -98,14 +98,15 @@ def read_latest(spark: SparkSession, root: str, schema: StructType | None,
 
 
 def write_version(df: DataFrame, root: str, version: int | None = None,
-                  options: dict[str, str] | None = None) -> str:
+                  options: dict[str, str] | None = None, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a version of the table at ``root`` and return its folder.
 
     Without ``version`` the next number after every existing version folder is
     used.  With an explicit ``version`` (a streaming batch id) an already
     published copy makes the write a no-op, which makes replays harmless; an
     unpublished leftover of a failed attempt is left alone and a new attempt
-    folder is used.  ``options`` are passed to the Parquet writer.
+    folder is used.  ``options`` are passed to the Parquet writer;
+    each value of the ``partition_by`` columns gets a folder of its own.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
@@ -119,5 +120,5 @@ def write_version(df: DataFrame, root: str, version: int | None = None,
     attempts = [attempt for number, attempt, _ in existing if number == version]
     suffix = "" if not attempts else f".{max(attempts) + 1}"
     path = f"{root}/v{version:012d}{suffix}"
-    df.write.mode("errorifexists").options(**(options or {})).parquet(path)
+    df.write.mode("errorifexists").options(**(options or {})).partitionBy(*partition_by).parquet(path)
     return path

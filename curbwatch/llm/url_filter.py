@@ -5,7 +5,8 @@ counts where it stands alone between characters that are not letters or digits,
 so names that merely contain it stay clear.  One strict term, or several
 different soft terms, block a URL.  Forms of one word count once.  Words that
 unwanted hosts add to their subject, such as ``free`` or ``win``, are soft terms
-too, but only where they are joined to a soft term, as in ``free-bets``.
+too, but only where they are joined to a soft term, as in ``free-bets``.  Two words
+written as one, as in ``luckycasino``, count like joined ones if both ends stand alone.
 """
 
 from __future__ import annotations
@@ -18,71 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Terms that block a URL on their own.
-STRICT_TERMS = """porn porno pornos porns pornhub pornstar pornstars pornography xxx xvideos xnxx xhamster
-redtube youporn hentai milf milfs camgirls camgirl camsex livesex sexcam sexcams sexchat sextube sexshop
-escorts bdsm blowjob blowjobs handjob gangbang gangbangs creampie cumshot cumshots deepthroat bukkake
-upskirt nsfw rape warez keygen keygens viagra cialis levitra kamagra freebets onlinecasino onlinecasinos""".split()
-# Terms that also occur in harmless URLs; several different ones block.  The forms of a word share a line.
-SOFT_TERMS = """
-sex sexe sexo
-sexy sexier sexiest
-adult adults
-nude nudes nudity nudist nudists
-naked nackt desnuda desnudas
-erotic erotica erotik erotique erotico
-fetish fetishes fetisch
-dating
-hookup hookups
-escort
-lingerie
-uncensored
-webcam webcams
-stripper strippers striptease
-casino casinos kasino
-poker
-slot slots
-bet bets betting bettor bettors wette wetten apuesta apuestas
-bookie bookies bookmaker bookmakers
-sportsbook sportsbooks
-jackpot jackpots
-roulette roulettes
-blackjack
-baccarat
-gambling gamble gambler gamblers
-lottery lotteries lotto
-payday paydays
-loan loans kredit kredite
-pill pills pillen pilules pastillas
-pharmacy pharmacies pharma
-steroid steroids
-crack cracks cracked
-serial serials
-torrent torrents
-pirated
-spam spams spammer spammers
-ads adserver adservers
-""".strip().splitlines()
-# Words that unwanted hosts add to their subject; they count only joined to a soft term.
-COMPANION_TERMS = """
-free gratis gratuit kostenlos
-online
-best top
-live
-real
-offer offers
-cheap cheaper cheapest
-discount discounts
-win wins winner winners winning
-bonus bonuses
-buy
-deal deals
-hot hottest
-girl girls
-instant
-farm farms
-track tracker trackers tracking
-""".strip().splitlines()
+from curbwatch.llm.url_terms import COMPANION_TERMS, SOFT_TERMS, STRICT_TERMS, word_forms
+
 JOINTS = "-_.+"  # characters that join a companion to a soft term
 SOFT_LIMIT = 2  # different soft terms that block
 
@@ -110,11 +48,14 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     return found
 
 
+COMPANION, SOFT, STRICT = range(3)
+
+
 def _automaton(strict: list[str], soft: list[str], companions: list[str]) -> ahocorasick.Automaton:
     terms = ahocorasick.Automaton()
-    for kind, entries in enumerate((companions, soft, strict)):
+    for kind, entries in ((COMPANION, companions), (SOFT, soft), (STRICT, strict)):
         for entry in entries:
-            for form in entry.split():
+            for form in word_forms(entry):
                 terms.add_word(form, (len(form), kind, entry))
     terms.make_automaton()
     return terms
@@ -123,14 +64,26 @@ def _automaton(strict: list[str], soft: list[str], companions: list[str]) -> aho
 def term_hits(url: str, terms: ahocorasick.Automaton) -> tuple[int, int]:
     """Different strict and soft terms that stand alone in a lower-case URL."""
     companions, soft, strict = found = {}, {}, {}
+    first_halves, second_halves = [], {}
     for end, (length, kind, entry) in terms.iter(url):
-        start = end + 1 - length
-        if (start == 0 or not url[start - 1].isalnum()) and not url[end + 1:end + 2].isalnum():
-            found[kind][start, end + 1] = entry
+        start, stop = end + 1 - length, end + 1
+        opens = start == 0 or not url[start - 1].isalnum()
+        closes = not url[stop:stop + 1].isalnum()
+        if opens and closes:
+            found[kind][start, stop] = entry
+        elif opens:
+            first_halves.append((stop, kind, entry))
+        elif closes:
+            second_halves.setdefault(start, []).append((kind, entry))
     starts, ends = {a for a, _ in soft}, {b for _, b in soft}
-    joined = {entry for (a, b), entry in companions.items()
-              if b + 1 in starts and url[b] in JOINTS or a - 1 in ends and url[a - 1] in JOINTS}
-    return len(set(strict.values())), len(set(soft.values()) | joined)
+    counted = set(soft.values()) | {
+        entry for (a, b), entry in companions.items()
+        if b + 1 in starts and url[b] in JOINTS or a - 1 in ends and url[a - 1] in JOINTS}
+    for middle, kind, entry in first_halves:
+        for other_kind, other in second_halves.get(middle, ()):
+            if max(kind, other_kind) == SOFT:
+                counted |= {entry, other}
+    return len(set(strict.values())), len(counted)
 
 
 def judge_urls(pages: DataFrame, block: list[tuple[str, str]], allow: list[tuple[str, str]],
@@ -142,7 +95,7 @@ def judge_urls(pages: DataFrame, block: list[tuple[str, str]], allow: list[tuple
     ``verdict`` is ``block`` or ``allow``: that of the longest fitting rule, else
     the vocabulary's.  A URL that is NULL or has no ``://`` has an empty host and
     path, which no rule fits; a NULL URL is allowed.  A term may list several forms
-    of a word, separated by spaces.
+    of a word, separated by spaces; plurals are added.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = _automaton(strict_terms, soft_terms, companion_terms)

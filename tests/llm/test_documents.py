@@ -198,6 +198,57 @@ def test_vocabulary_blocks_unwanted_hosts_and_spares_others(spark, data_root):
     assert [found[i] for i in sorted(found)] == ["block"] * len(blocked) + ["allow"] * len(allowed)
 
 
+def test_vocabulary_on_hosts_that_it_was_not_written_from(spark):
+    """Made-up URLs: most unwanted ones are blocked, harmless ones with similar words never."""
+    unwanted = """luckyslots.example royal-poker-room.example nude-celebs.example/sexy buypillsonline.example
+        casinobonus.example/de hotsinglesnearby.example/dating instant-payday-loans.example xxx-movies.example
+        replica-watches-sale.example/cheap-replica sexdating.example freetorrents.example/cracked
+        bingo-jackpot.example steroids-shop.example/buy-steroids xanax-without-prescription.example
+        betting-tips.example/sportsbook erotikchat.example kredit-sofort.example/billig-kredit
+        game.example/aimbot-hack viagra-rx.example nulled-scripts.example/download-nulled
+        lottowin.example live-roulette.example hentai-zone.example adultwebcams.example
+        keygen-archive.example apotheke-rezeptfrei.example backlinks.example/buy-backlinks
+        milfs.example/gallery weedpharmacy.example leaked-nudes.example""".split()
+    harmless = """university.example/adult-education news.example/2024/lottery-funds-museum sussex.example/essex
+        library.example/crack-in-the-wall alphabet.example/letters hospital.example/pharmacy/opening-hours
+        bank.example/loans/mortgage hotels.example/best-deals tennis.example/live-scores farm.example/fresh-eggs
+        music.example/top-singles garden.example/weed-control parisiens.example/metro chess.example/king-and-pawn
+        software.example/free-download tv.example/serials/episode-1 city.example/webcam/town-hall
+        essays.example/montaigne betterhomes.example/slotted-spoons cocktails.example/recipes analysis.example
+        history.example/pirates-of-the-caribbean shop.example/cheap-shoes?bonus=1 school.example/diploma
+        sextant.example/navigation scunthorpe.example therapist.example/contact peacock.example/birds
+        bicycle.example/track-racing money.example/savings""".split()
+    table = spark.createDataFrame([(i, f"https://{u}") for i, u in enumerate(unwanted + harmless)],
+                                  "page_id bigint, url string")
+    blocked = {r.page_id for r in url_filter.judge_urls(table, [], []).collect() if r.verdict == "block"}
+    assert not [u for i, u in enumerate(unwanted + harmless) if i in blocked and i >= len(unwanted)]
+    assert len(blocked) >= 0.8 * len(unwanted)
+
+
+def test_term_hits_equal_a_search_for_every_pair_of_words():
+    soft, companions, strict = ["casino", "bet wette", "ads"], ["free", "win winner"], ["porn"]
+    terms = url_filter._automaton(strict, soft, companions)
+    kinds = {form: (kind, line) for kind, lines in enumerate((companions, soft, strict))
+             for line in lines for form in url_filter.word_forms(line)}
+    rng = random.Random(5)
+    for _ in range(3000):
+        url = "".join(rng.choice([*kinds, "-", ".", "/", "", "x", "="]) for _ in range(rng.randrange(9)))
+        words = [(m.start(), m.end(), *kinds[form]) for form in kinds
+                 for m in re.finditer(f"(?={form})", url) for m in [re.compile(form).match(url, m.start())]]
+        opens = {i for i in range(len(url) + 1) if i == 0 or not url[i - 1].isalnum()}
+        closes = {i for i in range(len(url) + 1) if i == len(url) or not url[i].isalnum()}
+        alone = [w for w in words if w[0] in opens and w[1] in closes]
+        counted = {w[3] for w in alone if w[2] == 1}
+        for a in words:
+            for b in words:
+                joined = a in alone and b in alone and b[0] == a[1] + 1 and url[a[1]] in "-_.+"
+                one_word = (a[1] == b[0] and a[0] in opens and b[1] in closes
+                            and a[1] not in closes and b[0] not in opens)
+                if (joined or one_word) and max(a[2], b[2]) == 1:
+                    counted |= {a[3], b[3]}
+        assert url_filter.term_hits(url, terms) == (len({w[3] for w in alone if w[2] == 2}), len(counted)), url
+
+
 def test_nearest_vectors_find_nearly_all_and_rank_exactly(spark):
     rng = np.random.default_rng(9)
     vectors = rng.standard_normal((3000, 16)).astype(np.float32)

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from curbwatch.session import shared_dir
 
-SHARD_ROWS = 8192
+# A shard's limits; a search takes about as long in a large shard as in a small one.
+SHARD_ROWS = 32768
+SHARD_BYTES = 64 << 20
 QUERY_BLOCK = 2048
 LINKS = 32  # most links of a node
 CANDIDATES = 64  # near nodes considered for links
 BEAM = 96  # nodes kept while exploring the lowest level
 LEVEL_STEP = 16
+COMPARED = 1 << 22  # most similarities held at once while building
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -67,8 +70,9 @@ def _closest(vectors: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np
 def build_level(vectors: np.ndarray, block: int = 512) -> np.ndarray:
     """Links of each node of one level, one row per node; -1 where a row is not full."""
     count = len(vectors)
-    placed = [_diverse(vectors, *_closest(vectors, a, min(a + block, count)), LINKS // 2)
-              for a in range(0, count, block)]
+    step = max(1, min(block, COMPARED // count))
+    placed = [_diverse(vectors, *_closest(vectors, a, min(a + step, count)), LINKS // 2)
+              for a in range(0, count, step)]
     placed = np.concatenate([np.pad(p, ((0, 0), (0, LINKS // 2 - p.shape[1])), constant_values=-1)
                              for p in placed])
     source, slot = np.nonzero(placed >= 0)
@@ -157,7 +161,8 @@ def build_index(vectors: DataFrame, nearest: int) -> tuple[DataFrame, int]:
     same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id")
     indexed = vectors.withColumn("copy", F.row_number().over(same)).filter(
         F.col("copy") <= nearest + 1).drop("copy").checkpoint()
-    shards = max(1, -(-indexed.count() // SHARD_ROWS))
+    rows, numbers = indexed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
+    shards = max(1, -(-rows // SHARD_ROWS), -(-4 * numbers // SHARD_BYTES))
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("place")

@@ -276,6 +276,21 @@ def test_nearest_vectors_find_nearly_all_and_rank_exactly(spark):
     assert vector_search.nearest_vectors(table.limit(0), lambda i: i % 50 == 0).count() == 0
 
 
+def test_many_shards_find_what_one_finds(spark, monkeypatch):
+    rng = np.random.default_rng(10)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((1200, 8)))]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+
+    def found():
+        return {(r.query_id, r.vec_id) for r in vector_search.nearest_vectors(table, lambda i: i % 20 == 0).collect()}
+
+    whole = found()
+    for limit, value in (("SHARD_ROWS", 300), ("SHARD_BYTES", 8 * 4 * 250)):
+        with monkeypatch.context() as small:
+            small.setattr(vector_search, limit, value)
+            assert len(found() & whole) >= 0.98 * len(whole) == 0.98 * 300
+
+
 def test_one_row_of_each_near_copy_stays_whatever_its_id(spark):
     rng = random.Random(37)
     a, b, c, d = (prose(rng, 300) for _ in range(4))

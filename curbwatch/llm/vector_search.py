@@ -23,7 +23,7 @@ SHARD_BYTES = 64 << 20
 QUERY_BLOCK = 2048
 LINKS = 32  # most links of a node
 CANDIDATES = 64  # near nodes considered for links
-BEAM = 96  # nodes kept while exploring the lowest level
+BEAM = 192  # nodes kept while exploring the lowest level
 LEVEL_STEP = 16
 COMPARED = 1 << 22  # most similarities held at once while building
 

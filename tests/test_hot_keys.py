@@ -71,6 +71,41 @@ def test_one_crowded_corner_is_split_by_its_load(spark, monkeypatch):
     assert rows_of(found) == rows_of(geo.nearest_places(points, places))
 
 
+def joined_rows(frame) -> int:
+    """Collect the frame and sum the rows that all joins of its plan put out."""
+    frame.collect()
+
+    def count(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if "Join" in kind else 0
+        return own + sum(count(node.children().apply(i)) for i in range(node.children().size()))
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
+def test_points_of_a_crowded_cell_meet_few_of_its_places(spark):
+    """Made-up city block: 4000 points and 4000 places, all within one radius of each other."""
+    from curbwatch.operators import geo
+    rng = random.Random(5)
+
+    def spot():
+        return 50.08 + rng.uniform(0, 0.003), 14.43 + rng.uniform(0, 0.004)
+    points = spark.createDataFrame([(str(i), *spot()) for i in range(4000)],
+                                   "id string, latitude double, longitude double")
+    places = spark.createDataFrame([(i, *spot()) for i in range(4000)],
+                                   "place_id bigint, latitude double, longitude double")
+    found = geo.nearest_places(points, places)
+    assert joined_rows(found) < 4000 * 4000 / 10
+    away = geo.haversine_m("latitude", "longitude", "p_lat", "p_lon")
+    every = points.crossJoin(places.toDF("place_id", "p_lat", "p_lon")).groupBy("id").agg(
+        F.min(F.struct(away.alias("distance_m"), "place_id")).alias("best"))
+    assert (rows_of(found.select("id", "place_id", "distance_m"))
+            == rows_of(every.select("id", "best.place_id", "best.distance_m")))
+
+
 def test_merging_changes_reads_no_stored_reports(spark, data_root):
     from curbwatch.operators import changes as ch
     events = ch.counted_events(None, read_table(spark, f"{data_root}/odd", "report_changes"), ch.ALL_OPS)

@@ -106,6 +106,21 @@ def test_points_of_a_crowded_cell_meet_few_of_its_places(spark):
             == rows_of(every.select("id", "best.place_id", "best.distance_m")))
 
 
+def test_places_at_one_position_count_once_for_its_reports(spark):
+    """Made-up tower block: 3000 addresses at one position, 3000 reports around it."""
+    from curbwatch.operators import geo
+    rng = random.Random(6)
+    reports = spark.createDataFrame(
+        [(str(i), 50.08 + rng.uniform(0, 0.002), 14.43 + rng.uniform(0, 0.002)) for i in range(3000)],
+        "id string, latitude double, longitude double")
+    places = spark.createDataFrame(
+        [(i, 50.081, 14.431, f"Flat {i}", None, None, None, None, None) for i in range(7, 3007)],
+        schemas.PLACES)
+    counts = geo.reports_per_place(reports, places)
+    assert joined_rows(counts) < 3000 * 3000 / 10
+    assert [tuple(r) for r in counts.collect()] == [(7, "Flat 7", 3000)]
+
+
 def test_merging_changes_reads_no_stored_reports(spark, data_root):
     from curbwatch.operators import changes as ch
     events = ch.counted_events(None, read_table(spark, f"{data_root}/odd", "report_changes"), ch.ALL_OPS)

@@ -121,6 +121,38 @@ def test_places_at_one_position_count_once_for_its_reports(spark):
     assert [tuple(r) for r in counts.collect()] == [(7, "Flat 7", 3000)]
 
 
+def test_a_crowd_within_metres_costs_no_product_of_points_and_places(spark):
+    """Made-up street corner: 3000 points and 3000 places, all within five metres."""
+    from curbwatch.operators import geo
+    rng = random.Random(7)
+
+    def spot():
+        return 50.08 + rng.uniform(0, 0.00003), 14.43 + rng.uniform(0, 0.00005)
+    points = spark.createDataFrame([(str(i), *spot()) for i in range(3000)],
+                                   "id string, latitude double, longitude double")
+    places = spark.createDataFrame([(i, *spot()) for i in range(3000)],
+                                   "place_id bigint, latitude double, longitude double")
+    found = geo.nearest_places(points, places)
+    assert joined_rows(found) < 3000 * 3000 / 100
+    assert found.filter("place_id is null or distance_m > 5").count() == 0
+
+
+def test_closest_pairs_of_a_crowd_equal_brute_force():
+    """Made-up crowd whose five billion pairs would not fit in memory; a few points are compared."""
+    import numpy as np
+    from curbwatch.operators import geo
+    rng = np.random.default_rng(8)
+    points, places = rng.uniform(0, 3, (100_000, 3)), rng.uniform(0, 3, (50_000, 3))
+    points[:30_000] = points[0]  # many at one position
+    points[-1], places[-1] = np.nan, np.nan  # without a position
+    row, place = geo.closest_pairs(points, places, 600.0)
+    assert set(row) == set(range(99_999))
+    for i in [0, 1, *range(30_000, 99_999, 1000)]:
+        away = np.linalg.norm(places[:-1] - points[i], axis=1)
+        assert away.argmin() in place[row == i]
+        assert (away[place[row == i]] <= away.min() + 1e-4).all()
+
+
 def test_merging_changes_reads_no_stored_reports(spark, data_root):
     from curbwatch.operators import changes as ch
     events = ch.counted_events(None, read_table(spark, f"{data_root}/odd", "report_changes"), ch.ALL_OPS)

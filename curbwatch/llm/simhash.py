near_duplicate_documents: number buckets by parities, so fingerprints travel less

Symptom: Shuffle and CPU time of the near-duplicate search grew faster than the documents: with five times the input, 14 times the shuffle.
Evidence: Each fingerprint was sent to nearly every bucket (32 of 32 on 0.1 GB, 128 of 128 on 0.5 GB), and every bucket then worked through thousands of tiny slices of its variants.
Fix: A bucket's number now consists of parities of groups of fingerprint bits, so the variants of one fingerprint lie in few buckets (29 of 128, 92 of 8,192). A crowded bucket is worked through in more parts, which keeps its memory bounded. The links found are the same.
Effect: at 0.6 GB of input CPU 494 -> 438 s, shuffle 0.71 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 10087 -> 2275 s, shuffle 17.86 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 87 -> 32 s, peak JVM execution memory of a task 441 -> 212 MB; with hot keys, at 0.6 GB of input CPU 457 -> 345 s, shuffle 0.60 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 178 -> 174 MB.

@@ -10,6 +10,9 @@ variants are therefore dealt to buckets by a linear hash over single bits: a
 bucket can work out by itself which variants of a fingerprint belong to it, and
 only the fingerprint travels, once per bucket.  The number of buckets follows
 the number of fingerprints, so a bucket always holds about as many variants.
+Each bit of a bucket's number is the parity of one group of fingerprint bits.
+Two flips change at most two parities, so a fingerprint's variants lie in few
+buckets however many there are: 37 of 256, 92 of 8,192.
 
 All fingerprints at one variant are linked to one of them, never to each other,
 so large groups of copies cost no more than their size.
@@ -33,7 +36,7 @@ from curbwatch.session import shared_dir
 
 SEED = 42
 BUCKET_VARIANTS = 4_000_000  # variants in one bucket
-PART_BITS = 3  # a bucket is worked through in 8 parts, each about 25 MB
+PART_VARIANTS = 500_000  # variants of a bucket worked through at once, about 25 MB
 _HASHES_AT_ONCE = 1 << 16
 
 
@@ -76,14 +79,18 @@ class _Ball:
     """The bit flips within half the radius, and the bucket every variant belongs to."""
 
     def __init__(self, radius: int, bucket_bits: int, part_bits: int = 0):
-        """Buckets are numbered with ``bucket_bits``; leaving out the last ``part_bits`` joins them."""
+        """Each of the 2 ** ``bucket_bits`` buckets is split evenly into 2 ** ``part_bits`` parts.
+
+        Parts are numbered throughout: those of a bucket follow each other.
+        """
         self.radius = radius
         reach = radius - radius // 2
         flips = [(), *(c for n in range(1, reach + 1) for c in combinations(range(64), n))]
         masks = np.array([sum(1 << b for b in c) for c in flips], np.uint64)
         # With an odd radius only one of two fingerprints may be a full reach away.
         near = np.array([len(c) <= radius // 2 for c in flips])
-        columns = np.random.default_rng(SEED).integers(0, 1 << bucket_bits, 64) >> part_bits
+        parities = (1 << bucket_bits) >> (1 + np.arange(64) % max(1, bucket_bits))
+        columns = parities << part_bits | np.random.default_rng(SEED).integers(0, 1 << part_bits, 64)
         byte = np.arange(256)
         self.tables = [np.bitwise_xor.reduce(
             np.where(byte[:, None] >> np.arange(8) & 1, columns[8 * i:8 * i + 8], 0), axis=1)
@@ -98,6 +105,12 @@ class _Ball:
         parts = values.astype("<u8").view(np.uint8).reshape(-1, 8)
         return np.bitwise_xor.reduce([t[parts[:, i]] for i, t in enumerate(self.tables)])
 
+    def count(self, bucket: int, values: np.ndarray) -> int:
+        """How many variants of the fingerprints lie in ``bucket``."""
+        shift = np.sort(self.bucket(values) ^ bucket)
+        begin, end = np.searchsorted(shift, [self.shifts, self.shifts + 1])
+        return int((end - begin) @ (self.last - self.first))
+
     def links(self, bucket: int, values: np.ndarray) -> np.ndarray:
         """Pairs of fingerprints that meet at a variant in ``bucket``, as rows of two."""
         shift = self.bucket(values) ^ bucket
@@ -137,8 +150,8 @@ def linked_fingerprints(values: DataFrame, radius: int) -> DataFrame:
     reach = radius - radius // 2
     variants = sum(len(list(combinations(range(64), n))) for n in range(reach + 1))
     needed = values.count() * variants / BUCKET_VARIANTS
-    bits = max(0, int(np.ceil(np.log2(max(needed, 1))))) + PART_BITS
-    ball, parts_ball = _Ball(radius, bits, PART_BITS), _Ball(radius, bits)
+    bits = int(np.ceil(np.log2(max(needed, 1))))
+    ball = _Ball(radius, bits)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, (1 << 20) // len(ball.shifts))
@@ -158,8 +171,11 @@ def linked_fingerprints(values: DataFrame, radius: int) -> DataFrame:
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         free_word_caches()
         own = np.frombuffer(b"".join(group["own"]), np.uint64)
-        first = int(group["bucket"].iloc[0]) << PART_BITS
-        pairs = np.concatenate([parts_ball.links(first + part, own) for part in range(1 << PART_BITS)]).view(np.int64)
+        bucket = int(group["bucket"].iloc[0])
+        part_bits = int(np.ceil(np.log2(max(ball.count(bucket, own) / PART_VARIANTS, 1))))
+        parts, first = _Ball(radius, bits, part_bits), bucket << part_bits
+        pairs = np.concatenate([parts.links(first + part, own)
+                                for part in range(1 << part_bits)]).view(np.int64)
         return pd.DataFrame({"src": pairs[:, 0], "dst": pairs[:, 1]})
 
     dealt = values.mapInArrow(deal, "bucket bigint, own binary")

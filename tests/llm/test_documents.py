@@ -102,6 +102,30 @@ def test_all_fingerprints_within_the_radius_are_connected(radius):
     assert all(top(a) == top(b) for a in values for b in values if (a ^ b).bit_count() <= radius)
 
 
+def test_fingerprints_travel_to_few_of_many_buckets():
+    assert [len(simhash._Ball(4, bits).shifts) for bits in (0, 5, 8, 13)] == [1, 16, 37, 92]
+
+
+def test_crowded_buckets_are_split_evenly_and_keep_every_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BUCKET_VARIANTS", 40_000)
+    monkeypatch.setattr(simhash, "PART_VARIANTS", 10_000)
+    rng = random.Random(8)
+    values = [rng.getrandbits(64) for _ in range(200)]
+    for flips in [1, 2, 3, 4, 5] * 30:  # a crowd around one fingerprint, pairs around others
+        for value in (values[0], rng.choice(values)):
+            values.append(value ^ sum(1 << b for b in rng.sample(range(64), flips)))
+    values = np.unique(np.array(values, np.uint64))
+    whole = simhash._Ball(4, 5)
+    variants = [whole.count(bucket, values) for bucket in range(32)]
+    assert sum(variants) == len(values) * len(whole.masks)
+    crowded = int(np.argmax(variants))
+    parts = [simhash._Ball(4, 5, 3).count(8 * crowded + part, values) for part in range(8)]
+    assert sum(parts) == variants[crowded] and max(parts) < 1.5 * min(parts)
+    frame = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint bigint")
+    got = {(r.src, r.dst) for r in simhash.linked_fingerprints(frame, 4).collect()}
+    assert got == set(map(tuple, simhash._Ball(4, 0).links(0, values).view(np.int64).tolist()))
+
+
 def test_copied_passages_go_from_later_documents(spark):
     rng = random.Random(7)
     passage = prose(rng, 90)
